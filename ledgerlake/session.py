@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerlake",
         builder = builder.master(master)
     settings = dict(SESSION_SETTINGS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
