@@ -26,16 +26,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def split_quantity(quantity: Column | str) -> tuple[Column, Column]:
+    """``(whole, fraction)`` of a quantity as ``decimal(18,0)`` and ``decimal(18,18)``.
+
+    Splitting once per row that is then repeated (for example a balance held
+    over many days) keeps the per-day work to two multiplications.
+    """
+    q = _col(quantity).cast("decimal(36,18)")
+    frac = (q % F.lit(1)).cast("decimal(18,18)")
+    return (q - frac).cast("decimal(18,0)"), frac
+
+
+def narrow_price(price: Column | str) -> Column:
+    """A price as ``decimal(19,10)``, the width the exact products assume."""
+    return _col(price).cast("decimal(19,10)")
+
+
+def split_products(whole: Column | str, frac: Column | str, price: Column | str) -> tuple[Column, Column]:
+    """Exact ``(whole × price, fraction × price)`` from a split quantity and a narrowed price."""
+    p = narrow_price(price)
+    return ((_col(whole).cast("decimal(18,0)") * p).cast("decimal(38,10)"),
+            (_col(frac).cast("decimal(18,18)") * p).cast("decimal(38,28)"))
+
+
 def product_parts(quantity: Column | str, price: Column | str) -> tuple[Column, Column]:
     """Exact partial products ``(whole × price, fraction × price)``.
 
     The first has 10 places, the second 28; both are null when either input is.
     """
-    q = _col(quantity).cast("decimal(36,18)")
-    p = _col(price).cast("decimal(19,10)")
-    frac = (q % F.lit(1)).cast("decimal(18,18)")
-    whole = (q - frac).cast("decimal(18,0)")
-    return (whole * p).cast("decimal(38,10)"), (frac * p).cast("decimal(38,28)")
+    whole, frac = split_quantity(quantity)
+    return split_products(whole, frac, price)
 
 
 def round_parts(hi: Column, lo: Column) -> Column:
@@ -66,7 +86,11 @@ def exact_value_sum_aggs(quantity: Column | str, price: Column | str) -> tuple[C
 
     Nulls (unpriced rows) add nothing; a group with none priced sums to 0.
     """
-    hi, lo = product_parts(quantity, price)
+    return sum_parts(*product_parts(quantity, price))
+
+
+def sum_parts(hi: Column, lo: Column) -> tuple[Column, Column]:
+    """Sums of partial products named ``_hi`` and ``_lo``, 0 when nothing is priced."""
     return (F.coalesce(F.sum(hi), F.lit(Decimal("0")).cast("decimal(38,10)")).alias("_hi"),
             F.coalesce(F.sum(lo), F.lit(Decimal("0")).cast("decimal(38,28)")).alias("_lo"))
 

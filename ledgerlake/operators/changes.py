@@ -29,8 +29,8 @@ LEDGER_COLUMNS = ("id", "user_id", "external_tx_id", "token_symbol", "tx_type",
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Each change once per ``seq``."""
-    return changes.dropDuplicates(["seq"])
+    """Each change once per ``seq``; redelivered events are exact copies, so a hash ``distinct`` suffices."""
+    return changes.distinct()
 
 
 def _delta(image: str, sign: int, kind: str, step: int) -> Column:
@@ -88,7 +88,7 @@ def apply_to_ledger(transactions: DataFrame, changes: DataFrame) -> DataFrame:
                .withColumn("_id", F.coalesce(F.col("new.id"), F.col("old.id")))
                .filter(applicable)
                .groupBy("_id").agg(F.max_by(F.struct("op", "new"), "seq").alias("_e")))
-    kept = (transactions.select(*LEDGER_COLUMNS).dropDuplicates(["id"])
+    kept = (transactions.select(*LEDGER_COLUMNS).distinct()
             .join(decided, F.col("id") == F.col("_id"), "left_anti"))
     changed = (decided.filter(F.col("_e.op") != "DELETE")
                .select(*[F.col(f"_e.new.{c}").alias(c) for c in LEDGER_COLUMNS]))

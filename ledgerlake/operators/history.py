@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import exact_value_sum_aggs, pct_gain, round_parts
+from ledgerlake.functions.money import (exact_value_sum_aggs, narrow_price, pct_gain, round_parts, split_products,
+                                        split_quantity, sum_parts)
 from ledgerlake.operators.joins import checked_broadcast
 
 def one_day() -> Column:
@@ -67,16 +68,17 @@ def daily_holdings(ledger: DataFrame, first: datetime, last: datetime, time_col:
                .withColumn("total_amount",
                            F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,18)"))
                .withColumn("_until", F.coalesce(F.lead("as_of").over(w) - one_day(), last_lit)))
-    return running.select("user_id", "token_symbol", "total_amount",
+    whole, frac = split_quantity("total_amount")
+    return running.select("user_id", "token_symbol", "total_amount", whole.alias("_whole"), frac.alias("_frac"),
                           F.explode(F.sequence("as_of", "_until", one_day())).alias("as_of"))
 
 
 def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """Exact portfolio value per user at every midnight at which the user has a holding."""
     holdings = daily_holdings(ledger, first, last)
-    prices = checked_broadcast(daily_prices(token_prices, first, last), max_rows=5_000_000)
-    hi, lo = exact_value_sum_aggs("total_amount", "price_usd")
-    return (holdings.join(prices, ["token_symbol", "as_of"], "left")
+    prices = daily_prices(token_prices, first, last).withColumn("price_usd", narrow_price("price_usd"))
+    hi, lo = sum_parts(*split_products("_whole", "_frac", "price_usd"))
+    return (holdings.join(checked_broadcast(prices, max_rows=5_000_000), ["token_symbol", "as_of"], "left")
             .groupBy("user_id", "as_of").agg(hi, lo)
             .select("user_id", "as_of", round_parts(F.col("_hi"), F.col("_lo")).alias("total_value_usd")))
 

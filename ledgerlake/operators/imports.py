@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ids import uuid_from
@@ -47,17 +47,21 @@ def first_occurrences(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows new to the ledger: keyed rows keep their first occurrence and skip keys the ledger has.
 
     Rows with a null external id are always kept. The order is the upload's
-    ``created_at``, then ``source_file_id``, then ``record_no``.
+    ``created_at``, then ``source_file_id``, then ``record_no``. A window per
+    ``(user_id, external_tx_id)`` finds first occurrences in one pass over the
+    rows; a row without an external id is its own window, so those rows never
+    gather per user.
     """
-    order = F.struct("created_at", "source_file_id", "record_no")
-    keyed = rows.filter(F.col("external_tx_id").isNotNull())
-    firsts = keyed.groupBy("user_id", "external_tx_id").agg(F.min(order).alias("_first"))
+    unique = F.concat_ws("\u001f", F.lit(""), F.col("source_file_id"), F.col("record_no").cast("string"))
+    key = F.coalesce(F.col("external_tx_id"), unique)
+    w = Window.partitionBy("user_id", "_key").orderBy("created_at", "source_file_id", "record_no")
+    firsts = (rows.withColumn("_key", key)
+              .withColumn("_n", F.row_number().over(w))
+              .filter(F.col("_n") == 1)
+              .drop("_key", "_n"))
     known = (ledger.filter(F.col("user_id").isNotNull() & F.col("external_tx_id").isNotNull())
              .select("user_id", "external_tx_id").distinct())
-    winners = (firsts.join(known, ["user_id", "external_tx_id"], "left_anti")
-               .select("_first.source_file_id", "_first.record_no"))
-    return (keyed.join(winners, ["source_file_id", "record_no"], "left_semi")
-            .unionByName(rows.filter(F.col("external_tx_id").isNull())))
+    return firsts.join(known, ["user_id", "external_tx_id"], "left_anti")
 
 
 def _poison(tokens: DataFrame) -> tuple[DataFrame, Column]:
@@ -84,7 +88,9 @@ def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: d
     Rejected files (any fatal record) insert nothing; the rest de-duplicate
     against the ledger and against earlier accepted files.
     """
-    per_file = (flagged.groupBy("upload_id").agg(
+    by_file = flagged.withColumn("_file_rejected",
+                                 F.max(F.col("fatal").isNotNull()).over(Window.partitionBy("upload_id")))
+    per_file = (by_file.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(~F.col("malformed") & (F.size("errors") > 0)).alias("_with_errors"),
         F.count_if(is_clean()).alias("_clean"),
@@ -92,9 +98,7 @@ def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: d
         F.array_sort(F.collect_list(F.when(~F.col("malformed") & (F.size("errors") > 0),
                                            F.struct(F.col("record_no").alias("row"), "errors",
                                                     F.lit(None).cast("string").alias("fatal"))))).alias("_errs")))
-    rejected = per_file.filter(F.col("_fatal").isNotNull()).select("upload_id")
-    accepted_rows = normalized(flagged).join(rejected.withColumnRenamed("upload_id", "source_file_id"),
-                                             "source_file_id", "left_anti")
+    accepted_rows = normalized(by_file.filter(~F.col("_file_rejected")))
     inserted = (first_occurrences(accepted_rows, ledger)
                 .groupBy(F.col("source_file_id").alias("upload_id")).agg(F.count(F.lit(1)).alias("_inserted")))
     is_rejected = F.col("_fatal").isNotNull()

@@ -1,8 +1,9 @@
 """Ledger operators: clean rows, signed amounts and balances.
 
 Raw extracts may repeat a transaction identically; every operator here counts a
-transaction once per ``id``. Filters run before the de-duplication so they reach
-the Parquet scan and shrink the shuffle by ``id``.
+transaction once per ``id``. Because repeats are exact copies, a hash-based
+``distinct`` over the needed columns removes them without sorting. Filters run
+before the de-duplication so they reach the Parquet scan and shrink the shuffle.
 """
 
 from __future__ import annotations
@@ -23,20 +24,22 @@ def valid_ledger(transactions: DataFrame, columns: tuple[str, ...] = ()) -> Data
     """Rows that count toward holdings, once per ``id``, with ``signed_amount``.
 
     ``columns`` names the extra columns a caller needs beyond the key columns,
-    so the scan reads only those.
+    so the scan reads only those. Rows sharing an ``id`` are identical copies,
+    so a hash-based ``distinct`` over the selected columns removes them without
+    sorting the ledger.
     """
     keep = ["id", "user_id", "token_symbol", "tx_type", "amount", *[c for c in columns if c not in
                                                                        ("id", "user_id", "token_symbol", "tx_type", "amount")]]
     return (transactions.filter(is_valid_row())
             .select(*keep)
-            .dropDuplicates(["id"])
+            .distinct()
             .withColumn("signed_amount", signed_amount()))
 
 
 def with_signed_amount(transactions: DataFrame) -> DataFrame:
     """Every transaction once per ``id`` with its signed amount, dirty rows included."""
     return (transactions.select("id", "tx_type", "amount")
-            .dropDuplicates(["id"])
+            .distinct()
             .withColumn("signed_amount", signed_amount()))
 
 
@@ -58,7 +61,7 @@ def violations(transactions: DataFrame) -> DataFrame:
 def clean_ledger(transactions: DataFrame) -> DataFrame:
     """Valid transactions once per ``id`` with stored columns, ``fee`` defaulted to 0 and ``signed_amount``."""
     return (transactions.filter(is_valid_row())
-            .dropDuplicates(["id"])
+            .distinct()
             .withColumn("fee", F.coalesce("fee", F.lit(0).cast("decimal(38,18)")))
             .withColumn("signed_amount", signed_amount()))
 
@@ -67,7 +70,7 @@ def quarantine(transactions: DataFrame) -> DataFrame:
     """Invalid transactions once each, with the ordered list of rules they break."""
     bad = violations(transactions)
     reasons = bad.groupBy("id").agg(F.array_sort(F.collect_set("rule")).alias("reasons"))
-    rows = transactions.filter(~F.coalesce(is_valid_row(), F.lit(False))).dropDuplicates(["id"])
+    rows = transactions.filter(~F.coalesce(is_valid_row(), F.lit(False))).distinct()
     return rows.join(reasons, "id", "left")
 
 

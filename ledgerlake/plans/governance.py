@@ -33,7 +33,7 @@ def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Primary and unique key values that occur more than once."""
     t = Tables(spark, root)
     c = F.col
-    once_per_id = t.transactions.select("id", "user_id", "external_tx_id").dropDuplicates(["id"])
+    once_per_id = t.transactions.select("id", "user_id", "external_tx_id").distinct()
     checks = [
         Q.duplicate_keys(t.transactions, "transactions", "id", [c("id")]),
         Q.duplicate_keys(once_per_id, "transactions", "user_id,external_tx_id", [c("user_id"), c("external_tx_id")]),
@@ -52,8 +52,8 @@ def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_write_ownership(spark: SparkSession, root: str) -> DataFrame:
     """Each ledger change, once per seq, with whether its actor may make it."""
-    changes = Tables(spark, root).ledger_changes.dropDuplicates(["seq"])
-    return changes.select("seq", "op", "actor_id", Q.write_allowed().alias("allowed"))
+    changes = Tables(spark, root).ledger_changes
+    return changes.select("seq", "op", "actor_id", Q.write_allowed().alias("allowed")).distinct()
 
 
 def purge_list(spark: SparkSession, root: str, before: datetime = DEFAULT_PURGE_BEFORE) -> DataFrame:

@@ -79,4 +79,4 @@ def scope_to_user(spark: SparkSession, root: str, user_id: str | None = None) ->
         user_id = L.busiest_user(tx)
     return (tx.filter(F.col("user_id") == F.lit(user_id))
             .select("id", "token_symbol", "tx_type", "amount", "occurred_at")
-            .dropDuplicates(["id"]))
+            .distinct())

@@ -34,6 +34,18 @@ def clean_value(raw: Column) -> Column:
     return F.regexp_replace(unquoted, r"^[ \t]+|[ \t]+$", "")
 
 
+def spread(uploads: DataFrame) -> DataFrame:
+    """Spread upload bodies over the cluster's cores when the scan yields fewer partitions.
+
+    Parsing is CPU-bound and a small landed table may arrive as a single
+    partition; hashing on ``upload_id`` keeps every file whole in one task.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < cores:
+        return uploads.repartition(cores, "upload_id")
+    return uploads
+
+
 def records(uploads: DataFrame) -> DataFrame:
     """One row per data record of each body.
 
@@ -41,22 +53,25 @@ def records(uploads: DataFrame) -> DataFrame:
     upload columns as trimmed strings, plus ``malformed`` when the record's
     field count differs from the header's. Empty and header-only bodies give
     no rows.
+
+    Records are split into fields before they are exploded, so the split runs
+    once per record: later filters cannot be pushed below the explode and
+    re-evaluate it.
     """
     body = F.replace(F.coalesce(F.col("body"), F.lit("")), F.lit("\r\n"), F.lit("\n"))
     lines = F.filter(F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1),
                      lambda r: F.regexp_replace(r, r"[ \t]", "") != "")
-    split = (uploads.select("upload_id", "user_id", "created_at", lines.alias("_recs"))
-             .withColumn("_header", F.transform(_fields(F.try_element_at("_recs", F.lit(1))), clean_value))
+    split = (spread(uploads.select("upload_id", "user_id", "created_at", "body"))
+             .select("upload_id", "user_id", "created_at",
+                            F.transform(lines, lambda r: F.transform(_fields(r), clean_value)).alias("_recs"))
              .filter(F.size("_recs") > 1))
-    rows = split.select("upload_id", "user_id", "created_at", "_header",
-                        F.posexplode(F.slice("_recs", 2, F.size("_recs") - 1)).alias("_pos", "_rec"))
-    fields = F.transform(_fields(F.col("_rec")), clean_value)
-    rows = rows.withColumn("_f", fields)
+    rows = split.select("upload_id", "user_id", "created_at", F.col("_recs")[0].alias("_header"),
+                        F.posexplode(F.slice("_recs", 2, F.size("_recs") - 1)).alias("_pos", "_f"))
 
     def bind(name: str) -> Column:
         at = F.array_position(F.col("_header"), F.lit(name)).cast("int")
         return F.when(at > 0, F.try_element_at(F.col("_f"), at)).alias(name)
 
-    bound = [bind(name) for name in UPLOAD_COLUMNS]
     return rows.select("upload_id", "user_id", "created_at", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       *bound, (F.size("_f") != F.size("_header")).alias("malformed"))
+                       *[bind(name) for name in UPLOAD_COLUMNS],
+                       (F.size("_f") != F.size("_header")).alias("malformed"))
