@@ -17,7 +17,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.functions.ledger import signed_amount
 from ledgerlake.operators import changes as C
@@ -79,6 +78,7 @@ class HoldingsStream:
         return self.store.version("holdings", last)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         fresh = _new_seqs(self.store, batch, batch_id)
         state = self._state_before(batch_id).select(
             "user_id", "token_symbol", F.col("total_amount").alias("delta"), F.col("last_kind").alias("kind"),
@@ -124,6 +124,7 @@ class LedgerMirrorStream:
         return self.store.version("ledger", last)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         fresh = _new_seqs(self.store, batch, batch_id)
         applicable = ((F.col("op").isin("INSERT", "UPDATE") & F.col("new.id").isNotNull())
                       | ((F.col("op") == "DELETE") & F.coalesce(F.col("new.id"), F.col("old.id")).isNotNull()))
@@ -161,6 +162,7 @@ class AuditStream:
         self.store = BatchStore(spark, state_dir)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         seen = self.store.appended("audit", batch_id, AUDIT).select("seq")
         rows = C.audit_records(batch).join(seen, "seq", "left_anti")
         self.store.write("audit", rows, batch_id)
@@ -183,6 +185,7 @@ class PriceHistoryStream:
         self.tokens = tokens
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         seen = self.store.appended("prices", batch_id, PRICE_ROWS)
         rows = new_price_rows(batch, self.tokens).join(seen, ["token_symbol", "price_usd", "source", "fetched_at"],
                                                        "left_anti")
@@ -223,6 +226,7 @@ class UploadImportStream:
         self.ledger = ledger
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         known = self.store.appended("uploads", batch_id, UPLOADS).select("upload_id")
         files = batch.dropDuplicates(["upload_id"]).join(known, "upload_id", "left_anti")
         flagged = I.flag_poison(I.checked(U.records(files)), self.tokens)
@@ -286,6 +290,7 @@ class ValuationStream:
         self.portfolio_values = portfolio_values.select(*[f.name for f in HISTORY.fields])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.begin()
         as_of_row = batch.agg(F.max("fetched_at")).first()
         if as_of_row is None or as_of_row[0] is None:
             self.store.commit(batch_id)
@@ -328,12 +333,4 @@ class ValuationStream:
 
     def current_board(self) -> DataFrame:
         """Rows of the newest snapshot written by the stream."""
-        last = self.store.committed()
-        if last is None:
-            return self.spark.createDataFrame([], SNAPSHOT)
-        try:
-            snaps = self.spark.read.parquet(f"{self.store.root}/snapshots").filter(F.col("batch") <= last)
-        except AnalysisException:
-            return self.spark.createDataFrame([], SNAPSHOT)
-        newest = snaps.agg(F.max("batch").alias("batch"))
-        return snaps.join(F.broadcast(newest), "batch", "left_semi").select(*[f.name for f in SNAPSHOT.fields])
+        return self.store.newest("snapshots", SNAPSHOT)

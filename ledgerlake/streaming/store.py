@@ -1,65 +1,87 @@
 """Batch-versioned Parquet state for ``foreachBatch`` streaming jobs.
 
-Parquet has no upsert, so a job writes what batch ``k`` produces under
-folders named for ``k`` and records ``k`` in a commit log only after every
-output of the batch is written. A retried batch (same id, after a failure)
-reads the state committed before it and overwrites its own folders, so each
-batch takes effect exactly once. Readers see only committed batches.
+Parquet has no upsert, so every execution of batch ``k`` writes its outputs
+into fresh folders ``<name>/batch=k/attempt=<id>`` and, only after all of them
+are written, records ``(k, attempt)`` in a commit log. Nothing is overwritten
+or deleted: a retried batch writes a new attempt, readers take one committed
+attempt per batch, and a batch rebuilt from the state committed before it
+gives the same result, so each batch takes effect exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
 class BatchStore:
-    """Versioned tables of one streaming job under ``root``."""
+    """Versioned outputs of one streaming job under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt: str | None = None
 
-    def _path(self, name: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/{name}"
-        return base if batch_id is None else f"{base}/batch={batch_id}"
+    def begin(self) -> None:
+        """Start a new attempt; call once at the top of every batch handler."""
+        self.attempt = "a" + uuid.uuid4().hex
 
-    def committed(self, before: int | None = None) -> int | None:
-        """The newest committed batch id (below ``before`` when given), or None."""
+    def _commits(self) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self._path("_commits"))
+            log = self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
+        return log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+
+    def committed(self, before: int | None = None) -> int | None:
+        """The newest committed batch id (below ``before`` when given), or None."""
+        log = self._commits()
+        if log is None:
+            return None
         if before is not None:
             log = log.filter(F.col("batch") < before)
         row = log.agg(F.max("batch")).first()
         return None if row is None else row[0]
 
     def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
-            .parquet(f"{self._path('_commits')}/b={batch_id}")
+        """Record the current attempt of ``batch_id`` as its result."""
+        self.spark.createDataFrame([(batch_id, self.attempt)], "batch long, attempt string") \
+            .write.mode("errorifexists").parquet(f"{self.root}/_commits/commit={self.attempt}")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write the output ``name`` of batch ``batch_id``, replacing any earlier attempt of that batch."""
-        df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        """Write the output ``name`` of the current attempt of ``batch_id`` into a new folder."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={self.attempt}")
 
     def version(self, name: str, batch_id: int) -> DataFrame:
-        """The output ``name`` written by one batch."""
-        return self.spark.read.parquet(self._path(name, batch_id))
+        """The output ``name`` of the committed attempt of one batch."""
+        row = self._commits().filter(F.col("batch") == batch_id).first()
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={row['attempt']}")
 
     def appended(self, name: str, before: int, schema) -> DataFrame:
         """Union of the output ``name`` of every committed batch below ``before``."""
-        last = self.committed(before)
-        if last is None:
-            return self.spark.createDataFrame([], schema)
+        log = self._commits()
+        empty = self.spark.createDataFrame([], schema)
+        if log is None:
+            return empty
         try:
-            parts = self.spark.read.parquet(self._path(name))
+            parts = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return parts.filter(F.col("batch") <= last).select(*[f.name for f in schema.fields])
+            return empty
+        keep = log.filter(F.col("batch") < before)
+        return (parts.join(F.broadcast(keep), ["batch", "attempt"], "left_semi")
+                .select(*[f.name for f in schema.fields]))
+
+    def newest(self, name: str, schema) -> DataFrame:
+        """The output ``name`` of the newest committed batch that wrote one."""
+        rows = self.appended_all(name, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+        last = rows.agg(F.max("batch").alias("batch"))
+        return rows.join(F.broadcast(last), "batch", "left_semi").drop("batch")
 
     def appended_all(self, name: str, schema) -> DataFrame:
         """Union of the output ``name`` of every committed batch."""
         last = self.committed()
-        return self.appended(name, last + 1, schema) if last is not None else self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema) if last is None else self.appended(name, last + 1, schema)
