@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import is_valid_row, signed_amount
@@ -43,18 +43,22 @@ def with_signed_amount(transactions: DataFrame) -> DataFrame:
             .withColumn("signed_amount", signed_amount()))
 
 
-def violations(transactions: DataFrame) -> DataFrame:
-    """``(id, rule)`` for every row rule a transaction breaks, each pair once."""
+def broken_rules() -> Column:
+    """The row rules a transaction breaks, in a fixed order; empty when it breaks none."""
     c = F.col
-    rules = F.array(
+    return F.array_compact(F.array(
         F.when(c("user_id").isNull(), F.lit("user_id missing")),
         F.when(c("token_symbol").isNull(), F.lit("token_symbol missing")),
         F.when(c("tx_type").isNull() | ~c("tx_type").isin(*TX_TYPES), F.lit("tx_type invalid")),
         F.when(c("amount").isNull() | (c("amount") <= 0), F.lit("amount not positive")),
         F.when(c("amount") >= F.lit(AMOUNT_LIMIT), F.lit("amount too large")),
         F.when(c("occurred_at").isNull(), F.lit("occurred_at missing")),
-    )
-    return (transactions.select("id", F.explode(F.array_compact(rules)).alias("rule"))
+    ))
+
+
+def violations(transactions: DataFrame) -> DataFrame:
+    """``(id, rule)`` for every row rule a transaction breaks, each pair once."""
+    return (transactions.select("id", F.explode(broken_rules()).alias("rule"))
             .dropDuplicates(["id", "rule"]))
 
 
@@ -68,10 +72,8 @@ def clean_ledger(transactions: DataFrame) -> DataFrame:
 
 def quarantine(transactions: DataFrame) -> DataFrame:
     """Invalid transactions once each, with the ordered list of rules they break."""
-    bad = violations(transactions)
-    reasons = bad.groupBy("id").agg(F.array_sort(F.collect_set("rule")).alias("reasons"))
-    rows = transactions.filter(~F.coalesce(is_valid_row(), F.lit(False))).distinct()
-    return rows.join(reasons, "id", "left")
+    return (transactions.filter(~F.coalesce(is_valid_row(), F.lit(False))).distinct()
+            .withColumn("reasons", broken_rules()))
 
 
 def compute_holdings(ledger: DataFrame) -> DataFrame:
