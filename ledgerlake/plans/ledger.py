@@ -29,6 +29,12 @@ def clean_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
         "source_file_id", "created_at", "updated_at", "signed_amount")
 
 
+def quarantine_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid transactions once each, with every row rule they break in a fixed order."""
+    return L.quarantine(Tables(spark, root).transactions).select(
+        "id", "user_id", "external_tx_id", "token_symbol", "tx_type", "amount", "occurred_at", "reasons")
+
+
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations of the ledger extract, one row per transaction and rule."""
     return L.violations(Tables(spark, root).transactions)
