@@ -12,5 +12,5 @@ SELECT *, list_filter([
          THEN 'tx_type invalid' END,
     CASE WHEN amount IS NULL OR amount <= 0 THEN 'amount not positive' END,
     CASE WHEN amount >= 10000000000000000 THEN 'amount too large' END,
-    CASE WHEN occurred_at IS NULL THEN 'occurred_at missing' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN occurred_at IS NULL THEN 'occurred_at missing' END], lambda x: x IS NOT NULL) AS reasons
 FROM rows
