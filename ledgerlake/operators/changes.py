@@ -53,6 +53,14 @@ def holding_deltas(changes: DataFrame, ops: tuple[str, ...] = OPS) -> DataFrame:
             .filter(F.col("user_id").isNotNull() & F.col("token_symbol").isNotNull()))
 
 
+def event_position() -> Column:
+    """Order of a delta among all events: its ``seq``, then its step within the event, as one long.
+
+    A numeric key keeps ``max_by`` in a hash aggregate instead of a sort.
+    """
+    return F.col("seq") * 2 + F.col("step")
+
+
 def apply_to_holdings(holdings: DataFrame, changes: DataFrame, ops: tuple[str, ...] = OPS,
                       as_of: datetime | None = None) -> DataFrame:
     """Holdings after applying the changes of types ``ops`` in ``seq`` order.
@@ -68,11 +76,14 @@ def apply_to_holdings(holdings: DataFrame, changes: DataFrame, ops: tuple[str, .
     merged = (base.unionByName(deltas)
               .groupBy("user_id", "token_symbol")
               .agg(F.sum("delta").cast("decimal(38,18)").alias("total_amount"),
-                   F.max_by("kind", F.struct("seq", "step")).alias("_last")))
+                   F.max_by(F.col("kind") == "del", event_position()).alias("_deleted"),
+                   F.max(event_position()).alias("_pos")))
+    merged = merged.withColumn("_last", F.when(F.col("_pos") < 0, F.lit("base"))
+                               .when(F.col("_deleted"), F.lit("del")).otherwise(F.lit("change")))
     kept = merged.filter(~((F.col("_last") == "del") & (F.col("total_amount") == 0)))
     if as_of is not None:
         kept = kept.withColumn("updated_at", F.when(F.col("_last") != "base", F.lit(as_of)))
-    return kept.drop("_last")
+    return kept.drop("_last", "_deleted", "_pos")
 
 
 def apply_to_ledger(transactions: DataFrame, changes: DataFrame) -> DataFrame:

@@ -87,9 +87,11 @@ class HoldingsStream:
         merged = (state.unionByName(deltas)
                   .groupBy("user_id", "token_symbol")
                   .agg(F.sum("delta").cast("decimal(38,18)").alias("total_amount"),
-                       F.max_by(F.struct("kind", "seq", "step"), F.struct("seq", "step")).alias("_l"))
-                  .select("user_id", "token_symbol", "total_amount", F.col("_l.seq").alias("last_seq"),
-                          F.col("_l.step").cast("int").alias("last_step"), F.col("_l.kind").alias("last_kind")))
+                       F.max_by("kind", C.event_position()).alias("last_kind"),
+                       F.max(C.event_position()).alias("_pos"))
+                  .select("user_id", "token_symbol", "total_amount",
+                          F.floor(F.col("_pos") / 2).cast("long").alias("last_seq"),
+                          F.pmod(F.col("_pos"), F.lit(2)).cast("int").alias("last_step"), "last_kind"))
         self.store.write("holdings", merged, batch_id)
         self.store.write("seqs", fresh.select("seq"), batch_id)
         self.store.commit(batch_id)
