@@ -103,14 +103,14 @@ def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     history = t.portfolio_values.unionByName(_all(out, "portfolio_values", VALUES, run_id))
     holdings = L.compute_holdings(L.valid_ledger(t.transactions))
     values = V.with_gain(V.value_portfolios(holdings, P.latest_prices(prices, as_of)), history, as_of)
+    run.write("valuations", values.withColumn("calculated_at", F.lit(as_of)))
+    values = spark.read.parquet(run.path("valuations"))
     run.write("portfolio_values", values.select(
         "user_id", "total_value_usd", F.lit(None).cast(USD).alias("total_value_change_24h"),
-        F.lit(as_of).alias("calculated_at"), F.to_date(F.lit(as_of)).alias("date")), ("date",))
-    written = spark.read.parquet(run.path("portfolio_values")).filter(F.col("calculated_at") == F.lit(as_of))
+        "calculated_at", F.to_date("calculated_at").alias("date")), ("date",))
     run.write("portfolio_values_latest",
-              V.merge_latest(_latest_before(spark, root, out), written.select("user_id", "total_value_usd"), as_of))
-    gains = values.select("user_id", "pct_gain_24h")
-    board = snapshot(written.select("user_id", "total_value_usd").join(gains, "user_id"), as_of)
+              V.merge_latest(_latest_before(spark, root, out), values.select("user_id", "total_value_usd"), as_of))
+    board = snapshot(values.select("user_id", "total_value_usd", "pct_gain_24h"), as_of)
     run.write("leaderboard_snapshots", board.withColumn("date", F.to_date("snapshot_at")), ("date",))
     run.publish()
 

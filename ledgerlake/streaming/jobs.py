@@ -27,6 +27,7 @@ from ledgerlake.operators.ledger import compute_holdings, valid_ledger
 from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import USD
+from ledgerlake.session import state_root
 from ledgerlake.sources import uploads as U
 from ledgerlake.streaming.store import BatchStore
 
@@ -79,7 +80,7 @@ class HoldingsStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        fresh = _new_seqs(self.store, batch, batch_id)
+        fresh = _new_seqs(self.store, batch, batch_id).persist()
         state = self._state_before(batch_id).select(
             "user_id", "token_symbol", F.col("total_amount").alias("delta"), F.col("last_kind").alias("kind"),
             F.col("last_seq").alias("seq"), F.col("last_step").alias("step"))
@@ -94,6 +95,7 @@ class HoldingsStream:
                           F.pmod(F.col("_pos"), F.lit(2)).cast("int").alias("last_step"), "last_kind"))
         self.store.write("holdings", merged, batch_id)
         self.store.write("seqs", fresh.select("seq"), batch_id)
+        fresh.unpersist()
         self.store.commit(batch_id)
 
     def current(self) -> DataFrame:
@@ -127,7 +129,7 @@ class LedgerMirrorStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        fresh = _new_seqs(self.store, batch, batch_id)
+        fresh = _new_seqs(self.store, batch, batch_id).persist()
         applicable = ((F.col("op").isin("INSERT", "UPDATE") & F.col("new.id").isNotNull())
                       | ((F.col("op") == "DELETE") & F.coalesce(F.col("new.id"), F.col("old.id")).isNotNull()))
         decided = (fresh.filter(applicable)
@@ -142,6 +144,7 @@ class LedgerMirrorStream:
                   .select("id", "_r.*"))
         self.store.write("ledger", merged, batch_id)
         self.store.write("seqs", fresh.select("seq"), batch_id)
+        fresh.unpersist()
         self.store.commit(batch_id)
 
     def current(self) -> DataFrame:
@@ -286,7 +289,8 @@ class ValuationStream:
                  token_prices: DataFrame, portfolio_values: DataFrame):
         self.spark = spark
         self.store = BatchStore(spark, state_dir)
-        self.holdings = compute_holdings(valid_ledger(transactions))
+        state_root(spark)
+        self.holdings = compute_holdings(valid_ledger(transactions)).checkpoint(eager=True)
         self.tokens = tokens
         self.token_prices = token_prices.select("token_symbol", "price_usd", "source", "fetched_at")
         self.portfolio_values = portfolio_values.select(*[f.name for f in HISTORY.fields])
@@ -311,12 +315,14 @@ class ValuationStream:
         prices = stored.unionByName(fresh)
         history = self.portfolio_values.unionByName(self.store.appended("history", batch_id, HISTORY))
         values = V.with_gain(V.value_portfolios(self.holdings, P.latest_prices(prices, as_of)), history, as_of)
-        snapshot = dense_rank_desc(values, "total_value_usd").select(
-            F.lit(as_of).alias("snapshot_at"), "user_id", "rank", "total_value_usd", "pct_gain_24h")
-        self.store.write("prices", fresh.select(*[f.name for f in PRICE_ROWS.fields]), batch_id)
+        self.store.write("prices", fresh, batch_id)
+        self.store.write("values", values, batch_id)
+        values = self.store.current("values", batch_id)
         self.store.write("history", values.select("user_id", "total_value_usd",
                                                   F.lit(None).cast(USD).alias("total_value_change_24h"),
                                                   F.lit(as_of).alias("calculated_at")), batch_id)
+        snapshot = dense_rank_desc(values, "total_value_usd").select(
+            F.lit(as_of).alias("snapshot_at"), "user_id", "rank", "total_value_usd", "pct_gain_24h")
         self.store.write("snapshots", snapshot, batch_id)
         self.store.write("latest", V.merge_latest(self._latest_before(batch_id), values.select(
             "user_id", "total_value_usd"), as_of), batch_id)

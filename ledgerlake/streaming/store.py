@@ -56,6 +56,10 @@ class BatchStore:
         """Write the output ``name`` of the current attempt of ``batch_id`` into a new folder."""
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id}/attempt={self.attempt}")
 
+    def current(self, name: str, batch_id: int) -> DataFrame:
+        """The output ``name`` written by the current, not yet committed, attempt of ``batch_id``."""
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={self.attempt}")
+
     def version(self, name: str, batch_id: int) -> DataFrame:
         """The output ``name`` of the committed attempt of one batch."""
         row = self._commits().filter(F.col("batch") == batch_id).first()
