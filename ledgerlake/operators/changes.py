@@ -41,13 +41,17 @@ def _delta(image: str, sign: int, kind: str, step: int) -> Column:
                     F.lit(kind).alias("kind"), F.lit(step).alias("step"))
 
 
-def holding_deltas(changes: DataFrame, ops: tuple[str, ...] = OPS) -> DataFrame:
-    """Signed deltas per holding key, one per image an event touches; images missing a key are skipped."""
+def holding_deltas(changes: DataFrame, ops: tuple[str, ...] = OPS, deduplicate: bool = True) -> DataFrame:
+    """Signed deltas per holding key, one per image an event touches; images missing a key are skipped.
+
+    With ``deduplicate`` false the caller has already kept each ``seq`` once.
+    """
     op = F.col("op")
     deltas = (F.when(op == "INSERT", F.array(_delta("new", 1, "add", 0)))
               .when(op == "UPDATE", F.array(_delta("old", -1, "sub", 0), _delta("new", 1, "add", 1)))
               .when(op == "DELETE", F.array(_delta("old", -1, "del", 0))))
-    return (distinct_changes(changes).filter(op.isin(*ops))
+    events = distinct_changes(changes) if deduplicate else changes
+    return (events.filter(op.isin(*ops))
             .select("seq", "changed_at", F.explode(deltas).alias("d"))
             .select("seq", "changed_at", "d.*")
             .filter(F.col("user_id").isNotNull() & F.col("token_symbol").isNotNull()))

@@ -29,10 +29,14 @@ def priceable_tokens(spark: SparkSession, root: str) -> DataFrame:
     return K.priceable(Tables(spark, root).tokens)
 
 
-def matched_quotes(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Quotes joined to priceable tokens by provider id; the token side is a checked broadcast."""
+def matched_quotes(payloads: DataFrame, tokens: DataFrame, distinct: bool = True) -> DataFrame:
+    """Quotes joined to priceable tokens by provider id; the token side is a checked broadcast.
+
+    With ``distinct`` false, repeated payloads are not removed here (a stream
+    removes repeated output rows by key instead).
+    """
     wanted = checked_broadcast(K.priceable(tokens).withColumnRenamed("coingecko_id", "provider_id"))
-    return (PL.quotes(payloads).join(wanted, "provider_id")
+    return (PL.quotes(payloads, distinct).join(wanted, "provider_id")
             .select(F.col("symbol").alias("token_symbol"), "price_usd", "fetched_at"))
 
 
@@ -42,11 +46,11 @@ def match_prices(spark: SparkSession, root: str) -> DataFrame:
     return matched_quotes(t.price_payloads, t.tokens)
 
 
-def new_price_rows(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Price-history rows for the landed responses, identical rows once."""
-    return (matched_quotes(payloads, tokens)
-            .select("token_symbol", "price_usd", F.lit(PRICE_SOURCE).alias("source"), "fetched_at")
-            .distinct())
+def new_price_rows(payloads: DataFrame, tokens: DataFrame, distinct: bool = True) -> DataFrame:
+    """Price-history rows for the landed responses, identical rows once (unless ``distinct`` is false)."""
+    rows = (matched_quotes(payloads, tokens, distinct)
+            .select("token_symbol", "price_usd", F.lit(PRICE_SOURCE).alias("source"), "fetched_at"))
+    return rows.distinct() if distinct else rows
 
 
 def refresh_prices(spark: SparkSession, root: str) -> DataFrame:

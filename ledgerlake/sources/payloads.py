@@ -17,7 +17,7 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin(*NUMBER_TYPES) | type_name.startswith("DECIMAL")
 
 
-def entries(payloads: DataFrame) -> DataFrame:
+def entries(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct payload and member of its object body.
 
     Columns: ``fetched_at, body_ok, provider_id, value_kind, usd_kind, price_usd``.
@@ -25,7 +25,8 @@ def entries(payloads: DataFrame) -> DataFrame:
     ``body_ok`` false and a null ``provider_id``. ``price_usd`` is the ``usd``
     number rounded half away from zero to 10 places when it is a number.
     """
-    parsed = (payloads.select("fetched_at", "body").distinct()
+    landed = payloads.select("fetched_at", "body")
+    parsed = ((landed.distinct() if distinct else landed)
               .withColumn("_v", F.try_parse_json("body"))
               .withColumn("body_ok", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))))
     bad = parsed.filter(~F.col("body_ok")).select(
@@ -45,7 +46,8 @@ def entries(payloads: DataFrame) -> DataFrame:
     return good.unionByName(bad)
 
 
-def quotes(payloads: DataFrame) -> DataFrame:
+def quotes(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """``(fetched_at, provider_id, price_usd)`` for every numeric ``usd`` quote, identical rows once."""
-    return (entries(payloads).filter(F.col("price_usd").isNotNull())
-            .select("fetched_at", "provider_id", "price_usd").distinct())
+    rows = (entries(payloads, distinct).filter(F.col("price_usd").isNotNull())
+            .select("fetched_at", "provider_id", "price_usd"))
+    return rows.distinct() if distinct else rows

@@ -1,12 +1,16 @@
 """Structured Streaming jobs over landed change, price and upload files.
 
-Each job takes a streaming DataFrame (a file stream over the landing folder),
-processes every micro-batch with ``foreachBatch`` and keeps its state in a
-:class:`BatchStore` under the shared checkpoint folder. Results are the same
-whatever the micro-batch split: redelivered events are recognised by key
-against what earlier batches stored, and order-sensitive rules compare the
-events' own sequence numbers or creation order, never arrival order. No
-watermark is used, because a late or back-dated event must still count.
+Each job takes a streaming DataFrame (a file stream over the landing folder).
+Change, audit and price streams keep per-key state in Spark's state store
+(streaming de-duplication on the event key and update-mode aggregates), so a
+micro-batch touches only the keys it changes; ``foreachBatch`` appends each
+batch's output to a :class:`BatchStore` under the shared checkpoint folder,
+which publishes a batch only after all its outputs are written. Results are
+the same whatever the micro-batch split: redelivered events are recognised by
+key, and order-sensitive rules compare the events' own sequence numbers or
+creation order, never arrival order. No watermark is used, because a late or
+back-dated event must still count; the de-duplication state therefore grows
+with the number of distinct event keys.
 """
 
 from __future__ import annotations
@@ -26,23 +30,18 @@ from ledgerlake.operators import valuation as V
 from ledgerlake.operators.ledger import compute_holdings, valid_ledger
 from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans.prices import new_price_rows
-from ledgerlake.schemas import USD
+from ledgerlake.schemas import SCHEMAS, USD
 from ledgerlake.session import state_root
 from ledgerlake.sources import uploads as U
 from ledgerlake.streaming.store import BatchStore
 
-SEQS = T.StructType([T.StructField("seq", T.LongType())])
-HOLDING_STATE = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("token_symbol", T.StringType()),
-    T.StructField("total_amount", T.DecimalType(38, 18)), T.StructField("last_seq", T.LongType()),
-    T.StructField("last_step", T.IntegerType()), T.StructField("last_kind", T.StringType())])
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               trigger: dict | None = None):
+               trigger: dict | None = None, output_mode: str = "append"):
     """Start ``stream`` with ``handler`` per micro-batch; with the default trigger, wait until all input is done."""
     trigger = trigger or {"availableNow": True}
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
     if trigger.get("availableNow") or trigger.get("once"):
@@ -50,67 +49,67 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
-def _new_seqs(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Events of the batch whose seq no committed batch has seen, each once."""
-    seen = store.appended("seqs", batch_id, SEQS)
-    return C.distinct_changes(batch).join(seen, "seq", "left_anti")
-
-
 class HoldingsStream:
     """Holdings kept current from a stream of ledger changes.
 
-    State per holding: the running total and the kind and position of the
-    newest event applied to it. Holdings whose newest event is a delete that
-    left exactly zero are kept as tombstones, so an older event arriving later
-    cannot bring them back.
+    The stream keeps each ``seq`` once (streaming de-duplication) and folds
+    the deltas into one state entry per holding in Spark's state store: the
+    summed delta and the kind of the newest event. Each micro-batch emits only
+    the holdings it changed, which are appended per batch; the current table
+    is the base holdings combined with the newest entry of every changed key.
+    A holding is absent when its newest event is a delete that left exactly
+    zero. Neither the base nor unchanged holdings are rewritten per batch.
     """
 
+    DELTAS = T.StructType([
+        T.StructField("user_id", T.StringType()), T.StructField("token_symbol", T.StringType()),
+        T.StructField("delta", T.DecimalType(38, 18)), T.StructField("last_kind", T.StringType()),
+        T.StructField("last_pos", T.LongType()), T.StructField("batch", T.LongType())])
+
     def __init__(self, spark: SparkSession, state_dir: str, base_holdings: DataFrame):
         self.spark = spark
         self.store = BatchStore(spark, state_dir)
         self.base = base_holdings
 
-    def _state_before(self, batch_id: int) -> DataFrame:
-        last = self.store.committed(batch_id)
-        if last is None:
-            return self.base.select("user_id", "token_symbol", "total_amount",
-                                    F.lit(-1).cast("long").alias("last_seq"), F.lit(0).alias("last_step"),
-                                    F.lit("base").alias("last_kind"))
-        return self.store.version("holdings", last)
+    def aggregate(self, changes: DataFrame) -> DataFrame:
+        """The streaming aggregate of deltas per holding, to run in update mode."""
+        deltas = C.holding_deltas(changes.dropDuplicates(["seq"]), deduplicate=False)
+        return (deltas.groupBy("user_id", "token_symbol")
+                .agg(F.sum("delta").cast("decimal(38,18)").alias("delta"),
+                     F.max_by("kind", C.event_position()).alias("last_kind"),
+                     F.max(C.event_position()).alias("last_pos")))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, changed: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        fresh = _new_seqs(self.store, batch, batch_id).persist()
-        state = self._state_before(batch_id).select(
-            "user_id", "token_symbol", F.col("total_amount").alias("delta"), F.col("last_kind").alias("kind"),
-            F.col("last_seq").alias("seq"), F.col("last_step").alias("step"))
-        deltas = C.holding_deltas(fresh).select("user_id", "token_symbol", "delta", "kind", "seq", "step")
-        merged = (state.unionByName(deltas)
-                  .groupBy("user_id", "token_symbol")
-                  .agg(F.sum("delta").cast("decimal(38,18)").alias("total_amount"),
-                       F.max_by("kind", C.event_position()).alias("last_kind"),
-                       F.max(C.event_position()).alias("_pos"))
-                  .select("user_id", "token_symbol", "total_amount",
-                          F.floor(F.col("_pos") / 2).cast("long").alias("last_seq"),
-                          F.pmod(F.col("_pos"), F.lit(2)).cast("int").alias("last_step"), "last_kind"))
-        self.store.write("holdings", merged, batch_id)
-        self.store.write("seqs", fresh.select("seq"), batch_id)
-        fresh.unpersist()
+        self.store.write("deltas", changed.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         self.store.commit(batch_id)
 
+    def run(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return run_stream(self.aggregate(changes), self.handle, checkpoint, trigger, output_mode="update")
+
     def current(self) -> DataFrame:
-        """Published holdings: every key except those whose newest event deleted them to zero."""
-        last = self.store.committed()
-        state = self._state_before(0) if last is None else self.store.version("holdings", last)
-        return (state.filter(~((F.col("last_kind") == "del") & (F.col("total_amount") == 0)))
-                .select("user_id", "token_symbol", "total_amount"))
+        """Published holdings: base plus changes, without keys whose newest event deleted them to zero."""
+        newest = (self.store.appended_all("deltas", self.DELTAS)
+                  .groupBy("user_id", "token_symbol")
+                  .agg(F.max_by(F.struct("delta", "last_kind"), "batch").alias("_d")))
+        base = self.base.select("user_id", "token_symbol", F.col("total_amount").alias("_base"))
+        zero = F.lit(0).cast("decimal(37,18)")
+        # Both operands are narrowed to 37 digits so the sum keeps all 18 places.
+        total = (F.coalesce(F.col("_base").cast("decimal(37,18)"), zero)
+                 + F.coalesce(F.col("_d.delta").cast("decimal(37,18)"), zero)).cast("decimal(38,18)")
+        return (base.join(newest, ["user_id", "token_symbol"], "full_outer")
+                .select("user_id", "token_symbol", total.alias("total_amount"), F.col("_d.last_kind").alias("_k"))
+                .filter(~(F.coalesce(F.col("_k") == "del", F.lit(False)) & (F.col("total_amount") == 0)))
+                .drop("_k"))
 
 
 class LedgerMirrorStream:
     """A current copy of the ledger maintained from the change stream.
 
-    Per id the change with the greatest seq decides; deleted ids stay as
-    tombstones carrying that seq, so older events arriving later lose.
+    Spark's state store keeps, per transaction id, the change with the greatest
+    seq seen so far (each seq once). Each micro-batch emits only the ids it
+    changed, appended per batch; the mirror is the stored ledger with those
+    ids replaced by their newest change, deletes removing them.
     """
 
     COLUMNS = C.LEDGER_COLUMNS
@@ -120,37 +119,36 @@ class LedgerMirrorStream:
         self.store = BatchStore(spark, state_dir)
         self.base = transactions
 
-    def _state_before(self, batch_id: int) -> DataFrame:
-        last = self.store.committed(batch_id)
-        if last is None:
-            return (self.base.select(*self.COLUMNS).dropDuplicates(["id"])
-                    .withColumn("last_seq", F.lit(-1).cast("long")).withColumn("deleted", F.lit(False)))
-        return self.store.version("ledger", last)
+    def aggregate(self, changes: DataFrame) -> DataFrame:
+        """The streaming per-id newest applicable change, to run in update mode."""
+        named = F.coalesce(F.col("new.id"), F.col("old.id"))
+        applicable = ((F.col("op").isin("INSERT", "UPDATE") & F.col("new.id").isNotNull())
+                      | ((F.col("op") == "DELETE") & named.isNotNull()))
+        return (changes.dropDuplicates(["seq"]).filter(applicable)
+                .groupBy(named.alias("id"))
+                .agg(F.max_by(F.struct("op", "new"), "seq").alias("_e"), F.max("seq").alias("last_seq")))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, changed: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        fresh = _new_seqs(self.store, batch, batch_id).persist()
-        applicable = ((F.col("op").isin("INSERT", "UPDATE") & F.col("new.id").isNotNull())
-                      | ((F.col("op") == "DELETE") & F.coalesce(F.col("new.id"), F.col("old.id")).isNotNull()))
-        decided = (fresh.filter(applicable)
-                   .withColumn("id", F.coalesce(F.col("new.id"), F.col("old.id")))
-                   .groupBy("id").agg(F.max_by(F.struct("op", "new"), "seq").alias("_e"), F.max("seq").alias("_s")))
-        incoming = decided.select("id", *[F.col(f"_e.new.{c}").alias(c) for c in self.COLUMNS if c != "id"],
-                                  F.col("_s").alias("last_seq"), (F.col("_e.op") == "DELETE").alias("deleted"))
-        state = self._state_before(batch_id)
-        both = state.unionByName(incoming)
-        merged = (both.groupBy("id").agg(F.max_by(F.struct(*[c for c in both.columns if c != "id"]), "last_seq")
-                                         .alias("_r"))
-                  .select("id", "_r.*"))
-        self.store.write("ledger", merged, batch_id)
-        self.store.write("seqs", fresh.select("seq"), batch_id)
-        fresh.unpersist()
+        self.store.write("decided", changed.select(
+            "id", "last_seq", (F.col("_e.op") == "DELETE").alias("deleted"),
+            *[F.col(f"_e.new.{c}").alias(c) for c in self.COLUMNS if c != "id"]), batch_id)
         self.store.commit(batch_id)
 
+    def run(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return run_stream(self.aggregate(changes), self.handle, checkpoint, trigger, output_mode="update")
+
     def current(self) -> DataFrame:
-        last = self.store.committed()
-        state = self._state_before(0) if last is None else self.store.version("ledger", last)
-        return state.filter(~F.col("deleted")).select(*self.COLUMNS).withColumn("signed_amount", signed_amount())
+        schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("last_seq", T.LongType()),
+                               T.StructField("deleted", T.BooleanType()),
+                               *[f for f in SCHEMAS["transactions"].fields if f.name in self.COLUMNS and f.name != "id"]])
+        decided = (self.store.appended_all("decided", schema)
+                   .groupBy("id").agg(F.max_by(F.struct(*[c for c in schema.fieldNames() if c != "id"]),
+                                               "last_seq").alias("_r"))
+                   .select("id", "_r.*"))
+        kept = self.base.select(*self.COLUMNS).distinct().join(decided.select("id"), "id", "left_anti")
+        return (kept.unionByName(decided.filter(~F.col("deleted")).select(*self.COLUMNS))
+                .withColumn("signed_amount", signed_amount()))
 
 
 AUDIT = T.StructType([
@@ -161,18 +159,26 @@ AUDIT = T.StructType([
 
 
 class AuditStream:
-    """Audit records appended as ledger changes stream in, one per seq."""
+    """Audit records appended as ledger changes stream in, one per seq.
+
+    Redelivered events are dropped by the stream's own de-duplication on
+    ``seq``, so each micro-batch appends only its new records.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.store = BatchStore(spark, state_dir)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def records(self, changes: DataFrame) -> DataFrame:
+        return C.audit_records(changes.dropDuplicates(["seq"]))
+
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        seen = self.store.appended("audit", batch_id, AUDIT).select("seq")
-        rows = C.audit_records(batch).join(seen, "seq", "left_anti")
         self.store.write("audit", rows, batch_id)
         self.store.commit(batch_id)
 
+    def run(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return run_stream(self.records(changes), self.handle, checkpoint, trigger)
+
     def current(self) -> DataFrame:
         return self.store.appended_all("audit", AUDIT)
 
@@ -183,20 +189,28 @@ PRICE_ROWS = T.StructType([
 
 
 class PriceHistoryStream:
-    """Price-history rows appended as provider responses land; a repeated response adds nothing."""
+    """Price-history rows appended as provider responses land; a repeated response adds nothing.
+
+    The stream removes repeated rows by ``(token_symbol, fetched_at,
+    price_usd)`` in its state store, so each micro-batch appends only new rows.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, tokens: DataFrame):
         self.store = BatchStore(spark, state_dir)
         self.tokens = tokens
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def rows(self, payloads: DataFrame) -> DataFrame:
+        return (new_price_rows(payloads, self.tokens, distinct=False)
+                .dropDuplicates(["token_symbol", "fetched_at", "price_usd"]))
+
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
         self.store.begin()
-        seen = self.store.appended("prices", batch_id, PRICE_ROWS)
-        rows = new_price_rows(batch, self.tokens).join(seen, ["token_symbol", "price_usd", "source", "fetched_at"],
-                                                       "left_anti")
         self.store.write("prices", rows, batch_id)
         self.store.commit(batch_id)
 
+    def run(self, payloads: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return run_stream(self.rows(payloads), self.handle, checkpoint, trigger)
+
     def current(self) -> DataFrame:
         return self.store.appended_all("prices", PRICE_ROWS)
 

@@ -25,17 +25,18 @@ def stream_of(spark, table, folder):
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def run_twice(spark, table, source, make_job, handler_of):
+def run_twice(spark, table, source, make_job, handler_of=None):
     """Land half the input and run; land the rest (repeating some rows) and resume from the checkpoint."""
     work = tempfile.mkdtemp(prefix="stream-")
     landing, checkpoint, state = (os.path.join(work, p) for p in ("landing", "checkpoint", "state"))
     first, second = source.randomSplit([0.5, 0.5], seed=3)
-    land(spark, first, landing, 3, 1)
-    job = make_job(state)
-    jobs.run_stream(stream_of(spark, table, landing), handler_of(job), checkpoint)
-    land(spark, second.unionByName(first.limit(20)), landing, 3, 2)
-    job = make_job(state)
-    jobs.run_stream(stream_of(spark, table, landing), handler_of(job), checkpoint)
+    for rows, seed in ((first, 1), (second.unionByName(first.limit(20)), 2)):
+        land(spark, rows, landing, 3, seed)
+        job = make_job(state)
+        if handler_of is None:
+            job.run(stream_of(spark, table, landing), checkpoint)
+        else:
+            jobs.run_stream(stream_of(spark, table, landing), handler_of(job), checkpoint)
     return job
 
 
@@ -44,8 +45,7 @@ def test_stream_holdings_equals_batch(spark, dataset):
     root = data_dir(dataset)
     t = Tables(spark, root)
     base = compute_holdings(valid_ledger(t.transactions))
-    job = run_twice(spark, "ledger_changes", t.ledger_changes,
-                    lambda state: jobs.HoldingsStream(spark, state, base), lambda j: j.handle)
+    job = run_twice(spark, "ledger_changes", t.ledger_changes, lambda state: jobs.HoldingsStream(spark, state, base))
     expected = changes.apply_holding_changes(spark, root)
     assert_same_rows(job.current().collect(), expected.collect())
 
@@ -55,15 +55,14 @@ def test_stream_ledger_mirror_equals_batch(spark, dataset):
     root = data_dir(dataset)
     t = Tables(spark, root)
     job = run_twice(spark, "ledger_changes", t.ledger_changes,
-                    lambda state: jobs.LedgerMirrorStream(spark, state, t.transactions), lambda j: j.handle)
+                    lambda state: jobs.LedgerMirrorStream(spark, state, t.transactions))
     assert_same_rows(job.current().collect(), changes.apply_ledger_changes(spark, root).collect())
 
 
 def test_stream_audit_log_equals_batch(spark):
     root = data_dir("odd")
     t = Tables(spark, root)
-    job = run_twice(spark, "ledger_changes", t.ledger_changes,
-                    lambda state: jobs.AuditStream(spark, state), lambda j: j.handle)
+    job = run_twice(spark, "ledger_changes", t.ledger_changes, lambda state: jobs.AuditStream(spark, state))
     assert_same_rows(job.current().collect(), changes.audit_changes(spark, root).collect())
 
 
@@ -71,7 +70,7 @@ def test_stream_price_history_equals_batch(spark):
     root = data_dir("sf0.01")
     t = Tables(spark, root)
     job = run_twice(spark, "price_payloads", t.price_payloads,
-                    lambda state: jobs.PriceHistoryStream(spark, state, t.tokens), lambda j: j.handle)
+                    lambda state: jobs.PriceHistoryStream(spark, state, t.tokens))
     assert_same_rows(job.current().collect(), prices.refresh_prices(spark, root).collect())
 
 
