@@ -248,7 +248,7 @@ class UploadImportStream:
         self.store.begin()
         known = self.store.appended("uploads", batch_id, UPLOADS).select("upload_id")
         files = batch.dropDuplicates(["upload_id"]).join(known, "upload_id", "left_anti")
-        flagged = I.flag_poison(I.checked(U.records(files)), self.tokens)
+        flagged = I.flag_poison(I.checked(U.records(files)), self.tokens).persist()
         stats = flagged.groupBy("upload_id").agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(~F.col("malformed") & (F.size("errors") > 0)).alias("_with_errors"),
@@ -259,6 +259,7 @@ class UploadImportStream:
         self.store.write("uploads", files.select(*[f.name for f in UPLOADS.fields]), batch_id)
         self.store.write("stats", stats, batch_id)
         self.store.write("rows", accepted, batch_id)
+        flagged.unpersist()
         self.store.commit(batch_id)
 
     def outcomes(self) -> DataFrame:
