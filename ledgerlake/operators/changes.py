@@ -90,7 +90,8 @@ def apply_to_holdings(holdings: DataFrame, changes: DataFrame, ops: tuple[str, .
     return kept.drop("_last", "_deleted", "_pos")
 
 
-def apply_to_ledger(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_to_ledger(transactions: DataFrame, changes: DataFrame,
+                    columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
     """The ledger after the changes: per id the greatest ``seq`` decides, deletes remove the row.
 
     Ids without an event keep their stored row; ``updated_at`` is taken as is.
@@ -103,10 +104,10 @@ def apply_to_ledger(transactions: DataFrame, changes: DataFrame) -> DataFrame:
                .withColumn("_id", F.coalesce(F.col("new.id"), F.col("old.id")))
                .filter(applicable)
                .groupBy("_id").agg(F.max_by(F.struct("op", "new"), "seq").alias("_e")))
-    kept = (transactions.select(*LEDGER_COLUMNS).distinct()
+    kept = (transactions.select(*columns).distinct()
             .join(decided, F.col("id") == F.col("_id"), "left_anti"))
     changed = (decided.filter(F.col("_e.op") != "DELETE")
-               .select(*[F.col(f"_e.new.{c}").alias(c) for c in LEDGER_COLUMNS]))
+               .select(*[F.col(f"_e.new.{c}").alias(c) for c in columns]))
     return kept.unionByName(changed).withColumn("signed_amount", signed_amount())
 
 

@@ -51,6 +51,7 @@ def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: st
     run = out.start(run_id)
     run.write("ledger", L.clean_ledger(tx))
     run.write("ledger_quarantine", L.quarantine(tx))
+    run.write("ledger_violations", L.violations(tx))
     run.publish()
 
 
@@ -194,3 +195,89 @@ def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
         if current is not None:
             run.write(table, Tn.purge(current, purged))
     run.publish()
+
+
+AUDIT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("user_id", T.StringType()),
+                      T.StructField("entity_type", T.StringType()), T.StructField("entity_id", T.StringType()),
+                      T.StructField("action", T.StringType()), T.StructField("metadata", T.StringType()),
+                      T.StructField("created_at", T.TimestampType())])
+HOLDINGS_TABLE = T.StructType([*HOLDINGS.fields, T.StructField("updated_at", T.TimestampType())])
+
+
+def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: str,
+                      as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Apply the landed change feed: route denied writes aside, then publish a new ledger version, a new
+    holdings version and the audit rows together.
+
+    Events whose seq an earlier committed run already audited are skipped, so
+    a replayed feed changes nothing.
+    """
+    from ledgerlake.operators.quality import write_allowed
+    t = Tables(spark, root)
+    seen = _all(out, "audit_logs", AUDIT, run_id).select("seq")
+    changes = C.distinct_changes(t.ledger_changes).join(seen, "seq", "left_anti")
+    run = out.start(run_id)
+    run.write("change_rejects", changes.filter(~write_allowed()))
+    previous_ledger = out.read_latest("ledger_mirror", LEDGER)
+    ledger = t.transactions if previous_ledger is None else previous_ledger.drop("signed_amount")
+    columns = tuple(SCHEMAS["transactions"].fieldNames())
+    run.write("ledger_mirror", C.apply_to_ledger(ledger.select(*columns), changes, columns))
+    previous = out.read_latest("holdings", HOLDINGS_TABLE)
+    if previous is None:
+        previous = L.compute_holdings(L.valid_ledger(t.transactions)).withColumn("updated_at", F.lit(None)
+                                                                                  .cast("timestamp"))
+    applied = C.apply_to_holdings(previous.select("user_id", "token_symbol", "total_amount"), changes, as_of=as_of)
+    run.write("holdings", applied.join(previous.select("user_id", "token_symbol", F.col("updated_at").alias("_was")),
+                                       ["user_id", "token_symbol"], "left")
+              .select("user_id", "token_symbol", "total_amount", F.coalesce("updated_at", "_was").alias("updated_at")))
+    run.write("audit_logs", C.audit_records(changes))
+    run.publish()
+
+
+def seed_catalogue(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Publish the catalogue after seeding, with deterministic ids and ``created_at`` for added tokens."""
+    from ledgerlake.operators.catalog import seed
+    t = Tables(spark, root)
+    seeded = seed(t.tokens, t.token_listings)
+    stored = t.tokens.select("symbol", "id", "created_at")
+    run = out.start(run_id)
+    run.write("tokens", seeded.join(stored, "symbol", "left").select(
+        F.coalesce("id", uuid_from(F.lit("token"), F.col("symbol"))).alias("id"), "symbol", "name", "coingecko_id",
+        "decimals", "is_active", F.coalesce("created_at", F.lit(as_of)).alias("created_at")))
+    run.publish()
+
+
+def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: datetime, last: datetime) -> list[str]:
+    """Replay the midnight valuations in order and append them month by month.
+
+    Every month is its own run, published after its rows are written; a month
+    already published is skipped, so a stopped backfill resumes after the last
+    completed month. Returns the months written by this call.
+    """
+    from ledgerlake.operators.history import replayed_gains, values_at_midnights
+    t = Tables(spark, root)
+    runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last)
+    history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
+    replayed = replayed_gains(runs_df, history).withColumn("month", F.date_format("as_of", "yyyy-MM"))
+    done = {r["run"] for r in out.read_all("value_backfill", T.StructType([T.StructField("run", T.StringType())]))
+            .distinct().collect()}
+    months = sorted({d.strftime("%Y-%m") for d in _midnights(first, last)})
+    written = []
+    for month in months:
+        if "r" + month in done:
+            continue
+        run = out.start(month)
+        run.write("value_backfill", replayed.filter(F.col("month") == month).drop("month")
+                  .withColumn("date", F.to_date("as_of")), ("date",))
+        run.publish()
+        written.append(month)
+    return written
+
+
+def _midnights(first: datetime, last: datetime) -> list[datetime]:
+    from datetime import timedelta
+    days, d = [], first
+    while d <= last:
+        days.append(d)
+        d += timedelta(days=1)
+    return days

@@ -75,3 +75,32 @@ def records(uploads: DataFrame) -> DataFrame:
     return rows.select("upload_id", "user_id", "created_at", (F.col("_pos") + 1).cast("int").alias("record_no"),
                        *[bind(name) for name in UPLOAD_COLUMNS],
                        (F.size("_f") != F.size("_header")).alias("malformed"))
+
+
+def from_files(spark, manifest: DataFrame) -> DataFrame:
+    """Uploads read from CSV files named in a manifest of ``(user_id, path)``, one file or many.
+
+    Optional manifest columns ``upload_id`` and ``created_at`` are kept; when
+    absent, the id is derived from the user and path and the time is the
+    file's modification time. Each file is read whole as one body, in the
+    shape of the landed upload table, so the import runs on it unchanged.
+    """
+    from ledgerlake.functions.ids import uuid_from
+    paths = [r[0] for r in manifest.select("path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], "upload_id string, user_id string, filename string, "
+                                         "created_at timestamp, body string")
+    files = (spark.read.text(paths, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("body"),
+                     F.col("_metadata.file_name").alias("filename"),
+                     F.col("_metadata.file_modification_time").alias("_mtime")))
+    listed = manifest.withColumn("_uri", F.col("path"))
+    if "upload_id" not in manifest.columns:
+        listed = listed.withColumn("upload_id", uuid_from(F.col("user_id"), F.col("path")))
+    if "created_at" not in manifest.columns:
+        listed = listed.withColumn("created_at", F.lit(None).cast("timestamp"))
+    normalized = files.withColumn("_key", F.regexp_replace("_uri", "^file:(//)?", ""))
+    listed = listed.withColumn("_key", F.regexp_replace("_uri", "^file:(//)?", ""))
+    return (listed.join(normalized.drop("_uri"), "_key")
+            .select("upload_id", "user_id", "filename", F.coalesce("created_at", "_mtime").alias("created_at"),
+                    "body"))

@@ -41,6 +41,7 @@ def test_seed_matches_sequential_rule(spark, dataset):
 
 
 def test_chained_conflicts_and_repeated_seeding(spark):
+    # Catalogue rows and listings below are made up for the test.
     t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
     tokens = spark.createDataFrame([("t1", "BTC", "Bitcoin", "bitcoin", 8, True, t0)], SCHEMAS["tokens"])
     at = [datetime(2025, 1, d, tzinfo=timezone.utc) for d in range(2, 8)]

@@ -18,6 +18,7 @@ INFLOW = {"BUY", "TRANSFER_IN", "AIRDROP", "UNSTAKE"}
 
 
 def image(tx_id, amount, tx_type="BUY", token="BTC", user="u1"):
+    """A made-up transaction image for the test."""
     amount = Decimal(amount)
     signed = amount if tx_type in INFLOW else -amount
     return (tx_id, user, None, token, tx_type, amount, Decimal(0), T0, None, T0, T0, signed)

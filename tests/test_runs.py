@@ -86,3 +86,63 @@ def test_purge_keeps_null_owners_and_drops_purged(spark):
     for table in ("users", "transactions", "upload_files", "portfolio_values", "export_requests"):
         kept = out.read_latest(table, SCHEMAS[table]).count()
         assert kept == counts[table].rows_kept, table
+
+
+def test_change_feed_run_matches_the_batch_jobs_and_replays_as_no_op(spark):
+    from ledgerlake.operators.changes import LEDGER_COLUMNS
+    from ledgerlake.plans import changes
+    root = data_dir("odd")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    runs.apply_change_feed(spark, root, out, "1")
+    mirror = out.read_latest("ledger_mirror", runs.LEDGER).select(*LEDGER_COLUMNS, "signed_amount")
+    assert_same_rows(mirror.collect(), changes.apply_ledger_changes(spark, root).collect())
+    holdings = out.read_latest("holdings", HOLDINGS)
+    assert_same_rows(holdings.collect(), changes.apply_holding_changes(spark, root).collect())
+    audit = out.read_all("audit_logs", runs.AUDIT)
+    assert_same_rows(audit.collect(), changes.audit_changes(spark, root).collect())
+    runs.apply_change_feed(spark, root, out, "2")
+    assert out.read_all("audit_logs", runs.AUDIT).count() == audit.count()
+    assert_same_rows(out.read_latest("holdings", HOLDINGS).collect(), holdings.collect())
+
+
+def test_backfill_resumes_after_completed_months(spark):
+    from datetime import datetime, timezone
+    from ledgerlake.plans import history
+    root = data_dir("sf0.01")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    first, last = datetime(2025, 7, 25, tzinfo=timezone.utc), datetime(2025, 8, 5, tzinfo=timezone.utc)
+    schema = history.backfill_value_history(spark, root, first, last).schema
+    assert runs.backfill_history(spark, root, out, first, datetime(2025, 7, 31, tzinfo=timezone.utc)) == ["2025-07"]
+    assert runs.backfill_history(spark, root, out, first, last) == ["2025-08"]
+    assert runs.backfill_history(spark, root, out, first, last) == []
+    got = out.read_all("value_backfill", schema)
+    assert_same_rows(got.collect(), history.backfill_value_history(spark, root, first, last).collect())
+
+
+def test_seeded_catalogue_keeps_stored_ids(spark):
+    root = data_dir("sf0.01")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    runs.seed_catalogue(spark, root, out, "1")
+    tokens = out.read_latest("tokens", SCHEMAS["tokens"])
+    assert_same_rows(tokens.select("symbol", "name", "coingecko_id", "decimals", "is_active").collect(),
+                     prices.seed_tokens(spark, root).collect())
+    stored = {r.symbol: r.id for r in spark.read.parquet(f"{root}/tokens.parquet").collect()}
+    assert all(r.id == stored[r.symbol] for r in tokens.collect() if r.symbol in stored)
+
+
+def test_manifest_files_import_like_landed_bodies(spark):
+    import os
+    from ledgerlake.sources.uploads import from_files, records
+    root = data_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="files-")
+    landed = spark.read.parquet(f"{root}/upload_files.parquet").orderBy("upload_id").limit(12).collect()
+    manifest = []
+    for f in landed:
+        path = os.path.join(folder, f"{f.upload_id}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(f.body)
+        manifest.append((f.upload_id, f.user_id, path, f.created_at))
+    df = spark.createDataFrame(manifest, "upload_id string, user_id string, path string, created_at timestamp")
+    got = records(from_files(spark, df)).drop("created_at")
+    expected = records(spark.createDataFrame([tuple(f) for f in landed], SCHEMAS["upload_files"])).drop("created_at")
+    assert_same_rows(got.collect(), expected.collect())
