@@ -21,9 +21,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one warehouse folder: ``Tables(spark, root).transactions``."""
+    """Lazy accessor for the tables of one warehouse folder: ``Tables(spark, root).transactions``.
+
+    Days and hours in every job are UTC, so opening a warehouse pins the
+    session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
 
