@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import state_root
+
 
 def _bucket_of(x: Column, bounds: list[float]) -> Column:
     """Index of the first bound ``>= x`` (len(bounds) when none), as a balanced CASE tree."""
@@ -25,8 +27,15 @@ def _bucket_of(x: Column, bounds: list[float]) -> Column:
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
-    """Add ``rank_col``: 1 + the number of distinct ``value``s strictly greater (nulls unranked)."""
+    """Add ``rank_col``: 1 + the number of distinct ``value``s strictly greater (nulls unranked).
+
+    The input is read several times (bounds, per-bucket ranks and counts, the
+    final join), so it is checkpointed first: an expensive lineage such as a
+    valuation over the whole ledger runs once.
+    """
     spark = df.sparkSession
+    state_root(spark)
+    df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     distinct = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
