@@ -343,14 +343,16 @@ class ValuationStream:
             "user_id", "total_value_usd"), as_of), batch_id)
         self.store.commit(batch_id)
 
+    LATEST = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("total_value_usd", USD),
+                           T.StructField("pct_gain_24h", USD), T.StructField("calculated_at", T.TimestampType())])
+
     def _latest_before(self, batch_id: int) -> DataFrame:
-        last = self.store.committed(batch_id)
-        if last is None:
+        if not self.store.has("latest", batch_id):
             stored = V.latest_values(self.portfolio_values)
             return stored.select("user_id", F.col("total_value_usd").alias("old_value"),
                                  F.col("total_value_change_24h").alias("pct_gain_24h"),
                                  F.col("calculated_at").alias("old_at"))
-        return self.store.version("latest", last).select(
+        return self.store.newest("latest", self.LATEST, batch_id).select(
             "user_id", F.col("total_value_usd").alias("old_value"), "pct_gain_24h",
             F.col("calculated_at").alias("old_at"))
 

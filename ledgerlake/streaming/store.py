@@ -79,12 +79,17 @@ class BatchStore:
         return (parts.join(F.broadcast(keep), ["batch", "attempt"], "left_semi")
                 .select(*[f.name for f in schema.fields]))
 
-    def newest(self, name: str, schema) -> DataFrame:
-        """The output ``name`` of the newest committed batch that wrote one."""
-        rows = self.appended_all(name, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    def newest(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """The output ``name`` of the newest committed batch (below ``before``) that wrote one."""
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        rows = self.appended_all(name, with_batch) if before is None else self.appended(name, before, with_batch)
         last = rows.agg(F.max("batch").alias("batch"))
         return rows.join(F.broadcast(last), "batch", "left_semi").drop("batch")
 
+    def has(self, name: str, before: int) -> bool:
+        """Whether a committed batch below ``before`` wrote the output ``name``."""
+        return self.committed(before) is not None and not self.newest(name, T.StructType([]), before).isEmpty()
+
     def appended_all(self, name: str, schema) -> DataFrame:
         """Union of the output ``name`` of every committed batch."""
         last = self.committed()

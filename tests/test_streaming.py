@@ -96,3 +96,18 @@ def test_stream_valuations_rank_the_newest_prices(spark):
     # Gains depend on the history earlier batches appended, so values and ranks are compared.
     expected = prices.run_valuation_cycle(spark, root, as_of=newest).select("user_id", "rank", "total_value_usd")
     assert_same_rows(board.select("user_id", "rank", "total_value_usd").collect(), expected.collect())
+
+
+def test_stream_valuations_after_a_batch_without_new_prices(spark):
+    root = data_dir("sf0.01")
+    t = Tables(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, checkpoint, state = (os.path.join(work, p) for p in ("landing", "checkpoint", "state"))
+    first, second = t.price_payloads.randomSplit([0.5, 0.5], seed=5)
+    for rows in (first, first, second):
+        land(spark, rows, landing, 1, 1)
+        job = jobs.ValuationStream(spark, state, t.transactions, t.tokens, t.token_prices, t.portfolio_values)
+        jobs.run_stream(stream_of(spark, "price_payloads", landing), job.handle, checkpoint)
+    latest = job.store.newest("latest", jobs.ValuationStream.LATEST)
+    board = job.current_board()
+    assert latest.count() >= board.count() > 0
