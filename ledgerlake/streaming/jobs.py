@@ -295,9 +295,10 @@ class ValuationStream:
     """Revalue and re-rank every time prices land.
 
     Per micro-batch that brings new price rows: append them, value every user's holdings
-    at the newest price at or before the batch's latest fetch time, append the
-    values to the history, upsert the latest-value table and append a
-    leaderboard snapshot. Batches run one after another, in order.
+    at the newest price at or before the valuation time (the batch's latest
+    fetch time, never earlier than the previous snapshot), append the values to
+    the history, upsert the latest-value table and append a leaderboard
+    snapshot. Batches run one after another, in order.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, transactions: DataFrame, tokens: DataFrame,
@@ -317,6 +318,9 @@ class ValuationStream:
             self.store.commit(batch_id)
             return
         as_of: datetime = as_of_row[0]
+        earlier = self.store.appended("snapshots", batch_id, SNAPSHOT).agg(F.max("snapshot_at")).first()[0]
+        if earlier is not None and earlier > as_of:
+            as_of = earlier
         seen = self.store.appended("prices", batch_id, PRICE_ROWS)
         stored = self.token_prices.unionByName(seen)
         fresh = (new_price_rows(batch, self.tokens)
