@@ -47,3 +47,23 @@ def write_allowed() -> Column:
     old_ok = F.col("old").isNull() | F.coalesce(F.col("old.user_id") == actor, F.lit(False))
     new_ok = F.col("new").isNull() | F.coalesce(F.col("new.user_id") == actor, F.lit(False))
     return actor.isNotNull() & old_ok & new_ok
+
+
+def rule_violations(df: DataFrame, table_name: str, key: list[Column], rules: list[tuple[str, Column]]) -> DataFrame:
+    """Per key value and broken rule of one table, how many rows break it.
+
+    ``rules`` pairs a rule name with a condition that is true when a row
+    breaks it. Rows are counted as stored, repeated rows each time.
+    """
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
+    return (df.select(key_text(key).alias("key_value"), F.explode(broken).alias("rule"))
+            .groupBy("key_value", "rule").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table_name).alias("table_name"), "key_value", "rule", "rows"))
+
+
+def not_null(*columns: str) -> list[tuple[str, Column]]:
+    return [(f"{c} missing", F.col(c).isNull()) for c in columns]
+
+
+def one_of(column: str, values: tuple[str, ...]) -> tuple[str, Column]:
+    return (f"{column} invalid", F.col(column).isNull() | ~F.col(column).isin(*values))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import quality as Q
 from ledgerlake.operators import tenancy as Tn
 from ledgerlake.plans import DEFAULT_PURGE_BEFORE
+from ledgerlake.schemas import EXPORT_FORMATS, EXPORT_STATUSES, TX_TYPES
 from ledgerlake.sources.tables import Tables
 
 
@@ -50,6 +51,32 @@ def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def table_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every landed table that break its not-null or allowed-value rules, counted per key and rule."""
+    t = Tables(spark, root)
+    c = F.col
+    checks = [
+        Q.rule_violations(t.users, "users", [c("id")], Q.not_null("id", "created_at")),
+        Q.rule_violations(t.tokens, "tokens", [c("symbol")],
+                          Q.not_null("id", "symbol", "decimals", "is_active")),
+        Q.rule_violations(t.upload_files, "upload_files", [c("upload_id")],
+                          Q.not_null("upload_id", "user_id", "filename", "body")),
+        Q.rule_violations(t.transactions, "transactions", [c("id")],
+                          [*Q.not_null("id", "user_id", "token_symbol", "occurred_at"), Q.one_of("tx_type", TX_TYPES),
+                           ("amount not positive", c("amount").isNull() | (c("amount") <= 0))]),
+        Q.rule_violations(t.ledger_changes, "ledger_changes", [c("seq")],
+                          [*Q.not_null("seq", "changed_at"), Q.one_of("op", ("INSERT", "UPDATE", "DELETE"))]),
+        Q.rule_violations(t.token_prices, "token_prices", [c("token_symbol"), Q.ts_text("fetched_at")],
+                          Q.not_null("token_symbol", "price_usd", "source", "fetched_at")),
+        Q.rule_violations(t.portfolio_values, "portfolio_values", [c("user_id"), Q.ts_text("calculated_at")],
+                          Q.not_null("user_id", "total_value_usd", "calculated_at")),
+        Q.rule_violations(t.export_requests, "export_requests", [c("id")],
+                          [*Q.not_null("id", "user_id"), Q.one_of("format", EXPORT_FORMATS),
+                           Q.one_of("status", EXPORT_STATUSES)]),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
 def check_write_ownership(spark: SparkSession, root: str) -> DataFrame:
     """Each ledger change, once per seq, with whether its actor may make it."""
     changes = Tables(spark, root).ledger_changes
