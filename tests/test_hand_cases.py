@@ -163,3 +163,26 @@ def test_export_documents(spark):
     served = X.serve(requests, X.csv_documents(users, positions), X.json_documents(users, positions), T0).first()
     assert served.result_url.startswith("data:text/csv;base64,")
     assert base64.b64decode(served.result_url.split(",", 1)[1]).decode() == csv["a"]
+
+
+def test_tenancy_scoping_and_write_checks(spark):
+    from ledgerlake.operators import quality as Q
+    from ledgerlake.operators import tenancy as Tn
+
+    def img(tx_id, user):
+        return (tx_id, user, None, "BTC", "BUY", Decimal(1), Decimal(0), T0, None, T0, T0, Decimal(1))
+
+    tx = spark.createDataFrame([img("1", "A")[:11], img("2", "B")[:11], img("3", None)[:11]], SCHEMAS["transactions"])
+    assert [r.id for r in Tn.scope(tx, "A").collect()] == ["1"]
+    assert sorted(r.id for r in Tn.scope(tx, spark.createDataFrame([("A",), ("B",)], "id string")).collect()) == ["1", "2"]
+    changes = spark.createDataFrame([
+        (1, "INSERT", None, img("4", "A"), T0, "A"),          # own insert: allowed
+        (2, "INSERT", None, img("5", "B"), T0, "A"),          # insert for another user: denied
+        (3, "UPDATE", img("1", "A"), img("1", "B"), T0, "A"),  # hands the row to B: denied
+        (4, "DELETE", img("1", "A"), None, T0, None),         # no actor: denied
+        (5, "UPDATE", img("3", None), img("3", "A"), T0, "A"),  # no owner before: denied
+    ], SCHEMAS["ledger_changes"])
+    got = {r.seq: r.allowed for r in changes.select("seq", Q.write_allowed().alias("allowed")).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: False, 5: False}
+    purged = spark.createDataFrame([("A",)], "id string")
+    assert sorted((r.id for r in Tn.purge(tx, purged).collect())) == ["2", "3"]
