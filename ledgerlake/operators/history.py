@@ -110,15 +110,16 @@ def replayed_gains(runs: DataFrame, history: DataFrame) -> DataFrame:
                     pct_gain("total_value_usd", "_base").alias("pct_gain_24h")))
 
 
-def prices_at_trades(trades: DataFrame, token_prices: DataFrame) -> DataFrame:
+def prices_at_trades(trades: DataFrame, token_prices: DataFrame, bucket: str = "minute") -> DataFrame:
     """Each trade with the token's latest price fetched at or before it (null when none).
 
-    Time is cut into hours. Inside an hour a forward fill over the trades and
-    ticks of one token-hour finds the latest tick; before that, the carried-in
-    price is the last tick of the latest earlier hour, found by a forward fill
-    over one row per token and hour.
+    Time is cut into buckets (minutes by default). Inside a bucket a forward
+    fill over the trades and ticks of one token-bucket finds the latest tick;
+    before that, the carried-in price is the last tick of the latest earlier
+    bucket, found by a forward fill over one row per token and bucket. Small
+    buckets keep a heavily traded token's windows small.
     """
-    hour = F.date_trunc("hour", F.col("t"))
+    hour = F.date_trunc(bucket, F.col("t"))
     ticks = token_prices.select("token_symbol", F.col("fetched_at").alias("t"), F.col("price_usd").alias("_p")) \
         .withColumn("_h", hour)
     rows = trades.withColumn("t", F.col("occurred_at")).withColumn("_h", hour)

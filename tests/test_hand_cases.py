@@ -186,3 +186,26 @@ def test_tenancy_scoping_and_write_checks(spark):
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False}
     purged = spark.createDataFrame([("A",)], "id string")
     assert sorted((r.id for r in Tn.purge(tx, purged).collect())) == ["2", "3"]
+
+
+def test_trade_prices_carry_across_buckets(spark):
+    from ledgerlake.operators.history import prices_at_trades
+    at = datetime(2025, 1, 1, 10, tzinfo=timezone.utc)
+    ticks = prices(spark, [("BTC", "1", at), ("BTC", "2", at + timedelta(seconds=30)), ("ETH", "9", at)])
+    trades = spark.createDataFrame([
+        ("BTC", at + timedelta(seconds=30), Decimal(1)),   # same instant as a tick: that tick counts
+        ("BTC", at + timedelta(seconds=10), Decimal(1)),
+        ("BTC", at + timedelta(minutes=5), Decimal(1)),    # carried from an earlier bucket
+        ("BTC", at - timedelta(seconds=1), Decimal(1)),    # before any tick
+        ("ETH", at + timedelta(hours=3), Decimal(1)),
+    ], "token_symbol string, occurred_at timestamp, amount decimal(38,18)")
+    for bucket in ("minute", "hour"):
+        got = sorted((r.token_symbol, r.occurred_at, r.price_usd) for r in
+                     prices_at_trades(trades, ticks, bucket).collect())
+        def naive(d):
+            return d.astimezone(timezone.utc).replace(tzinfo=None)
+        assert got == [("BTC", naive(at - timedelta(seconds=1)), None),
+                       ("BTC", naive(at + timedelta(seconds=10)), Decimal("1.0000000000")),
+                       ("BTC", naive(at + timedelta(seconds=30)), Decimal("2.0000000000")),
+                       ("BTC", naive(at + timedelta(minutes=5)), Decimal("2.0000000000")),
+                       ("ETH", naive(at + timedelta(hours=3)), Decimal("9.0000000000"))]
