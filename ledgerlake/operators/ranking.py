@@ -26,16 +26,19 @@ def _bucket_of(x: Column, bounds: list[float]) -> Column:
     return node(0, len(bounds))
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets: int | None = None,
+                    checkpoint: bool = True) -> DataFrame:
     """Add ``rank_col``: 1 + the number of distinct ``value``s strictly greater (nulls unranked).
 
     The input is read several times (bounds, per-bucket ranks and counts, the
     final join), so it is checkpointed first: an expensive lineage such as a
-    valuation over the whole ledger runs once.
+    valuation over the whole ledger runs once. Callers whose input is already
+    a stored table pass ``checkpoint=False``.
     """
     spark = df.sparkSession
-    state_root(spark)
-    df = df.checkpoint(eager=True)
+    if checkpoint:
+        state_root(spark)
+        df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     distinct = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()

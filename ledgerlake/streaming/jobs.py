@@ -340,7 +340,7 @@ class ValuationStream:
         self.store.write("history", values.select("user_id", "total_value_usd",
                                                   F.lit(None).cast(USD).alias("total_value_change_24h"),
                                                   F.lit(as_of).alias("calculated_at")), batch_id)
-        snapshot = dense_rank_desc(values, "total_value_usd").select(
+        snapshot = dense_rank_desc(values, "total_value_usd", checkpoint=False).select(
             F.lit(as_of).alias("snapshot_at"), "user_id", "rank", "total_value_usd", "pct_gain_24h")
         self.store.write("snapshots", snapshot, batch_id)
         self.store.write("latest", V.merge_latest(self._latest_before(batch_id), values.select(
