@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.ranking import dense_rank_desc
 
 
-def snapshot(latest: DataFrame, as_of: datetime) -> DataFrame:
+def snapshot(latest: DataFrame, as_of: datetime, checkpoint: bool = True) -> DataFrame:
     """Rank every user of ``latest`` (``user_id, total_value_usd, pct_gain_24h``) into one snapshot at ``as_of``.
 
-    No top-N cut: every valued user is written.
+    No top-N cut: every valued user is written. ``checkpoint`` is passed to
+    the ranking; callers ranking a stored table pass False.
     """
-    ranked = dense_rank_desc(latest, "total_value_usd")
+    ranked = dense_rank_desc(latest, "total_value_usd", checkpoint=checkpoint)
     return ranked.select(F.lit(as_of).alias("snapshot_at"), "user_id", "rank",
                          F.col("total_value_usd").cast("decimal(38,10)").alias("total_value_usd"),
                          F.col("pct_gain_24h").cast("decimal(38,10)").alias("pct_gain_24h"))

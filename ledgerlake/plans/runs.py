@@ -111,7 +111,7 @@ def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str,
         "calculated_at", F.to_date("calculated_at").alias("date")), ("date",))
     run.write("portfolio_values_latest",
               V.merge_latest(_latest_before(spark, root, out), values.select("user_id", "total_value_usd"), as_of))
-    board = snapshot(values.select("user_id", "total_value_usd", "pct_gain_24h"), as_of)
+    board = snapshot(values.select("user_id", "total_value_usd", "pct_gain_24h"), as_of, checkpoint=False)
     run.write("leaderboard_snapshots", board.withColumn("date", F.to_date("snapshot_at")), ("date",))
     run.publish()
 
