@@ -281,3 +281,45 @@ def _midnights(first: datetime, last: datetime) -> list[datetime]:
         days.append(d)
         d += timedelta(days=1)
     return days
+
+
+class KeyConflict(ValueError):
+    """A direct insert named a (user_id, external_tx_id) pair that is repeated or already in the ledger."""
+
+
+def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id: str, batch: DataFrame,
+                        as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Insert ``batch`` (transaction rows) directly: all or nothing.
+
+    Fails before writing anything when a non-null ``(user_id,
+    external_tx_id)`` repeats in the batch or already exists in the landed or
+    earlier appended ledger. Otherwise appends the rows with ``fee`` defaulted
+    and both timestamps set to the run time, adds their signed amounts to the
+    holdings and writes one CREATE audit row each, published together.
+    """
+    t = Tables(spark, root)
+    earlier = _all(out, "ledger_appended", LEDGER, run_id)
+    ledger = t.transactions.select("user_id", "external_tx_id").unionByName(earlier.select("user_id", "external_tx_id"))
+    rows = C.direct_batch(batch)
+    if not C.key_conflicts(rows, ledger).isEmpty():
+        raise KeyConflict("the batch repeats or reuses a (user_id, external_tx_id) pair; nothing was written")
+    run = out.start(run_id)
+    run.write("ledger_appended", rows.select(
+        "id", "user_id", "external_tx_id", "token_symbol", "tx_type", "amount", "fee", "occurred_at",
+        F.lit(None).cast("string").alias("source_file_id"), F.lit(as_of).alias("created_at"),
+        F.lit(as_of).alias("updated_at"), "signed_amount"))
+    inserted = spark.read.parquet(run.path("ledger_appended"))
+    previous = out.read_latest("holdings", HOLDINGS)
+    if previous is None:
+        previous = L.compute_holdings(L.valid_ledger(t.transactions.unionByName(earlier.drop("signed_amount"))))
+    valid = inserted.filter(L.is_valid_row())
+    run.write("holdings", previous.select("user_id", "token_symbol", "total_amount")
+              .unionByName(valid.select("user_id", "token_symbol", F.col("signed_amount").alias("total_amount")))
+              .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)")
+                                                      .alias("total_amount")))
+    run.write("audit_logs", inserted.select(
+        F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
+        F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
+        F.to_json(F.struct(F.struct(*[F.col(c) for c in LEDGER.fieldNames()]).alias("new")), C.IMAGE_JSON)
+        .alias("metadata"), F.lit(as_of).alias("created_at")))
+    run.publish()

@@ -146,3 +146,22 @@ def test_manifest_files_import_like_landed_bodies(spark):
     got = records(from_files(spark, df)).drop("created_at")
     expected = records(spark.createDataFrame([tuple(f) for f in landed], SCHEMAS["upload_files"])).drop("created_at")
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_direct_insert_is_all_or_nothing(spark):
+    import pytest
+    from ledgerlake.plans import changes
+    root = data_dir("sf0.01")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    batch = changes.inserted_images(spark, root)
+    expected = changes.append_transactions(spark, root)
+    if expected.count() == 0:
+        with pytest.raises(runs.KeyConflict):
+            runs.append_transactions(spark, root, out, "1", batch)
+        assert out.read_latest("holdings", HOLDINGS) is None
+    else:
+        runs.append_transactions(spark, root, out, "1", batch)
+        assert out.read_all("ledger_appended", SCHEMAS["transactions"]).count() == expected.count()
+    clash = batch.limit(1).unionByName(batch.limit(1)).withColumn("external_tx_id", F.lit("same"))
+    with pytest.raises(runs.KeyConflict):
+        runs.append_transactions(spark, root, out, "2", clash)
