@@ -13,9 +13,9 @@ such orders before any pair is compared in full:
 
 Equal sets are one set from the start. Large groups of near copies are not
 expanded into pairs: in each round the sets that share a token are compared
-with the most typical of them only, and what is already connected is left out.
-Sets still apart after that are compared with every candidate, so no link
-between two groups is lost.
+with a typical one of them only, and what is already connected is left out.
+Sets still apart after that are compared with every candidate that can be alike
+enough, so no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from ledgerlake.llm.storage import documents, stored
 from ledgerlake.llm.words import distinct, text_windows, word_hashes
 
 WIDTH = 5
-ROUNDS = 3       # comparisons with typical sets before the exhaustive one
+ROUNDS = 2       # comparisons with typical sets before the exhaustive one
 FILTER_BITS = 26  # size of the filter for documents that may have a partner, as a power of two: 8 MB
 
 
@@ -44,7 +44,7 @@ def needed(n):
 
 def surplus(n):
     """Tokens beyond the first quarter that are indexed as well; as many must be shared."""
-    return n // 20 + 1
+    return n // 12 + 1
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
@@ -79,7 +79,7 @@ def _possible_sets(docs: DataFrame) -> DataFrame:
     sharing = docs.mapInArrow(_first_tokens, "token long, set_id long, n long") \
         .withColumn("low", F.min("set_id").over(bucket)).withColumn("high", F.max("set_id").over(bucket)) \
         .filter("low <> high").groupBy("set_id", "n").agg(F.count("*").alias("shared")) \
-        .filter(F.col("shared") >= F.floor((F.col("n") - F.floor(F.col("n") / 4)) / 20) + 1)
+        .filter(F.col("shared") >= F.floor((F.col("n") - F.floor(F.col("n") / 4)) / 12) + 1)
     # Their ids as a filter of fixed size. It lets some others pass, more the more there are, but loses none.
     place = F.pmod("set_id", F.lit(1 << FILTER_BITS)) + 1
     parts = sharing.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
@@ -100,77 +100,89 @@ def _possible_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(full, "set_id long, n long, tokens array<long>").dropDuplicates(["set_id"])
 
 
-def _ordered_prefixes(sets: DataFrame) -> DataFrame:
-    """``set_id``, ``n``, ``own`` (tokens no other set has), and the first shared tokens in two orders, rarest first."""
-    first = F.col("n") - (F.col("n") - F.floor(F.col("n") / 4)) + 1 - F.col("own")
+def _ordered(sets: DataFrame) -> DataFrame:
+    """Sets that may have a partner, with their tokens that other sets hold too.
+
+    ``shared`` has all of them, rarest first; ``first`` says how many belong to
+    the first quarter of the set, and ``by_tie`` has those of the last order.
+    ``own`` counts the tokens that no other set holds, and ``typical`` is the
+    mean number of sets that hold a token.
+    """
+    first = F.floor(F.col("n") / 4) + 1 - F.col("own")
     shared = sets.select("set_id", "n", F.explode("tokens").alias("token")) \
-        .withColumn("held", F.count("*").over(Window.partitionBy("token"))).filter("held > 1") \
-        .groupBy("set_id", "n").agg(F.collect_list(F.struct("held", "token")).alias("shared")) \
+        .withColumn("held", F.count("*").over(Window.partitionBy("token")).cast("int")).filter("held > 1") \
+        .groupBy("set_id", "n").agg(F.collect_list(F.struct("held", "token")).alias("shared"), F.sum("held").alias("held")) \
         .withColumn("own", F.col("n") - F.size("shared")).withColumn("first", first.cast("int")).filter("first > 0")
     other = F.transform("shared", lambda t: F.struct(t["held"], F.xxhash64(t["token"]).alias("tie"), t["token"].alias("token")))
-    return shared.select("set_id", "n", "own", F.slice(F.array_sort("shared"), F.lit(1), F.col("first"))["token"].alias("by_token"),
+    return shared.select("set_id", "n", "own", "first", (F.col("held") / F.col("n")).alias("typical"), F.array_sort("shared")["token"].alias("shared"),
                          F.slice(F.array_sort(other), F.lit(1), F.col("first"))["token"].alias("by_tie"))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are at least 75 % alike."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y"))
+    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n"), F.col("shared").alias("x"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("shared").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").filter(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(100 * common >= 75 * (F.col("n") + F.col("m") - common)).select("a", "b")
 
 
 def _possible(one: str, other: str) -> F.Column:
-    """Whether two sets have sizes that can be 75 % alike and share first tokens in the last order too."""
+    """Whether two sets can be 75 % alike if neither shares its tokens ``before`` a common one."""
     n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
-    return (4 * n >= 3 * m) & (4 * m >= 3 * n) & F.arrays_overlap(f"{one}.by_tie", f"{other}.by_tie")
+    common = F.least(n - F.col(f"{one}.before"), m - F.col(f"{other}.before"))
+    return 100 * common >= 75 * (n + m - common)
 
 
-def _buckets(prefixes: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _buckets(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
     """First tokens of all sets in the second order, of those tokens only that sets of different components share."""
     if roots is None:
-        rows = prefixes.withColumn("root", F.col("set_id"))
+        rows = sets.withColumn("root", F.col("set_id"))
     else:
-        rows = prefixes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    rows = rows.select(F.explode("by_token").alias("token"), "set_id", "root", (F.col("own") / F.col("n")).alias("own"))
+        rows = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rows = rows.select(F.posexplode(F.slice("shared", F.lit(1), F.col("first"))).alias("place", "token"), "set_id", "root", "n", "own", "typical") \
+        .withColumn("before", F.col("own") + F.col("place")).drop("place", "own")
     open_tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("token")
     return stored(rows.join(open_tokens, "token"))
 
 
-def _typical_pairs(buckets: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """For every set the one most typical set of another component that it shares most tokens with.
+def _typical_pairs(buckets: DataFrame, sets: DataFrame, step: int) -> DataFrame:
+    """For every set the one typical set of another component that it shares most tokens with.
 
-    The typical set of a token has the smallest part of tokens of its own. A set
-    of the same component as that one meets the typical set among the others.
+    The typical set of a token is the one whose tokens most others hold, each
+    time from another part of the sets where there is a choice. Sets of its own
+    component meet the most typical set of the others.
     """
-    best = buckets.groupBy("token", "root").agg(F.min(F.struct("own", "set_id")).alias("typical"))
-    first = best.groupBy("token").agg(F.min(F.struct("typical", "root")).alias("first"))
-    second = best.join(first, "token").filter(F.col("root") != F.col("first.root")).groupBy("token").agg(F.min("typical").alias("second"))
+    order = F.struct((F.pmod(F.xxhash64("set_id"), F.lit(4)) != step).alias("later"), (-F.col("typical")).alias("typical"), "set_id")
+    best = buckets.groupBy("token", "root").agg(F.min(order).alias("best"))
+    first = best.groupBy("token").agg(F.min(F.struct("best", "root")).alias("first"))
+    second = best.join(first, "token").filter(F.col("root") != F.col("first.root")).groupBy("token").agg(F.min("best").alias("second"))
     met = buckets.join(first.join(second, "token"), "token").select(
         F.col("set_id").alias("a"), F.when(F.col("root") == F.col("first.root"), F.col("second.set_id"))
-        .otherwise(F.col("first.typical.set_id")).alias("b"))
+        .otherwise(F.col("first.best.set_id")).alias("b"))
     chosen = met.groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    return _passing(chosen, prefixes)
+    return _passing(chosen, sets)
 
 
-def _remaining_pairs(buckets: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _remaining_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of different components that share a first token.
 
     Each token's largest component is only met by the sets outside it, so the
-    work follows the number of sets still apart.
+    work follows the number of sets still apart. A pair counts at its first
+    common token; later ones have more tokens before them and only repeat it.
     """
     sizes = buckets.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    rows = buckets.join(sizes, "token").select("token", "set_id", "root", (F.col("root") != F.col("main")).alias("apart"))
+    rows = buckets.join(sizes, "token").select("token", "set_id", "root", "n", "before", (F.col("root") != F.col("main")).alias("apart"))
     x, y = rows.filter("apart").alias("x"), rows.alias("y")
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root"))
-                   & (~F.col("y.apart") | (F.col("x.set_id") < F.col("y.set_id"))))
-    return _passing(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), prefixes)
+                   & (~F.col("y.apart") | (F.col("x.set_id") < F.col("y.set_id"))) & _possible("x", "y"))
+    return _passing(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), sets)
 
 
-def _passing(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Pairs that the last order and their sizes allow."""
-    x, y = prefixes.select("set_id", "n", "by_tie").alias("x"), prefixes.select("set_id", "n", "by_tie").alias("y")
-    return pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).filter(_possible("x", "y")).select("a", "b")
+def _passing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share first tokens in the last order too and whose sizes can be alike enough."""
+    x, y = (sets.select("set_id", "n", F.col("own").alias("before"), "by_tie").alias(name) for name in "xy")
+    return pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")) \
+        .filter(_possible("x", "y") & F.arrays_overlap("x.by_tie", "y.by_tie")).select("a", "b")
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -185,14 +197,13 @@ def group_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     profile = stored(docs.mapInArrow(_profile, f"doc_id {kind}, n long, set_id long"))
-    sets = stored(_possible_sets(docs.select("text")))
-    prefixes = stored(_ordered_prefixes(sets))
+    sets = stored(_ordered(stored(_possible_sets(docs.select("text")))))
     links = roots = None
     for step in range(ROUNDS + 1):
-        buckets = _buckets(prefixes, roots)
+        buckets = _buckets(sets, roots)
         if buckets.isEmpty():
             break
-        pairs = _remaining_pairs(buckets, prefixes) if step == ROUNDS else _typical_pairs(buckets, prefixes)
+        pairs = _remaining_pairs(buckets, sets) if step == ROUNDS else _typical_pairs(buckets, sets, step)
         found = stored(_alike(stored(pairs), sets))
         links = found if links is None else links.union(found)
         roots = components(links)
