@@ -37,8 +37,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with the number of times each is to be repeated."""
-    copies = stored(mixing.mix(docs).filter("copies > 0").select("doc_id", "copies"))
-    return docs.join(copies, "doc_id")
+    return mixing.mix(docs).filter("copies > 0").select(*docs.columns, "copies")
 
 
 STAGES = [

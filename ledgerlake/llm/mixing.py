@@ -56,24 +56,35 @@ def pareto_rank(key: F.Column, inclusion: F.Column, seed: int) -> F.Column:
     return odds / (1 + odds)
 
 
+def _ranked(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Rows with their source's numbers, certain copies, rank (``open``) and the slice of ranks it lies in."""
+    repeats = F.col("target") / F.greatest("source_size", F.lit(1))
+    return rows.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").drop("of") \
+        .withColumn("certain", F.floor(repeats)).withColumn("part", repeats - F.floor(repeats)) \
+        .withColumn("open", F.when((F.col("size") > 0) & (F.col("part") > 0), pareto_rank(F.col("doc_id"), F.col("part"), seed))) \
+        .withColumn("slice", F.floor(F.col("open") * SLICES))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
         seed: int = 7) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` for every row of ``docs``.
+    """Every row of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``size`` is the number of words (runs of characters other than ASCII white
-    space); a null or empty text has none and no copies. A null source is a
-    source of its own. A source's taken words differ from its target by half a
-    document at most. ``doc_id`` decides the draw, so rows that repeat an id
-    share it. No rows give no rows.
+    ``docs`` has ``doc_id``, ``source`` and ``text``; its other columns are kept
+    unless they have one of the new names. ``size`` is the number of words (runs
+    of characters other than ASCII white space); a null or empty text has none
+    and no copies. A null source is a source of its own. A source's taken words
+    differ from its target by half a document at most. ``doc_id`` decides the
+    draw, so rows that repeat an id share it. No rows give no rows.
+
+    Texts are never shuffled: they only meet small tables, one row per source
+    and one per document at a source's limit.
     """
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0))
-                               .cast("long").alias("size")))
+    added = ("size", "source_size", "target", "copies")
+    docs = docs.drop(*added)
+    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long"))
+    sizes = stored(sized.select("doc_id", "source", "size"))
     targets = stored(source_targets(sizes, weights, share, max_repeats)).withColumnRenamed("source", "of")
-    repeats = F.col("target") / F.greatest("source_size", F.lit(1))
-    ranked = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").drop("of") \
-        .withColumn("certain", F.floor(repeats)).withColumn("part", repeats - F.floor(repeats)) \
-        .withColumn("open", F.when((F.col("size") > 0) & (F.col("part") > 0), pareto_rank(F.col("doc_id"), F.col("part"), seed))) \
-        .withColumn("slice", F.floor(F.col("open") * SLICES))
+    ranked = _ranked(sizes, targets, seed)
     remaining = F.col("target") - F.col("certain") * F.col("source_size")
     slices = ranked.filter("slice is not null").groupBy("source", "slice").agg(
         F.sum("size").alias("words"), F.first(remaining).alias("remaining"))
@@ -82,18 +93,19 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     limits = stored(slices.withColumn("reached", reached).filter(F.col("reached") >= F.col("remaining")).groupBy("source").agg(
         F.min_by(F.struct("slice", (F.col("remaining") - F.col("reached") + F.col("words")).alias("words")), "slice").alias("limit"))
         .select(F.col("source").alias("of"), F.col("limit.slice").alias("last"), F.col("limit.words").alias("left")))
-    placed = ranked.join(limits, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    at_limit = (F.col("slice") == F.col("last"))
     running = F.sum("size").over(Window.partitionBy("source").orderBy("open", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    ordered = placed.filter(at_limit).withColumn("extra", (running - F.col("size") / 2 < F.col("left")).cast("int"))
-    others = placed.filter(~F.coalesce(at_limit, F.lit(False))).withColumn(
-        "extra", F.coalesce((F.col("last").isNull() | (F.col("slice") < F.col("last"))) & F.col("slice").isNotNull(), F.lit(False)).cast("int"))
-    return ordered.unionByName(others).select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.col("certain") + F.col("extra")).otherwise(0).cast("int").alias("copies"))
+    at_limit = stored(ranked.join(limits, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("last")))
+                      .withColumn("running", running).filter(F.col("running") - F.col("size") / 2 < F.col("left"))
+                      .select("doc_id").distinct().withColumn("fits", F.lit(True)))
+    extra = F.when(F.col("slice").isNull(), 0).when(F.col("last").isNull() | (F.col("slice") < F.col("last")), 1) \
+        .when((F.col("slice") == F.col("last")) & F.col("fits"), 1).otherwise(0)
+    kept = [f"`{c}`" for c in docs.columns]
+    return _ranked(sized.select(F.struct(*kept).alias("row"), "doc_id", "source", "size"), targets, seed) \
+        .join(limits, F.col("source").eqNullSafe(F.col("of")), "left").join(at_limit, "doc_id", "left").select(
+            "row.*", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("certain") + extra).otherwise(0).cast("int").alias("copies"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from every document, repeats counted."""
-    return mix(documents(spark, root)).select(
+    return mix(documents(spark, root).select("doc_id", "source", "text")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
