@@ -11,11 +11,12 @@ from ledgerlake.schemas import INFLOW_TYPES, TX_TYPES
 def signed_amount(tx_type: Column | str = "tx_type", amount: Column | str = "amount") -> Column:
     """``+amount`` for inflow types, ``-amount`` for every other type (case matters).
 
-    Unary minus keeps ``decimal(38,18)``; multiplying by -1 would drop places.
+    Amounts are negated by subtraction from zero with one digit to spare: unary
+    minus rounds to 34 digits, and it only serves amounts beyond 37 digits.
     """
     t = F.col(tx_type) if isinstance(tx_type, str) else tx_type
     a = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(t.isin(*INFLOW_TYPES), a).otherwise(-a).cast("decimal(38,18)")
+    return F.when(t.isin(*INFLOW_TYPES), a).otherwise(F.coalesce(F.lit(0).cast("decimal(37,18)") - a.try_cast("decimal(37,18)"), -a)).cast("decimal(38,18)")
 
 
 def is_valid_row(prefix: str = "") -> Column:

@@ -90,7 +90,14 @@ def exact_value_sum_aggs(quantity: Column | str, price: Column | str) -> tuple[C
 
 
 def sum_parts(hi: Column, lo: Column) -> tuple[Column, Column]:
-    """Sums of partial products named ``_hi`` and ``_lo``, 0 when nothing is priced."""
+    """Sums of partial products named ``_hi`` and ``_lo``, 0 when nothing is priced.
+
+    What ``lo`` has above the tenth place is summed with ``hi``, so ``_lo`` has
+    room for any number of rows.
+    """
+    rest = lo % F.lit(ONE_E_10)
+    hi = (hi.cast("decimal(37,10)") + (lo - rest).cast("decimal(21,10)")).cast("decimal(38,10)")
+    lo = rest.cast("decimal(28,28)")
     return (F.coalesce(F.sum(hi), F.lit(Decimal("0")).cast("decimal(38,10)")).alias("_hi"),
             F.coalesce(F.sum(lo), F.lit(Decimal("0")).cast("decimal(38,28)")).alias("_lo"))
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_PATTERN = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+AMOUNT_PATTERN = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 
 # Row error messages, in the order they are reported.
 TOKEN_MISSING = "token_symbol missing"

@@ -32,7 +32,7 @@ def _first_per(undecided: DataFrame, key: str) -> DataFrame:
             .groupBy(key).agg(F.min("_ord").alias("_ord")))
 
 
-def seed(tokens: DataFrame, listings: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def seed(tokens: DataFrame, listings: DataFrame) -> DataFrame:
     """The catalogue after adding the candidates of ``listings`` that take no used symbol or provider id."""
     spark = tokens.sparkSession
     state_root(spark)
@@ -44,7 +44,7 @@ def seed(tokens: DataFrame, listings: DataFrame, max_rounds: int = 10_000) -> Da
                   .join(used_ids, "coingecko_id", "left_anti")
                   .withColumn("_status", F.lit(None).cast("string"))
                   .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         undecided = candidates.filter(F.col("_status").isNull())
         if undecided.isEmpty():
             break

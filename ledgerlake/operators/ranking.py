@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import state_root
 
+# Each bucket adds a branch to the plan, so more of them make planning slow.
+MAX_BUCKETS = 200
+
 
 def _bucket_of(x: Column, bounds: list[float]) -> Column:
     """Index of the first bound ``>= x`` (len(bounds) when none), as a balanced CASE tree."""
@@ -40,7 +43,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets:
         state_root(spark)
         df = df.checkpoint(eager=True)
     if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     distinct = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]

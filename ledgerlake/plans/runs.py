@@ -10,7 +10,9 @@ repeats the same work instead of skipping it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,26 @@ UPLOAD_IDS = T.StructType([T.StructField("upload_id", T.StringType())])
 LEDGER = T.StructType([*SCHEMAS["transactions"].fields, T.StructField("signed_amount", T.DecimalType(38, 18))])
 
 
+def _own_runs(job: Callable) -> Callable:
+    """Run ids are the job's own: two jobs under one id never replace each other's output."""
+    @wraps(job)
+    def run(spark: SparkSession, root: str, out: Warehouse, run_id: str, *args, **kwargs) -> None:
+        job(spark, root, out, f"{job.__name__}-{run_id}", *args, **kwargs)
+    return run
+
+
+def _current_holdings(spark: SparkSession, root: str, out: Warehouse) -> DataFrame:
+    """Published holdings, or before any job published some those of the landed ledger."""
+    current = out.read_latest("holdings", HOLDINGS)
+    return L.compute_holdings(L.valid_ledger(Tables(spark, root).transactions)) if current is None else current
+
+
 def _all(out: Warehouse, table: str, schema: T.StructType, exclude_run: str) -> DataFrame:
     rows = out.read_all(table, T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
     return rows.filter(F.col("run") != F.lit("r" + exclude_run)).drop("run")
 
 
+@_own_runs
 def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> None:
     """Write the clean ledger and, once each, the invalid rows with every rule they break."""
     tx = Tables(spark, root).transactions
@@ -55,6 +72,7 @@ def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: st
     run.publish()
 
 
+@_own_runs
 def publish_holdings(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Write the holdings table recomputed from the whole ledger."""
     run = out.start(run_id)
@@ -75,6 +93,7 @@ def _fresh_prices(spark: SparkSession, root: str, out: Warehouse, run_id: str) -
             .select(*[f.name for f in PRICES.fields]))
 
 
+@_own_runs
 def refresh_price_history(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> None:
     """Append new price rows, partitioned by date; a rerun over the same responses appends nothing."""
     run = out.start(run_id)
@@ -93,29 +112,34 @@ def _latest_before(spark: SparkSession, root: str, out: Warehouse) -> DataFrame:
                          F.col("calculated_at").alias("old_at"))
 
 
+@_own_runs
 def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Record new prices, revalue every portfolio, then rank users, in that order, published together."""
     t = Tables(spark, root)
     run = out.start(run_id)
     run.write("token_prices", _fresh_prices(spark, root, out, run_id).withColumn("date", F.to_date("fetched_at")),
               ("date",))
-    appended = spark.read.parquet(run.path("token_prices")).select(*[f.name for f in PRICES.fields])
+    appended = spark.read.schema(PRICES).parquet(run.path("token_prices")).select(*PRICES.names)
     prices = (t.token_prices.unionByName(_all(out, "token_prices", PRICES, run_id)).unionByName(appended))
     history = t.portfolio_values.unionByName(_all(out, "portfolio_values", VALUES, run_id))
-    holdings = L.compute_holdings(L.valid_ledger(t.transactions))
+    holdings = _current_holdings(spark, root, out)
     values = V.with_gain(V.value_portfolios(holdings, P.latest_prices(prices, as_of)), history, as_of)
     run.write("valuations", values.withColumn("calculated_at", F.lit(as_of)))
     values = spark.read.parquet(run.path("valuations"))
     run.write("portfolio_values", values.select(
         "user_id", "total_value_usd", F.lit(None).cast(USD).alias("total_value_change_24h"),
         "calculated_at", F.to_date("calculated_at").alias("date")), ("date",))
-    run.write("portfolio_values_latest",
-              V.merge_latest(_latest_before(spark, root, out), values.select("user_id", "total_value_usd"), as_of))
+    merged = V.merge_latest(_latest_before(spark, root, out), values.select("user_id", "total_value_usd"), as_of)
+    gains = values.select("user_id", F.col("pct_gain_24h").alias("_gain"), F.lit(True).alias("_valued"))
+    run.write("portfolio_values_latest", merged.join(gains, "user_id", "left").select(
+        "user_id", "total_value_usd", F.when(F.col("_valued"), F.col("_gain")).otherwise(F.col("pct_gain_24h")).alias("pct_gain_24h"),
+        "calculated_at"))
     board = snapshot(values.select("user_id", "total_value_usd", "pct_gain_24h"), as_of, checkpoint=False)
     run.write("leaderboard_snapshots", board.withColumn("date", F.to_date("snapshot_at")), ("date",))
     run.publish()
 
 
+@_own_runs
 def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Import every landed upload: outcomes, appended ledger rows, updated holdings and CREATE audit rows.
 
@@ -141,9 +165,9 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     holdings = (previous.select("user_id", "token_symbol", "total_amount").unionByName(deltas)
                 .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)")
                                                         .alias("total_amount")))
-    run.write("holdings", holdings)
+    run.write("holdings", holdings.withColumn("updated_at", F.lit(as_of)))
     audit = inserted.select(
-        uuid_from(F.lit("audit"), F.col("id")).alias("id"), "user_id", F.lit("transaction").alias("entity_type"),
+        uuid_from(F.lit("audit"), F.col("id")).alias("id"), F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
         F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
         F.to_json(F.struct(F.struct(*[F.col(c) for c in LEDGER.fieldNames()]).alias("new")), C.IMAGE_JSON)
         .alias("metadata"), F.lit(as_of).alias("created_at"))
@@ -151,17 +175,18 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     run.publish()
 
 
+@_own_runs
 def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF,
                   batch_size: int = 10) -> None:
     """Serve the oldest pending requests: a new export_requests version and one document folder per user."""
-    from ledgerlake.plans.exports import _positions
     t = Tables(spark, root)
     requests = out.read_latest("export_requests", SCHEMAS["export_requests"])
     if requests is None:
         requests = t.export_requests
     batch = X.pending_batch(requests, batch_size)
     users = batch.select("user_id").distinct()
-    positions = _positions(spark, root, users)
+    prices = t.token_prices.unionByName(_all(out, "token_prices", PRICES, run_id))
+    positions = V.value_positions(_current_holdings(spark, root, out).join(users, "user_id", "left_semi"), P.latest_prices(prices))
     served_users = users.select(F.col("user_id").alias("id"))
     csv_docs, json_docs = X.csv_documents(served_users, positions), X.json_documents(served_users, positions)
     served = X.serve(batch, csv_docs, json_docs, as_of)
@@ -181,6 +206,7 @@ def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, a
     run.publish()
 
 
+@_own_runs
 def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                 before: datetime = DEFAULT_PURGE_BEFORE) -> None:
     """Rewrite the owned tables without accounts created before ``before``; audit rows stay."""
@@ -204,10 +230,11 @@ AUDIT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("user_id
 HOLDINGS_TABLE = T.StructType([*HOLDINGS.fields, T.StructField("updated_at", T.TimestampType())])
 
 
+@_own_runs
 def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                       as_of: datetime = DEFAULT_AS_OF) -> None:
-    """Apply the landed change feed: route denied writes aside, then publish a new ledger version, a new
-    holdings version and the audit rows together.
+    """Apply the landed change feed and publish a new ledger version, a new holdings version and the audit
+    rows together. Writes that the acting user had no right to are applied too and listed in ``change_rejects``.
 
     Events whose seq an earlier committed run already audited are skipped, so
     a replayed feed changes nothing.
@@ -219,12 +246,16 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
     run = out.start(run_id)
     run.write("change_rejects", changes.filter(~write_allowed()))
     previous_ledger = out.read_latest("ledger_mirror", LEDGER)
-    ledger = t.transactions if previous_ledger is None else previous_ledger.drop("signed_amount")
     columns = tuple(SCHEMAS["transactions"].fieldNames())
+    ledger = t.transactions if previous_ledger is None else previous_ledger
+    # Imports and direct inserts since then; rows the ledger version already has are equal in id.
+    appended = _all(out, "ledger_appended", LEDGER, run_id)
+    ledger = ledger.select(*columns).unionByName(appended.join(ledger.select("id"), "id", "left_anti").select(*columns)
+                                                 if previous_ledger is None else appended.filter("false").select(*columns))
     run.write("ledger_mirror", C.apply_to_ledger(ledger.select(*columns), changes, columns))
     previous = out.read_latest("holdings", HOLDINGS_TABLE)
     if previous is None:
-        previous = L.compute_holdings(L.valid_ledger(t.transactions)).withColumn("updated_at", F.lit(None)
+        previous = _current_holdings(spark, root, out).withColumn("updated_at", F.lit(None)
                                                                                   .cast("timestamp"))
     applied = C.apply_to_holdings(previous.select("user_id", "token_symbol", "total_amount"), changes, as_of=as_of)
     run.write("holdings", applied.join(previous.select("user_id", "token_symbol", F.col("updated_at").alias("_was")),
@@ -234,6 +265,7 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
     run.publish()
 
 
+@_own_runs
 def seed_catalogue(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Publish the catalogue after seeding, with deterministic ids and ``created_at`` for added tokens."""
     from ledgerlake.operators.catalog import seed
@@ -250,28 +282,26 @@ def seed_catalogue(spark: SparkSession, root: str, out: Warehouse, run_id: str,
 def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: datetime, last: datetime) -> list[str]:
     """Replay the midnight valuations in order and append them month by month.
 
-    Every month is its own run, published after its rows are written; a month
-    already published is skipped, so a stopped backfill resumes after the last
-    completed month. Returns the months written by this call.
+    Every month is its own run, published after its rows are written. Midnights
+    already published are left out, so a stopped backfill resumes where it
+    ended, also within a month. Returns the months written by this call.
     """
     from ledgerlake.operators.history import replayed_gains, values_at_midnights
     t = Tables(spark, root)
     runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last)
     history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
-    replayed = replayed_gains(runs_df, history).withColumn("month", F.date_format("as_of", "yyyy-MM"))
-    done = {r["run"] for r in out.read_all("value_backfill", T.StructType([T.StructField("run", T.StringType())]))
-            .distinct().collect()}
-    months = sorted({d.strftime("%Y-%m") for d in _midnights(first, last)})
-    written = []
-    for month in months:
-        if "r" + month in done:
-            continue
-        run = out.start(month)
-        run.write("value_backfill", replayed.filter(F.col("month") == month).drop("month")
-                  .withColumn("date", F.to_date("as_of")), ("date",))
+    replayed = replayed_gains(runs_df, history).withColumn("date", F.to_date("as_of"))
+    stored = out.read_all("value_backfill", T.StructType([T.StructField("as_of", T.TimestampType())]))
+    done = {r.date for r in stored.select(F.to_date("as_of").alias("date")).distinct().collect()}
+    missing: dict[str, list] = {}
+    for midnight in _midnights(first, last):
+        if midnight.date() not in done:
+            missing.setdefault(midnight.strftime("%Y-%m"), []).append(midnight.date())
+    for days in missing.values():
+        run = out.start(f"{days[0]}-{days[-1]}")
+        run.write("value_backfill", replayed.filter(F.col("date").isin(days)), ("date",))
         run.publish()
-        written.append(month)
-    return written
+    return list(missing)
 
 
 def _midnights(first: datetime, last: datetime) -> list[datetime]:
@@ -287,6 +317,7 @@ class KeyConflict(ValueError):
     """A direct insert named a (user_id, external_tx_id) pair that is repeated or already in the ledger."""
 
 
+@_own_runs
 def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id: str, batch: DataFrame,
                         as_of: datetime = DEFAULT_AS_OF) -> None:
     """Insert ``batch`` (transaction rows) directly: all or nothing.
@@ -315,8 +346,8 @@ def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id:
     valid = inserted.filter(L.is_valid_row())
     run.write("holdings", previous.select("user_id", "token_symbol", "total_amount")
               .unionByName(valid.select("user_id", "token_symbol", F.col("signed_amount").alias("total_amount")))
-              .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)")
-                                                      .alias("total_amount")))
+              .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)").alias("total_amount"))
+              .withColumn("updated_at", F.lit(as_of)))
     run.write("audit_logs", inserted.select(
         F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
         F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,14 +64,3 @@ def state_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="ledgerlake-state-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the state root for one run of one job."""
-    root = state_root(spark)
-    path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path

@@ -50,7 +50,8 @@ class Warehouse:
         log = self._commits(table)
         if log is None or log.isEmpty():
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}/run=*")
+        names = T.StructType([*schema.fields, *(T.StructField(n, T.StringType()) for n in ("run", "attempt") if n not in schema.names)])
+        rows = self.spark.read.schema(names).option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}/run=*")
         return (rows.join(F.broadcast(log.select("run", "attempt")), ["run", "attempt"], "left_semi")
                 .select(*[f.name for f in schema.fields]))
 
@@ -60,7 +61,7 @@ class Warehouse:
         row = None if log is None else log.orderBy(F.col("committed_at").desc()).first()
         if row is None:
             return None
-        return (self.spark.read.parquet(f"{self.root}/{table}/run={row['run']}/attempt={row['attempt']}")
+        return (self.spark.read.schema(schema).parquet(f"{self.root}/{table}/run={row['run']}/attempt={row['attempt']}")
                 .select(*[f.name for f in schema.fields]))
 
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the landed test tables and DuckDB views over them."""
+"""Helpers of the tests: landed data sets, DuckDB views over them and comparison of rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import duckdb
-import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -23,17 +22,6 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    from ledgerlake.session import build_session
-    s = build_session(master="local[4]", app_name="ledgerlake-tests", shuffle_partitions=4,
-                      extra={"spark.driver.memory": "4g",
-                             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("state"))})
-    s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with a view per landed table of ``root``."""
     con = duckdb.connect()

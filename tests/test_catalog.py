@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from ledgerlake.operators.catalog import seed
 from ledgerlake.plans import prices
 from ledgerlake.schemas import SCHEMAS

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from ledgerlake.operators import changes as C
 from ledgerlake.plans import changes as jobs
 from ledgerlake.schemas import HOLDINGS, SCHEMAS, TX_IMAGE

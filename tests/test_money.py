@@ -76,3 +76,26 @@ def test_bucketed_dense_rank_equals_dense_rank(spark, xs, buckets):
     got = {r.i: r.rank for r in dense_rank_desc(df, "v", buckets=buckets).collect()}
     distinct = sorted({Decimal(x) / 4 for x in xs}, reverse=True)
     assert got == {i: distinct.index(Decimal(x) / 4) + 1 for i, x in enumerate(xs)}
+
+
+def test_many_fractional_trades_sum_exactly(spark):
+    from pyspark.sql import functions as F
+    from ledgerlake.functions.money import exact_value_sum_aggs, round_parts
+    rows = spark.range(400_000).select(F.lit("0.9").cast("decimal(38,18)").alias("q"), F.lit("60000").cast("decimal(38,10)").alias("p"))
+    total = rows.agg(*exact_value_sum_aggs("q", "p")).select(round_parts(F.col("_hi"), F.col("_lo"))).first()[0]
+    assert total == 400_000 * 54_000
+
+
+def test_long_amount_is_negated_exactly(spark):
+    from decimal import Decimal
+    from pyspark.sql import functions as F
+    from ledgerlake.functions.ledger import signed_amount
+    text = "12345678901234567.123456789012345678"
+    row = spark.range(1).select(F.lit("SELL").alias("tx_type"), F.lit(text).cast("decimal(38,18)").alias("amount"))
+    assert row.select(signed_amount()).first()[0] == Decimal("-" + text)
+
+
+def test_line_break_after_amount_is_invalid(spark):
+    from pyspark.sql import functions as F
+    from ledgerlake.functions.validation import parsed_amount
+    assert spark.range(1).select(parsed_amount(F.lit("1.5\n"))).first()[0] is None

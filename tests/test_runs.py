@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from ledgerlake.plans import exports, governance, imports, ledger, prices, runs
 from ledgerlake.schemas import HOLDINGS, SCHEMAS
 from ledgerlake.sources.sink import Warehouse
@@ -113,6 +113,7 @@ def test_backfill_resumes_after_completed_months(spark):
     first, last = datetime(2025, 7, 25, tzinfo=timezone.utc), datetime(2025, 8, 5, tzinfo=timezone.utc)
     schema = history.backfill_value_history(spark, root, first, last).schema
     assert runs.backfill_history(spark, root, out, first, datetime(2025, 7, 31, tzinfo=timezone.utc)) == ["2025-07"]
+    assert runs.backfill_history(spark, root, out, first, datetime(2025, 8, 2, tzinfo=timezone.utc)) == ["2025-08"]
     assert runs.backfill_history(spark, root, out, first, last) == ["2025-08"]
     assert runs.backfill_history(spark, root, out, first, last) == []
     got = out.read_all("value_backfill", schema)
@@ -165,3 +166,19 @@ def test_direct_insert_is_all_or_nothing(spark):
     clash = batch.limit(1).unionByName(batch.limit(1)).withColumn("external_tx_id", F.lit("same"))
     with pytest.raises(runs.KeyConflict):
         runs.append_transactions(spark, root, out, "2", clash)
+
+
+def test_jobs_share_one_warehouse_and_run_id(spark):
+    """The same sequence of jobs twice: nothing replaces another job's rows, and imports reach the values."""
+    root = data_dir("sf0.001")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for run_id in ("1", "2"):
+        runs.import_uploads(spark, root, out, run_id)
+        runs.valuation_cycle(spark, root, out, run_id)
+        runs.serve_exports(spark, root, out, run_id)
+        runs.apply_change_feed(spark, root, out, run_id)
+    appended = out.read_all("ledger_appended", runs.LEDGER)
+    created = out.read_all("audit_logs", runs.AUDIT).filter("seq is null")
+    assert appended.count() == created.count() > 0
+    valued = {r.user_id for r in out.read_latest("portfolio_values_latest", runs.LATEST).collect()}
+    assert {r.user_id for r in out.read_latest("holdings", HOLDINGS).collect()} <= valued | {None}

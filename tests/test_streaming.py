@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from ledgerlake.operators.ledger import compute_holdings, valid_ledger
 from ledgerlake.plans import changes, imports, prices
 from ledgerlake.schemas import SCHEMAS

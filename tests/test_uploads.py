@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from ledgerlake.plans import imports
 from ledgerlake.schemas import SCHEMAS, TX_TYPES
 
@@ -70,7 +70,7 @@ def records_of(body: str):
 
 
 def amount_of(text):
-    if text is None or not AMOUNT.match(text):
+    if text is None or not AMOUNT.fullmatch(text):
         return None
     try:
         return Decimal(text).quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP)
@@ -79,7 +79,7 @@ def amount_of(text):
 
 
 def time_of(text):
-    if text is None or not TIME.match(text):
+    if text is None or not TIME.fullmatch(text):
         return None
     try:
         t = datetime.fromisoformat(text.replace("Z", "+00:00"))
