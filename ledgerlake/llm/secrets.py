@@ -60,8 +60,9 @@ def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, tuple[
         rows = values.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
         known = [r.value[:200] for r in rows]
         if known:
-            fitted = Format(known)
-            scores = sorted(map(fitted.likelihood, known))
+            # The limit comes from values that the automaton has not seen.
+            fitted = Format(known[::2])
+            scores = sorted(map(fitted.likelihood, known[1::2] or known))
             formats[kind] = fitted, scores[len(scores) // 50]
     return formats
 

@@ -66,7 +66,8 @@ class Classifier:
 
     def __init__(self, texts: list[np.ndarray], toxic: np.ndarray, identity: tuple[str, ...] = IDENTITY_TERMS,
                  fairness: float = FAIRNESS):
-        groups = distinct(word_hashes(pa.array(identity, pa.string()), True, False)[0])
+        named = word_hashes(pa.array(identity, pa.string()), True, False, PREFIXES)[0]
+        groups = distinct(named[0])
         flat, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts)))
         words, index, seen = np.unique(flat, return_inverse=True, return_counts=True)
         n, positives = len(toxic), max(toxic.sum(), 1)
@@ -74,7 +75,8 @@ class Classifier:
         gap = np.abs((bad + 0.5) / (positives + 1) - (seen - bad + 0.5) / (n - positives + 1)) / np.sqrt(seen / n + 1 / n)
         gap[seen < min(MIN_TEXTS, n)] = 0
         best = np.argsort(-gap, kind="stable")[:VOCABULARY]
-        self.words = np.union1d(words[best[gap[best] > 0]], groups)
+        # The first letters of a group's name must not stand in for it.
+        self.words = np.union1d(np.setdiff1d(words[best[gap[best] > 0]], named), groups)
         present = np.zeros((n, len(self.words)), np.float32)
         place = np.searchsorted(self.words, flat).clip(max=len(self.words) - 1)
         known = self.words[place] == flat
