@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import signed_amount
+from ledgerlake.schemas import TX_IMAGE
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 
@@ -90,24 +91,50 @@ def apply_to_holdings(holdings: DataFrame, changes: DataFrame, ops: tuple[str, .
     return kept.drop("_last", "_deleted", "_pos")
 
 
+def applicable_changes(changes: DataFrame) -> DataFrame:
+    """``(_id, seq, op, new)`` of each event that can be applied, once per ``seq``.
+
+    An event names the id of its new image, or else of its old one. An insert or
+    update without a new image, or an event naming no id, cannot be applied.
+    """
+    named = F.coalesce(F.col("new.id"), F.col("old.id"))
+    return (changes.select(named.alias("_id"), "seq", "op", "new")
+            .filter(F.col("_id").isNotNull() & ((F.col("op") == "DELETE") | (F.col("op").isin("INSERT", "UPDATE") & F.col("new").isNotNull())))
+            .distinct())
+
+
+def ledger_versions(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version each transaction had, with the ``seq`` that began and the event that ended it.
+
+    The stored row is an id's first version; each insert or update begins the
+    next one, and a delete only ends one.
+    """
+    columns = [c for c in LEDGER_COLUMNS if c not in ("id", "updated_at")]
+    stored = transactions.select("id", *columns).distinct().select(
+        F.col("id").alias("_id"), F.lit(None).cast("long").alias("seq"), F.lit("STORED").alias("op"), *columns)
+    events = applicable_changes(changes).select("_id", "seq", "op", *[F.col(f"new.{c}").alias(c) for c in columns])
+    w = Window.partitionBy("_id").orderBy(F.col("seq").asc_nulls_first())
+    begins = F.col("op") != "DELETE"
+    return (stored.unionByName(events)
+            .select(F.col("_id").alias("id"),
+                    F.count_if(begins).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+                    F.col("seq").alias("from_seq"), F.lead("seq").over(w).alias("to_seq"), F.lead("op").over(w).alias("ended_by"),
+                    *columns, begins.alias("_begins"))
+            .filter("_begins").drop("_begins"))
+
+
 def apply_to_ledger(transactions: DataFrame, changes: DataFrame,
                     columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
     """The ledger after the changes: per id the greatest ``seq`` decides, deletes remove the row.
 
     Ids without an event keep their stored row; ``updated_at`` is taken as is.
-    An insert or update without a new image, or an event naming no id, cannot
-    be applied and decides nothing.
     """
-    applicable = ((F.col("op").isin("INSERT", "UPDATE") & F.col("new.id").isNotNull())
-                  | ((F.col("op") == "DELETE") & F.col("_id").isNotNull()))
-    decided = (distinct_changes(changes)
-               .withColumn("_id", F.coalesce(F.col("new.id"), F.col("old.id")))
-               .filter(applicable)
+    decided = (applicable_changes(changes)
                .groupBy("_id").agg(F.max_by(F.struct("op", "new"), "seq").alias("_e")))
     kept = (transactions.select(*columns).distinct()
             .join(decided, F.col("id") == F.col("_id"), "left_anti"))
     changed = (decided.filter(F.col("_e.op") != "DELETE")
-               .select(*[F.col(f"_e.new.{c}").alias(c) for c in columns]))
+               .select(*[F.col("_id" if c == "id" else f"_e.new.{c}").alias(c) for c in columns]))
     return kept.unionByName(changed).withColumn("signed_amount", signed_amount())
 
 
@@ -140,6 +167,16 @@ def audit_records(changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("created_at"))
 
 
+def creation_records(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """One CREATE audit row per inserted ledger row, with the row as its new image."""
+    image = F.struct(*[F.col(c) for c in TX_IMAGE.fieldNames()])
+    return rows.select(
+        F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
+        F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
+        F.to_json(F.struct(image.alias("new")), IMAGE_JSON).alias("metadata"), F.lit(as_of).alias("created_at"),
+        *[c for c in ("source_file_id", "record_no") if c in rows.columns])
+
+
 def direct_batch(rows: DataFrame) -> DataFrame:
     """Rows for a direct ledger insert: fee defaulted to 0 and the signed amount filled."""
     return rows.select("id", "user_id", "external_tx_id", "token_symbol", "tx_type", "amount",

@@ -70,5 +70,5 @@ def serve(batch: DataFrame, csv_docs: DataFrame, json_docs: DataFrame, as_of: da
     url = F.when(F.col("format") == "CSV", data_url("text/csv", csv_doc)) \
         .otherwise(data_url("application/json", json_doc))
     return (batch.join(docs, "user_id", "left")
-            .select("id", F.lit("READY").alias("status"), url.alias("result_url"),
+            .select("id", "user_id", F.lit("READY").alias("status"), url.alias("result_url"),
                     F.lit(as_of).alias("completed_at")))

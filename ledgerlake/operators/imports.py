@@ -126,10 +126,17 @@ def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: d
     return out.withColumn("completed_at", F.lit(as_of).cast("timestamp"))
 
 
+def inserted_rows(flagged: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
+    """The ledger rows that importing the files of ``flagged`` adds, with the ``record_no`` each came from."""
+    rejected = flagged.filter(F.col("fatal").isNotNull()).select(F.col("upload_id").alias("source_file_id")).distinct()
+    accepted = normalized(flagged).join(rejected, "source_file_id", "left_anti")
+    return ledger_rows(first_occurrences(accepted, ledger), run_at)
+
+
 def ledger_rows(new_rows: DataFrame, run_at: datetime) -> DataFrame:
     """Inserted upload rows as ledger rows: deterministic ids, fee 0, the upload as source."""
     return new_rows.select(
         uuid_from(F.col("source_file_id"), F.col("record_no")).alias("id"), "user_id", "external_tx_id",
         "token_symbol", "tx_type", "amount", F.lit(0).cast("decimal(38,18)").alias("fee"), "occurred_at",
         "source_file_id", F.lit(run_at).alias("created_at"), F.lit(run_at).alias("updated_at"),
-        signed_amount().alias("signed_amount"))
+        signed_amount().alias("signed_amount"), "record_no")

@@ -30,9 +30,11 @@ def _bucket_of(x: Column, bounds: list[float]) -> Column:
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets: int | None = None,
-                    checkpoint: bool = True) -> DataFrame:
+                    checkpoint: bool = True, within: tuple[str, ...] = ()) -> DataFrame:
     """Add ``rank_col``: 1 + the number of distinct ``value``s strictly greater (nulls unranked).
 
+    Ranks are global, or counted among the rows that agree in the ``within`` columns.
+
     The input is read several times (bounds, per-bucket ranks and counts, the
     final join), so it is checkpointed first: an expensive lineage such as a
     valuation over the whole ledger runs once. Callers whose input is already
@@ -44,7 +46,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets:
         df = df.checkpoint(eager=True)
     if buckets is None:
         buckets = max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    distinct = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    distinct = df.select(*within, F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         row = distinct.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10_000).alias("b")).first()
@@ -52,10 +54,10 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets:
     else:
         bounds = []
     keyed = distinct.withColumn("_b", _bucket_of(F.col("_v").cast("double"), bounds) if bounds else F.lit(0))
-    local = keyed.withColumn("_r", F.dense_rank().over(Window.partitionBy("_b").orderBy(F.col("_v").desc())))
-    sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
-    ranked = (local.join(F.broadcast(offsets), "_b")
-              .select("_v", (F.col("_off") + F.col("_r")).cast("int").alias(rank_col)))
-    return df.join(ranked, df[value] == ranked["_v"], "left").drop("_v")
+    local = keyed.withColumn("_r", F.dense_rank().over(Window.partitionBy(*within, "_b").orderBy(F.col("_v").desc())))
+    sizes = keyed.groupBy(*within, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*within).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*within, "_b", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
+    ranked = (local.join(offsets if within else F.broadcast(offsets), [*within, "_b"])
+              .select(*within, F.col("_v").alias(value), (F.col("_off") + F.col("_r")).cast("int").alias(rank_col)))
+    return df.join(ranked, [*within, value], "left").select(*df.columns, rank_col)

@@ -22,10 +22,6 @@ def _month(ts: Column | str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def _next(month: Column | str) -> Column:
-    return F.add_months(month, 1)
-
-
 def first_prices(token_prices: DataFrame) -> DataFrame:
     """The earliest price of each token, which stands in before a token was first priced."""
     return token_prices.groupBy("token_symbol").agg(F.min_by("price_usd", "fetched_at").alias("_first"))
@@ -57,8 +53,9 @@ def monthly_statements(ledger: DataFrame, token_prices: DataFrame, as_of: dateti
     balances = (rows.groupBy("user_id", "token_symbol", "month").agg(F.sum("signed_amount").cast("decimal(38,18)").alias("_change"))
                 .select("user_id", "token_symbol",
                         F.sum("_change").over(holding.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,18)").alias("_held"),
-                        F.explode(F.sequence("month", F.coalesce(F.add_months(F.lead("month").over(holding), -1), last),
-                                             F.expr("INTERVAL 1 MONTH"))).alias("month")))
+                        "month", F.coalesce(F.add_months(F.lead("month").over(holding), -1), last).alias("_until"))
+                .select("user_id", "token_symbol", "_held",
+                        F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("month")))
     hi, lo = exact_value_sum_aggs("_held", F.coalesce("_price", "_first"))
     closings = (balances.join(month_end_prices(token_prices, last), ["token_symbol", "month"], "left")
                 .join(earliest, "token_symbol", "left")
@@ -97,5 +94,5 @@ def holders_daily(ledger: DataFrame) -> DataFrame:
     until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last).cast("date"))
     return (changes.select("token_symbol", F.sum("_joined").over(so_far).alias("holders"),
                            F.sum("_net").over(so_far).cast("decimal(38,18)").alias("net_amount"),
-                           F.explode(F.sequence("day", until)).alias("day"))
-            .select("token_symbol", "day", "holders", "net_amount"))
+                           "day", until.alias("_until"))
+            .select("token_symbol", F.explode(F.sequence("day", "_until")).alias("day"), "holders", "net_amount"))

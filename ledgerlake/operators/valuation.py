@@ -98,6 +98,13 @@ def concentration(positions: DataFrame, totals: DataFrame) -> DataFrame:
                                F.col("top_value_usd").cast("double") / F.col("total_value_usd").cast("double"))))
 
 
+def refresh_gains(latest: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
+    """Renew ``pct_gain_24h`` of every latest value; users without a baseline keep the stored gain."""
+    renewed = F.when(F.col("baseline").isNull(), F.col("pct_gain_24h")).otherwise(pct_gain("total_value_usd", "baseline"))
+    return (latest.join(baselines(history, as_of), "user_id", "left")
+            .select("user_id", "total_value_usd", renewed.alias("pct_gain_24h"), "calculated_at"))
+
+
 def merge_latest(stored: DataFrame, run: DataFrame, as_of: datetime) -> DataFrame:
     """Upsert a valuation run into the latest-value table.
 

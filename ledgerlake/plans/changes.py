@@ -41,6 +41,12 @@ def apply_ledger_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.apply_to_ledger(t.transactions, t.ledger_changes)
 
 
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each transaction ever had and the changes that began and ended it."""
+    t = Tables(spark, root)
+    return C.ledger_versions(t.transactions, t.ledger_changes)
+
+
 def reconcile_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Differences between incrementally maintained holdings and a recompute from the changed ledger."""
     recomputed = L.compute_holdings(L.valid_ledger(apply_ledger_changes(spark, root)))

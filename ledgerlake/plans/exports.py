@@ -51,4 +51,4 @@ def fulfil_exports(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_
     served = checked_broadcast(batch.select("user_id").distinct(), max_rows=max(batch_size, 1))
     positions = _positions(spark, root, served)
     users = served.select(F.col("user_id").alias("id"))
-    return X.serve(batch, X.csv_documents(users, positions), X.json_documents(users, positions), as_of)
+    return X.serve(batch, X.csv_documents(users, positions), X.json_documents(users, positions), as_of).drop("user_id")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as H
 from ledgerlake.operators import ledger as L
+from ledgerlake.operators import statements as S
+from ledgerlake.operators.lots import realized_gains as gains_of_sales
+from ledgerlake.plans import DEFAULT_AS_OF
 from ledgerlake.sources.tables import Tables
 
 # First and last midnight of the landed activity span.
@@ -39,3 +42,21 @@ def valued_trade_volume(spark: SparkSession, root: str) -> DataFrame:
               .filter(F.col("tx_type").isin("BUY", "SELL"))
               .select("token_symbol", "occurred_at", "amount"))
     return H.trade_volume(H.prices_at_trades(trades, t.token_prices))
+
+
+def realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale matched with the user's oldest unsold purchases of the token, and its gain."""
+    t = Tables(spark, root)
+    trades = L.valid_ledger(t.transactions.filter(F.col("tx_type").isin("BUY", "SELL")), ("occurred_at",)).drop("signed_amount")
+    return gains_of_sales(H.prices_at_trades(trades, t.token_prices))
+
+
+def monthly_statements(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Opening value, net flow, market gain and closing value per user and month before ``as_of``."""
+    t = Tables(spark, root)
+    return S.monthly_statements(L.valid_ledger(t.transactions, ("occurred_at",)), t.token_prices, as_of)
+
+
+def holdings_by_token_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Users with a balance and the net amount held, per token and day."""
+    return S.holders_daily(L.valid_ledger(Tables(spark, root).transactions, ("occurred_at",)))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.validation import MALFORMED
+from ledgerlake.operators import changes as C
 from ledgerlake.operators import imports as I
+from ledgerlake.plans import DEFAULT_AS_OF
 from ledgerlake.sources import uploads as U
 from ledgerlake.sources.tables import Tables
 
@@ -55,6 +59,18 @@ def upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return I.outcomes(t.upload_files, flagged, t.transactions)
 
 
+def new_ledger_rows(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The ledger rows that importing every landed upload at ``as_of`` adds."""
+    t = Tables(spark, root)
+    return I.inserted_rows(I.flag_poison(checked_records(spark, root), t.tokens), t.transactions, as_of)
+
+
+def upload_audit_rows(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The CREATE audit row of each transaction that importing the landed uploads inserts."""
+    return C.creation_records(new_ledger_rows(spark, root, as_of), as_of).select(
+        "source_file_id", "record_no", "entity_id", "user_id", "entity_type", "action", "metadata", "created_at")
+
+
 def import_uploads(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per upload: status and row counts of importing every landed file."""
     return upload_outcomes(spark, root).select(

@@ -39,6 +39,13 @@ def current_leaderboard(spark: SparkSession, root: str) -> DataFrame:
             .select("user_id", "rank", "total_value_usd", F.col("calculated_at").alias("snapshot_at")))
 
 
+def leaderboard_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's dense rank in every stored snapshot."""
+    history = Tables(spark, root).portfolio_values.select(F.col("calculated_at").alias("snapshot_at"), "user_id", "total_value_usd")
+    return (dense_rank_desc(history, "total_value_usd", checkpoint=False, within=("snapshot_at",))
+            .select("snapshot_at", "user_id", "rank", "total_value_usd"))
+
+
 def leaderboard_movers(spark: SparkSession, root: str) -> DataFrame:
     """Rank movement of each user between the two most recent snapshots."""
     history = Tables(spark, root).portfolio_values

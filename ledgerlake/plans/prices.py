@@ -87,13 +87,17 @@ def seed_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def run_valuation_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One cycle in order: record new prices, revalue portfolios, rank users; returns the new board."""
+    values = V.value_portfolios(holdings_from(spark, root), prices_after_refresh(spark, root, as_of))
+    valued = V.with_gain(values, Tables(spark, root).portfolio_values, as_of)
+    return (dense_rank_desc(valued, "total_value_usd")
+            .select("user_id", "rank", "total_value_usd", "pct_gain_24h", F.lit(as_of).alias("snapshot_at")))
+
+
+def prices_after_refresh(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Latest price per token at ``as_of`` once the landed responses have joined the price history."""
     t = Tables(spark, root)
     stored = t.token_prices.select("token_symbol", "price_usd", "fetched_at")
     fresh = (new_price_rows(t.price_payloads, t.tokens)
              .groupBy("token_symbol", "fetched_at").agg(F.max("price_usd").alias("price_usd"))
              .join(stored.select("token_symbol", "fetched_at"), ["token_symbol", "fetched_at"], "left_anti"))
-    prices = stored.unionByName(fresh.select("token_symbol", "price_usd", "fetched_at"))
-    values = V.value_portfolios(holdings_from(spark, root), P.latest_prices(prices, as_of))
-    valued = V.with_gain(values, t.portfolio_values, as_of)
-    return (dense_rank_desc(valued, "total_value_usd")
-            .select("user_id", "rank", "total_value_usd", "pct_gain_24h", F.lit(as_of).alias("snapshot_at")))
+    return P.latest_prices(stored.unionByName(fresh.select("token_symbol", "price_usd", "fetched_at")), as_of)

@@ -154,9 +154,7 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     flagged = I.flag_poison(I.checked(U.records(files)), t.tokens)
     run = out.start(run_id)
     run.write("csv_uploads", I.outcomes(files, flagged, ledger, as_of))
-    rejected = flagged.filter(F.col("fatal").isNotNull()).select(F.col("upload_id").alias("source_file_id")).distinct()
-    accepted = I.normalized(flagged).join(rejected, "source_file_id", "left_anti")
-    run.write("ledger_appended", I.ledger_rows(I.first_occurrences(accepted, ledger), as_of))
+    run.write("ledger_appended", I.inserted_rows(flagged, ledger, as_of).drop("record_no"))
     inserted = spark.read.parquet(run.path("ledger_appended"))
     previous = out.read_latest("holdings", HOLDINGS)
     if previous is None:
@@ -166,12 +164,7 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                 .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)")
                                                         .alias("total_amount")))
     run.write("holdings", holdings.withColumn("updated_at", F.lit(as_of)))
-    audit = inserted.select(
-        uuid_from(F.lit("audit"), F.col("id")).alias("id"), F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
-        F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
-        F.to_json(F.struct(F.struct(*[F.col(c) for c in LEDGER.fieldNames()]).alias("new")), C.IMAGE_JSON)
-        .alias("metadata"), F.lit(as_of).alias("created_at"))
-    run.write("audit_logs", audit)
+    run.write("audit_logs", C.creation_records(inserted, as_of))
     run.publish()
 
 
@@ -348,9 +341,5 @@ def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id:
               .unionByName(valid.select("user_id", "token_symbol", F.col("signed_amount").alias("total_amount")))
               .groupBy("user_id", "token_symbol").agg(F.sum("total_amount").cast("decimal(38,18)").alias("total_amount"))
               .withColumn("updated_at", F.lit(as_of)))
-    run.write("audit_logs", inserted.select(
-        F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
-        F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
-        F.to_json(F.struct(F.struct(*[F.col(c) for c in LEDGER.fieldNames()]).alias("new")), C.IMAGE_JSON)
-        .alias("metadata"), F.lit(as_of).alias("created_at")))
+    run.write("audit_logs", C.creation_records(inserted, as_of))
     run.publish()

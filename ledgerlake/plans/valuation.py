@@ -103,6 +103,11 @@ def upsert_latest_values(spark: SparkSession, root: str, as_of: datetime = DEFAU
     return V.merge_latest(stored, run, as_of)
 
 
+def refresh_latest_values(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The latest-value table after a valuation run, with every user's 24-hour gain renewed."""
+    return V.refresh_gains(upsert_latest_values(spark, root, as_of), Tables(spark, root).portfolio_values, as_of)
+
+
 def rank_portfolios(spark: SparkSession, root: str) -> DataFrame:
     """Dense rank of every user's latest stored value, highest first."""
     latest = V.latest_values(Tables(spark, root).portfolio_values).select("user_id", "total_value_usd")

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # A JSON object that repeats a member name keeps the last one.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

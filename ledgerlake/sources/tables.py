@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schemas import SCHEMAS
+from ledgerlake.session import apply_settings
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,11 +25,11 @@ class Tables:
     """Lazy accessor for the tables of one warehouse folder: ``Tables(spark, root).transactions``.
 
     Days and hours in every job are UTC, so opening a warehouse pins the
-    session time zone to UTC.
+    session time zone to UTC, with the other settings that results depend on.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        apply_settings(spark)
         self.spark = spark
         self.root = root
 
