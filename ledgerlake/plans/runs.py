@@ -31,7 +31,7 @@ from ledgerlake.plans import DEFAULT_AS_OF, DEFAULT_PURGE_BEFORE
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import HOLDINGS, SCHEMAS, USD
 from ledgerlake.sources import uploads as U
-from ledgerlake.sources.sink import Warehouse
+from ledgerlake.sources.sink import Run, Warehouse
 from ledgerlake.sources.tables import Tables
 
 PRICES = SCHEMAS["token_prices"]
@@ -42,6 +42,17 @@ UPLOAD_IDS = T.StructType([T.StructField("upload_id", T.StringType())])
 LEDGER = T.StructType([*SCHEMAS["transactions"].fields, T.StructField("signed_amount", T.DecimalType(38, 18))])
 
 
+class Live(Tables):
+    """The landed tables without the rows of users purged from the warehouse."""
+
+    def __init__(self, spark: SparkSession, root: str, out: Warehouse):
+        super().__init__(spark, root)
+        self.out = out
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self.out.without_purged(name, super().__getattr__(name))
+
+
 def _own_runs(job: Callable) -> Callable:
     """Run ids are the job's own: two jobs under one id never replace each other's output."""
     @wraps(job)
@@ -53,7 +64,7 @@ def _own_runs(job: Callable) -> Callable:
 def _current_holdings(spark: SparkSession, root: str, out: Warehouse) -> DataFrame:
     """Published holdings, or before any job published some those of the landed ledger."""
     current = out.read_latest("holdings", HOLDINGS)
-    return L.compute_holdings(L.valid_ledger(Tables(spark, root).transactions)) if current is None else current
+    return L.compute_holdings(L.valid_ledger(Live(spark, root, out).transactions)) if current is None else current
 
 
 def _all(out: Warehouse, table: str, schema: T.StructType, exclude_run: str) -> DataFrame:
@@ -64,7 +75,7 @@ def _all(out: Warehouse, table: str, schema: T.StructType, exclude_run: str) ->
 @_own_runs
 def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> None:
     """Write the clean ledger and, once each, the invalid rows with every rule they break."""
-    tx = Tables(spark, root).transactions
+    tx = Live(spark, root, out).transactions
     run = out.start(run_id)
     run.write("ledger", L.clean_ledger(tx))
     run.write("ledger_quarantine", L.quarantine(tx))
@@ -76,14 +87,14 @@ def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: st
 def publish_holdings(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Write the holdings table recomputed from the whole ledger."""
     run = out.start(run_id)
-    holdings = L.compute_holdings(L.valid_ledger(Tables(spark, root).transactions))
+    holdings = L.compute_holdings(L.valid_ledger(Live(spark, root, out).transactions))
     run.write("holdings", holdings.withColumn("updated_at", F.lit(as_of)))
     run.publish()
 
 
 def _fresh_prices(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> DataFrame:
     """New price rows whose key no landed or earlier appended price has; ties keep the greater price."""
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     known = (t.token_prices.select("token_symbol", "fetched_at")
              .unionByName(_all(out, "token_prices", PRICES, run_id).select("token_symbol", "fetched_at")))
     return (new_price_rows(t.price_payloads, t.tokens)
@@ -102,21 +113,26 @@ def refresh_price_history(spark: SparkSession, root: str, out: Warehouse, run_id
     run.publish()
 
 
-def _latest_before(spark: SparkSession, root: str, out: Warehouse) -> DataFrame:
+def _latest_values(spark: SparkSession, root: str, out: Warehouse) -> DataFrame:
+    """The published latest-value table, or before any valuation the newest landed values."""
     latest = out.read_latest("portfolio_values_latest", LATEST)
     if latest is None:
-        stored = V.latest_values(Tables(spark, root).portfolio_values)
+        stored = V.latest_values(Live(spark, root, out).portfolio_values)
         latest = stored.select("user_id", "total_value_usd", F.col("total_value_change_24h").alias("pct_gain_24h"),
                                "calculated_at")
-    return latest.select("user_id", F.col("total_value_usd").alias("old_value"), "pct_gain_24h",
-                         F.col("calculated_at").alias("old_at"))
+    return latest
 
 
-@_own_runs
-def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
-    """Record new prices, revalue every portfolio, then rank users, in that order, published together."""
-    t = Tables(spark, root)
-    run = out.start(run_id)
+def _new_at(out: Warehouse, table: str, rows: DataFrame, time_col: str, as_of: datetime, run_id: str) -> DataFrame:
+    """``rows`` of users without a row at ``as_of`` in a growing table, so a repeated run adds no key twice."""
+    key = T.StructType([T.StructField("user_id", T.StringType()), T.StructField(time_col, T.TimestampType())])
+    stored = _all(out, table, key, run_id).filter(F.col(time_col) == F.lit(as_of)).select("user_id")
+    return rows.join(stored, "user_id", "left_anti")
+
+
+def _value(spark: SparkSession, root: str, out: Warehouse, run: Run, run_id: str, as_of: datetime) -> DataFrame:
+    """Write new prices, the values of all current holdings and the latest-value table; returns the values."""
+    t = Live(spark, root, out)
     run.write("token_prices", _fresh_prices(spark, root, out, run_id).withColumn("date", F.to_date("fetched_at")),
               ("date",))
     appended = spark.read.schema(PRICES).parquet(run.path("token_prices")).select(*PRICES.names)
@@ -126,19 +142,53 @@ def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     values = V.with_gain(V.value_portfolios(holdings, P.latest_prices(prices, as_of)), history, as_of)
     run.write("valuations", values.withColumn("calculated_at", F.lit(as_of)))
     values = spark.read.parquet(run.path("valuations"))
-    run.write("portfolio_values", values.select(
+    run.write("portfolio_values", _new_at(out, "portfolio_values", values, "calculated_at", as_of, run_id).select(
         "user_id", "total_value_usd", F.lit(None).cast(USD).alias("total_value_change_24h"),
         "calculated_at", F.to_date("calculated_at").alias("date")), ("date",))
-    merged = V.merge_latest(_latest_before(spark, root, out), values.select("user_id", "total_value_usd"), as_of)
-    gains = values.select("user_id", F.col("pct_gain_24h").alias("_gain"), F.lit(True).alias("_valued"))
-    run.write("portfolio_values_latest", merged.join(gains, "user_id", "left").select(
-        "user_id", "total_value_usd", F.when(F.col("_valued"), F.col("_gain")).otherwise(F.col("pct_gain_24h")).alias("pct_gain_24h"),
-        "calculated_at"))
+    stored = _latest_values(spark, root, out).select("user_id", F.col("total_value_usd").alias("old_value"), "pct_gain_24h",
+                                                     F.col("calculated_at").alias("old_at"))
+    merged = V.merge_latest(stored, values.select("user_id", "total_value_usd"), as_of)
+    run.write("portfolio_values_latest", V.refresh_gains(merged, history, as_of))
+    return values
+
+
+def _rank(out: Warehouse, run: Run, run_id: str, values: DataFrame, as_of: datetime) -> None:
     board = snapshot(values.select("user_id", "total_value_usd", "pct_gain_24h"), as_of, checkpoint=False)
-    run.write("leaderboard_snapshots", board.withColumn("date", F.to_date("snapshot_at")), ("date",))
+    run.write("leaderboard_snapshots", _new_at(out, "leaderboard_snapshots", board, "snapshot_at", as_of, run_id)
+              .withColumn("date", F.to_date("snapshot_at")), ("date",))
+
+
+@_own_runs
+def valuation_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Record new prices, revalue every portfolio, then rank the valued users, in that order, published together."""
+    run = out.start(run_id)
+    _rank(out, run, run_id, _value(spark, root, out, run, run_id, as_of), as_of)
+    run.publish()
+
+
+@_own_runs
+def revalue_portfolios(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Record new prices, append the values of all current holdings and renew the latest values with their gains."""
+    run = out.start(run_id)
+    _value(spark, root, out, run, run_id, as_of)
     run.publish()
 
 
+@_own_runs
+def snapshot_leaderboard(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Rank everyone in the latest-value table, whenever they were last valued."""
+    run = out.start(run_id)
+    _rank(out, run, run_id, _latest_values(spark, root, out), as_of)
+    run.publish()
+
+
+def full_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """All jobs in order: imports, ledger changes, values, leaderboard and exports. Each publishes its own outputs,
+    so a stopped cycle can be run again under the same id."""
+    for job in (import_uploads, apply_change_feed, revalue_portfolios, snapshot_leaderboard, serve_exports):
+        job(spark, root, out, run_id, as_of)
+
+
 @_own_runs
 def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Import every landed upload: outcomes, appended ledger rows, updated holdings and CREATE audit rows.
@@ -146,7 +196,7 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     Files and keys already imported by an earlier committed run count as
     known, so a rerun over the same files inserts nothing new.
     """
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     earlier = _all(out, "ledger_appended", LEDGER, run_id)
     known_files = _all(out, "csv_uploads", UPLOAD_IDS, run_id).distinct()
     files = t.upload_files.join(known_files, "upload_id", "left_anti")
@@ -172,7 +222,7 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
 def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF,
                   batch_size: int = 10) -> None:
     """Serve the oldest pending requests: a new export_requests version and one document folder per user."""
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     requests = out.read_latest("export_requests", SCHEMAS["export_requests"])
     if requests is None:
         requests = t.export_requests
@@ -202,10 +252,15 @@ def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, a
 @_own_runs
 def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                 before: datetime = DEFAULT_PURGE_BEFORE) -> None:
-    """Rewrite the owned tables without accounts created before ``before``; audit rows stay."""
-    t = Tables(spark, root)
+    """Rewrite the owned tables without accounts created before ``before``; audit rows stay.
+
+    The accounts are also listed in ``purged_users``, which hides them from
+    every later read of a landed or published table.
+    """
+    t = Live(spark, root, out)
     purged = t.users.filter(F.col("created_at") < F.lit(before)).select("id")
     run = out.start(run_id)
+    run.write("purged_users", purged.select(F.col("id").alias("user_id")))
     run.write("users", Tn.purge(t.users, purged, owner="id"))
     for table in ("transactions", "upload_files", "portfolio_values", "export_requests"):
         run.write(table, Tn.purge(getattr(t, table), purged))
@@ -233,7 +288,7 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
     a replayed feed changes nothing.
     """
     from ledgerlake.operators.quality import write_allowed
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     seen = _all(out, "audit_logs", AUDIT, run_id).select("seq")
     changes = C.distinct_changes(t.ledger_changes).join(seen, "seq", "left_anti")
     run = out.start(run_id)
@@ -262,7 +317,7 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
 def seed_catalogue(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
     """Publish the catalogue after seeding, with deterministic ids and ``created_at`` for added tokens."""
     from ledgerlake.operators.catalog import seed
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     seeded = seed(t.tokens, t.token_listings)
     stored = t.tokens.select("symbol", "id", "created_at")
     run = out.start(run_id)
@@ -280,7 +335,7 @@ def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: date
     ended, also within a month. Returns the months written by this call.
     """
     from ledgerlake.operators.history import replayed_gains, values_at_midnights
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last)
     history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
     replayed = replayed_gains(runs_df, history).withColumn("date", F.to_date("as_of"))
@@ -321,7 +376,7 @@ def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id:
     and both timestamps set to the run time, adds their signed amounts to the
     holdings and writes one CREATE audit row each, published together.
     """
-    t = Tables(spark, root)
+    t = Live(spark, root, out)
     earlier = _all(out, "ledger_appended", LEDGER, run_id)
     ledger = t.transactions.select("user_id", "external_tx_id").unionByName(earlier.select("user_id", "external_tx_id"))
     rows = C.direct_batch(batch)

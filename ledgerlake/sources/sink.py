@@ -8,7 +8,8 @@ committed attempts, one per run: the newest run for tables that are replaced
 (holdings, latest values, the catalogue) and every run for tables that grow
 (price history, value history, snapshots, audit rows). Nothing is overwritten
 or deleted, so a failed run leaves no visible trace and a retried run with the
-same id replaces its own earlier attempt for readers.
+same id replaces its own earlier attempt for readers. Users listed in
+``purged_users`` are left out of every table but the audit log.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from pyspark.sql.utils import AnalysisException
 
 COMMITS = T.StructType([T.StructField("run", T.StringType()), T.StructField("attempt", T.StringType()),
                         T.StructField("table_name", T.StringType()), T.StructField("committed_at", T.TimestampType())])
+PURGED = T.StructType([T.StructField("user_id", T.StringType())])
+
+
+# Tables whose rows outlive their users.
+LASTING = ("audit_logs", "purged_users")
 
 
 class Warehouse:
@@ -45,14 +51,23 @@ class Warehouse:
                 .groupBy("run").agg(F.max_by("attempt", "committed_at").alias("attempt"),
                                     F.max("committed_at").alias("committed_at")))
 
+    def without_purged(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of ``table`` without those that a purged user owns; rows without an owner stay."""
+        owner = "id" if table == "users" else "user_id"
+        if table in LASTING or owner not in rows.columns:
+            return rows
+        purged = self.read_all("purged_users", PURGED)
+        return rows.join(purged.select(F.col("user_id").alias("_purged")).distinct(), F.col(owner) == F.col("_purged"), "left_anti")
+
     def read_all(self, table: str, schema: T.StructType) -> DataFrame:
         """Rows of every committed run of a growing table."""
         log = self._commits(table)
         if log is None or log.isEmpty():
             return self.spark.createDataFrame([], schema)
-        names = T.StructType([*schema.fields, *(T.StructField(n, T.StringType()) for n in ("run", "attempt") if n not in schema.names)])
+        names = T.StructType([*schema.fields, *(T.StructField(n, T.StringType()) for n in ("run", "attempt", "user_id") if n not in schema.names)])
         rows = self.spark.read.schema(names).option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}/run=*")
-        return (rows.join(F.broadcast(log.select("run", "attempt")), ["run", "attempt"], "left_semi")
+        committed = rows.join(F.broadcast(log.select("run", "attempt")), ["run", "attempt"], "left_semi")
+        return (self.without_purged(table, committed)
                 .select(*[f.name for f in schema.fields]))
 
     def read_latest(self, table: str, schema: T.StructType) -> DataFrame | None:
@@ -61,7 +76,8 @@ class Warehouse:
         row = None if log is None else log.orderBy(F.col("committed_at").desc()).first()
         if row is None:
             return None
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/{table}/run={row['run']}/attempt={row['attempt']}")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table}/run={row['run']}/attempt={row['attempt']}")
+        return (self.without_purged(table, rows)
                 .select(*[f.name for f in schema.fields]))
 
 

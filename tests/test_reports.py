@@ -163,3 +163,11 @@ def test_each_inserted_upload_row_has_one_audit_row(spark, dataset):
     assert len({r.entity_id for r in rows}) == len(rows) == sum(r.inserted_rows for r in imports.import_uploads(spark, root).collect())
     images = [json.loads(r.metadata, parse_float=Decimal)["new"] for r in rows]
     assert all((i["id"], i["user_id"], i["source_file_id"]) == (r.entity_id, r.user_id, r.source_file_id) for i, r in zip(images, rows))
+
+
+def test_repeated_members_of_a_response_keep_the_last_one(spark):
+    # Responses made up for this test.
+    from ledgerlake.sources.payloads import quotes
+    bodies = ['{"a": {"usd": 1}, "a": {"usd": 2, "usd": 3}}', '{"a": {"usd": 4}, "a": {}}']
+    rows = spark.createDataFrame([(datetime(2025, 1, 1, tzinfo=timezone.utc), b) for b in bodies], "fetched_at timestamp, body string")
+    assert [r.price_usd for r in quotes(rows).collect()] == [3]

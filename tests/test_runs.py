@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir
 from ledgerlake.plans import exports, governance, imports, ledger, prices, runs
 from ledgerlake.schemas import HOLDINGS, SCHEMAS
-from ledgerlake.sources.sink import Warehouse
+from ledgerlake.sources.sink import PURGED, Warehouse
 
 
 def test_clean_ledger_and_quarantine_split_every_id(spark):
@@ -182,3 +182,31 @@ def test_jobs_share_one_warehouse_and_run_id(spark):
     assert appended.count() == created.count() > 0
     valued = {r.user_id for r in out.read_latest("portfolio_values_latest", runs.LATEST).collect()}
     assert {r.user_id for r in out.read_latest("holdings", HOLDINGS).collect()} <= valued | {None}
+
+
+def test_full_cycle_matches_the_report_and_repeats_nothing(spark):
+    from ledgerlake.plans import cycle
+    root = data_dir("sf0.001")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    expected = cycle.run_full_cycle(spark, root)
+    rows = expected.collect()
+    for run_id in ("1", "2"):
+        runs.full_cycle(spark, root, out, run_id)
+        assert_same_rows(out.read_all("leaderboard_snapshots", expected.schema).collect(), rows)
+        history = out.read_all("portfolio_values", runs.VALUES)
+        assert history.count() == history.select("user_id", "calculated_at").distinct().count() > 0
+
+
+def test_purged_users_stay_away(spark):
+    root = data_dir("sf0.001")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    runs.full_cycle(spark, root, out, "1")
+    runs.purge_users(spark, root, out, "1")
+    runs.full_cycle(spark, root, out, "2")
+    purged = {r.user_id for r in out.read_all("purged_users", PURGED).collect()}
+    assert purged
+    owned = ("leaderboard_snapshots", "portfolio_values", "ledger_appended", "csv_uploads")
+    for rows in (*(out.read_all(t, PURGED) for t in owned),
+                 *(out.read_latest(t, PURGED) for t in ("holdings", "portfolio_values_latest", "export_requests", "ledger_mirror"))):
+        found = {r.user_id for r in rows.collect()}
+        assert found and not found & purged
