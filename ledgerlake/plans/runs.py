@@ -252,7 +252,9 @@ def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, a
 @_own_runs
 def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                 before: datetime = DEFAULT_PURGE_BEFORE) -> None:
-    """Rewrite the owned tables without accounts created before ``before``; audit rows stay.
+    """Remove accounts created before ``before`` with all they own; audit rows stay.
+
+    What remains of each landed table is written as ``kept_<table>``.
 
     The accounts are also listed in ``purged_users``, which hides them from
     every later read of a landed or published table.
@@ -261,9 +263,9 @@ def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     purged = t.users.filter(F.col("created_at") < F.lit(before)).select("id")
     run = out.start(run_id)
     run.write("purged_users", purged.select(F.col("id").alias("user_id")))
-    run.write("users", Tn.purge(t.users, purged, owner="id"))
+    run.write("kept_users", Tn.purge(t.users, purged, owner="id"))
     for table in ("transactions", "upload_files", "portfolio_values", "export_requests"):
-        run.write(table, Tn.purge(getattr(t, table), purged))
+        run.write(f"kept_{table}", Tn.purge(getattr(t, table), purged))
     for table, schema in (("holdings", HOLDINGS), ("portfolio_values_latest", LATEST)):
         current = out.read_latest(table, schema)
         if current is not None:

@@ -84,7 +84,7 @@ def test_purge_keeps_null_owners_and_drops_purged(spark):
     runs.purge_users(spark, root, out, "1")
     counts = {r.table_name: r for r in governance.purge_users(spark, root).collect()}
     for table in ("users", "transactions", "upload_files", "portfolio_values", "export_requests"):
-        kept = out.read_latest(table, SCHEMAS[table]).count()
+        kept = out.read_latest(f"kept_{table}", SCHEMAS[table]).count()
         assert kept == counts[table].rows_kept, table
 
 
