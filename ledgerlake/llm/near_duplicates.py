@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.storage import documents, stored
+from ledgerlake.llm.storage import documents, passing_tables, stored
 from ledgerlake.llm.words import distinct, text_windows, word_hashes
 
 WIDTH = 5
@@ -142,7 +142,7 @@ def _buckets(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
     rows = rows.select(F.posexplode(F.slice("shared", F.lit(1), F.col("first"))).alias("place", "token"), "set_id", "root", "n", "own", "typical") \
         .withColumn("before", F.col("own") + F.col("place")).drop("place", "own")
     open_tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("token")
-    return stored(rows.join(open_tokens, "token"))
+    return rows.join(open_tokens, "token")
 
 
 def _typical_pairs(buckets: DataFrame, sets: DataFrame, step: int) -> DataFrame:
@@ -197,17 +197,20 @@ def group_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     profile = stored(docs.mapInArrow(_profile, f"doc_id {kind}, n long, set_id long"))
-    sets = stored(_ordered(stored(_possible_sets(docs.select("text")))))
     links = roots = None
-    for step in range(ROUNDS + 1):
-        buckets = _buckets(sets, roots)
-        if buckets.isEmpty():
-            break
-        pairs = _remaining_pairs(buckets, sets) if step == ROUNDS else _typical_pairs(buckets, sets, step)
-        found = stored(_alike(stored(pairs), sets))
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    with passing_tables(docs.sparkSession) as kept:
+        with passing_tables(docs.sparkSession) as brief:
+            sets = kept(_ordered(brief(_possible_sets(docs.select("text")))))
+        for step in range(ROUNDS + 1):
+            with passing_tables(docs.sparkSession) as brief:
+                buckets = brief(_buckets(sets, roots))
+                if buckets.isEmpty():
+                    break
+                pairs = _remaining_pairs(buckets, sets) if step == ROUNDS else _typical_pairs(buckets, sets, step)
+                found = kept(_alike(brief(pairs), sets))
+            links = found if links is None else links.union(found)
+            roots = components(links)
+            links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     if roots is None:
         grouped = profile.withColumn("root", F.col("set_id"))
     else:
