@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # A JSON object that repeats a member name keeps the last one.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every event key; that state lies on disk instead of in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -16,7 +16,7 @@ with the number of distinct event keys.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from ledgerlake.operators import changes as C
 from ledgerlake.operators import imports as I
 from ledgerlake.operators import prices as P
 from ledgerlake.operators import valuation as V
-from ledgerlake.operators.ledger import compute_holdings, valid_ledger
 from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import SCHEMAS, USD
@@ -295,18 +294,22 @@ class ValuationStream:
     """Revalue and re-rank every time prices land.
 
     Per micro-batch that brings new price rows: append them, value every user's holdings
-    at the newest price at or before the valuation time (the batch's latest
-    fetch time, never earlier than the previous snapshot), append the values to
+    at the newest price at or before the valuation time, append the values to
     the history, upsert the latest-value table and append a leaderboard
-    snapshot. Batches run one after another, in order.
+    snapshot. The valuation time is the batch's latest fetch time; a late batch
+    is valued a microsecond after the previous snapshot, so every snapshot has
+    a time of its own. Batches run one after another, in order.
+
+    ``holdings`` is called for every batch, so a long-running stream values the
+    balances of that moment.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, transactions: DataFrame, tokens: DataFrame,
+    def __init__(self, spark: SparkSession, state_dir: str, holdings: Callable[[], DataFrame], tokens: DataFrame,
                  token_prices: DataFrame, portfolio_values: DataFrame):
         self.spark = spark
         self.store = BatchStore(spark, state_dir)
         state_root(spark)
-        self.holdings = compute_holdings(valid_ledger(transactions)).checkpoint(eager=True)
+        self.holdings = holdings
         self.tokens = tokens
         self.token_prices = token_prices.select("token_symbol", "price_usd", "source", "fetched_at")
         self.portfolio_values = portfolio_values.select(*[f.name for f in HISTORY.fields])
@@ -319,8 +322,8 @@ class ValuationStream:
             return
         as_of: datetime = as_of_row[0]
         earlier = self.store.appended("snapshots", batch_id, SNAPSHOT).agg(F.max("snapshot_at")).first()[0]
-        if earlier is not None and earlier > as_of:
-            as_of = earlier
+        if earlier is not None and earlier >= as_of:
+            as_of = earlier + timedelta(microseconds=1)
         seen = self.store.appended("prices", batch_id, PRICE_ROWS)
         stored = self.token_prices.unionByName(seen)
         fresh = (new_price_rows(batch, self.tokens)
@@ -333,7 +336,7 @@ class ValuationStream:
             return
         prices = stored.unionByName(fresh)
         history = self.portfolio_values.unionByName(self.store.appended("history", batch_id, HISTORY))
-        values = V.with_gain(V.value_portfolios(self.holdings, P.latest_prices(prices, as_of)), history, as_of)
+        values = V.with_gain(V.value_portfolios(self.holdings(), P.latest_prices(prices, as_of)), history, as_of)
         self.store.write("prices", fresh, batch_id)
         self.store.write("values", values, batch_id)
         values = self.store.current("values", batch_id)

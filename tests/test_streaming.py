@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,8 +88,8 @@ def test_stream_valuations_rank_the_newest_prices(spark):
     root = data_dir("sf0.01")
     t = Tables(spark, root)
     job = run_twice(spark, "price_payloads", t.price_payloads,
-                    lambda state: jobs.ValuationStream(spark, state, t.transactions, t.tokens, t.token_prices,
-                                                       t.portfolio_values),
+                    lambda state: jobs.ValuationStream(spark, state, lambda: compute_holdings(valid_ledger(t.transactions)),
+                                                       t.tokens, t.token_prices, t.portfolio_values),
                     lambda j: j.handle)
     board = job.current_board()
     newest = board.agg(F.max("snapshot_at")).first()[0]
@@ -106,8 +107,28 @@ def test_stream_valuations_after_a_batch_without_new_prices(spark):
     first, second = t.price_payloads.randomSplit([0.5, 0.5], seed=5)
     for rows in (first, first, second):
         land(spark, rows, landing, 1, 1)
-        job = jobs.ValuationStream(spark, state, t.transactions, t.tokens, t.token_prices, t.portfolio_values)
+        job = jobs.ValuationStream(spark, state, lambda: compute_holdings(valid_ledger(t.transactions)), t.tokens,
+                                   t.token_prices, t.portfolio_values)
         jobs.run_stream(stream_of(spark, "price_payloads", landing), job.handle, checkpoint)
     latest = job.store.newest("latest", jobs.ValuationStream.LATEST)
     board = job.current_board()
     assert latest.count() >= board.count() > 0
+
+
+def test_a_late_price_batch_gets_a_snapshot_of_its_own_over_current_holdings(spark):
+    """All rows are made up for this test."""
+    tokens = spark.createDataFrame([("t1", "AAA", "Token", "token-a", 18, True, datetime(2025, 1, 1))], SCHEMAS["tokens"])
+    empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("token_prices", "portfolio_values")}
+    amounts = iter((2, 2, 3))
+    job = jobs.ValuationStream(
+        spark, tempfile.mkdtemp(prefix="stream-"),
+        lambda: spark.sql(f"SELECT 'u1' AS user_id, 'AAA' AS token_symbol, CAST({next(amounts)} AS DECIMAL(38,18)) AS total_amount"),
+        tokens, empty["token_prices"], empty["portfolio_values"])
+    for batch, (hour, price) in enumerate([(12, 5), (11, 7), (10, 9)]):
+        body = f'{{"token-a": {{"usd": {price}}}}}'
+        job.handle(spark.createDataFrame([(datetime(2025, 6, 1, hour), body)], SCHEMAS["price_payloads"]), batch)
+    snapshots = job.store.appended_all("snapshots", jobs.SNAPSHOT).orderBy("snapshot_at").collect()
+    assert [int(r.total_value_usd) for r in snapshots] == [10, 10, 15]  # always at the price of 12:00
+    assert len({r.snapshot_at for r in snapshots}) == 3
+    history = job.store.appended_all("history", jobs.HISTORY)
+    assert history.count() == history.select("user_id", "calculated_at").distinct().count() == 3
