@@ -298,10 +298,10 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
     previous_ledger = out.read_latest("ledger_mirror", LEDGER)
     columns = tuple(SCHEMAS["transactions"].fieldNames())
     ledger = t.transactions if previous_ledger is None else previous_ledger
-    # Imports and direct inserts since then; rows the ledger version already has are equal in id.
-    appended = _all(out, "ledger_appended", LEDGER, run_id)
-    ledger = ledger.select(*columns).unionByName(appended.join(ledger.select("id"), "id", "left_anti").select(*columns)
-                                                 if previous_ledger is None else appended.filter("false").select(*columns))
+    # Imports and direct inserts since then; rows the ledger version already has are equal in id. Earlier ones are
+    # in that version, unless an event deleted them.
+    appended = out.read_since("ledger_appended", LEDGER, "ledger_mirror")
+    ledger = ledger.select(*columns).unionByName(appended.join(ledger.select("id"), "id", "left_anti").select(*columns))
     run.write("ledger_mirror", C.apply_to_ledger(ledger.select(*columns), changes, columns))
     previous = out.read_latest("holdings", HOLDINGS_TABLE)
     if previous is None:

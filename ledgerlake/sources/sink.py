@@ -41,14 +41,20 @@ class Warehouse:
     def start(self, run_id: str) -> Run:
         return Run(self, run_id)
 
-    def _commits(self, table: str) -> DataFrame | None:
-        """One committed attempt per run of ``table``: the last one committed."""
+    def _attempts(self, table: str) -> DataFrame | None:
+        """Every committed attempt of ``table``, also those that a retried run replaced."""
         try:
             log = self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
-        return (log.filter(F.col("table_name") == table)
-                .groupBy("run").agg(F.max_by("attempt", "committed_at").alias("attempt"),
+        return log.filter(F.col("table_name") == table)
+
+    def _commits(self, table: str) -> DataFrame | None:
+        """One committed attempt per run of ``table``: the last one committed."""
+        log = self._attempts(table)
+        if log is None:
+            return None
+        return (log.groupBy("run").agg(F.max_by("attempt", "committed_at").alias("attempt"),
                                     F.max("committed_at").alias("committed_at")))
 
     def without_purged(self, table: str, rows: DataFrame) -> DataFrame:
@@ -61,7 +67,25 @@ class Warehouse:
 
     def read_all(self, table: str, schema: T.StructType) -> DataFrame:
         """Rows of every committed run of a growing table."""
-        log = self._commits(table)
+        return self._read(table, schema, self._commits(table))
+
+    def read_since(self, table: str, schema: T.StructType, other: str) -> DataFrame:
+        """Rows with an ``id`` that a growing table got after the newest run of the replaced table ``other``.
+
+        A run repeated since then adds only the rows that its earlier attempts lack.
+        """
+        log = self._attempts(other)
+        if log is None:
+            return self.read_all(table, schema)
+        last = log.agg(F.max("committed_at").alias("last"))
+        is_new = F.col("last").isNull() | (F.col("committed_at") > F.col("last"))
+        run = T.StructField("run", T.StringType())
+        new = self._read(table, T.StructType([*schema.fields, run]), self._commits(table).crossJoin(last).filter(is_new))
+        old = self._read(table, T.StructType([schema["id"], run]), self._attempts(table).crossJoin(last).filter(~is_new))
+        return new.join(old, ["run", "id"], "left_anti").select(*schema.names)
+
+    def _read(self, table: str, schema: T.StructType, log: DataFrame | None) -> DataFrame:
+        """Rows of the attempts in ``log``."""
         if log is None or log.isEmpty():
             return self.spark.createDataFrame([], schema)
         names = T.StructType([*schema.fields, *(T.StructField(n, T.StringType()) for n in ("run", "attempt", "user_id") if n not in schema.names)])

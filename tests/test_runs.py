@@ -105,6 +105,41 @@ def test_change_feed_run_matches_the_batch_jobs_and_replays_as_no_op(spark):
     assert_same_rows(out.read_latest("holdings", HOLDINGS).collect(), holdings.collect())
 
 
+def test_later_ledger_versions_take_new_rows_and_keep_deletions(spark):
+    import os
+    import shutil
+    from datetime import datetime, timezone
+    root = data_dir("sf0.001")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    ids = lambda rows: {r.id for r in rows.select("id").collect()}
+    mirror = lambda: ids(out.read_latest("ledger_mirror", runs.LEDGER))
+    runs.apply_change_feed(spark, root, out, "1")
+    before = mirror()
+    runs.import_uploads(spark, root, out, "1")
+    row = out.read_all("ledger_appended", SCHEMAS["transactions"]).orderBy("id").first()
+    batch = spark.createDataFrame([(*("direct", row.user_id, "direct-1"), *row[3:])], SCHEMAS["transactions"])
+    runs.append_transactions(spark, root, out, "1", batch)
+    runs.apply_change_feed(spark, root, out, "2")
+    appended = ids(out.read_all("ledger_appended", runs.LEDGER))
+    assert len(appended) > 1 and mirror() == before | appended
+
+    # A made-up event deletes an uploaded row.
+    later = os.path.join(tempfile.mkdtemp(prefix="landed-"), "data")
+    shutil.copytree(root, later, ignore=shutil.ignore_patterns("ledger_changes.parquet"))
+    feed = spark.read.parquet(f"{root}/ledger_changes.parquet")
+    seq = feed.agg(F.max("seq")).first()[0] + 1
+    old = {n: row[n] if n in row else None for n in feed.schema["old"].dataType.names}
+    event = {"seq": seq, "op": "DELETE", "old": old, "new": None, "changed_at": datetime(2025, 9, 1, tzinfo=timezone.utc)}
+    deletion = spark.createDataFrame([tuple(event.get(n) for n in feed.columns)], feed.schema)
+    feed.unionByName(deletion).write.parquet(f"{later}/ledger_changes.parquet")
+    for run_id in ("3", "4"):
+        runs.apply_change_feed(spark, later, out, run_id)
+        assert mirror() == (before | appended) - {row.id}
+    runs.import_uploads(spark, root, out, "1")
+    runs.apply_change_feed(spark, later, out, "5")
+    assert mirror() == (before | appended) - {row.id}
+
+
 def test_backfill_resumes_after_completed_months(spark):
     from datetime import datetime, timezone
     from ledgerlake.plans import history
