@@ -13,16 +13,27 @@ from ledgerlake.llm import contamination, mixing, near_duplicates, quality, secr
 from ledgerlake.llm.storage import documents, stored
 
 
+def _row_key(docs: DataFrame) -> F.Column:
+    """Tells apart all rows that differ, also where ids repeat or are missing; sorts by id, missing ones last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = quality.judge(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(stored(rejected), "doc_id", "left_anti").select(docs.columns)
+    key = _row_key(docs)
+    rejected = quality.judge(docs.withColumn("doc_id", key)).filter(~F.col("kept")).select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", key).join(stored(rejected), "key", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    copies = near_duplicates.group_documents(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(stored(copies), "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near copies, once where its row is repeated."""
+    key = _row_key(docs)
+    groups = near_duplicates.group_documents(docs.withColumn("doc_id", key)).withColumnRenamed("doc_id", "key")
+    copies = stored(groups.groupBy("key", "component_id").count().filter("component_id <> key or count > 1")
+                    .select("key", (F.col("component_id") == F.col("key")).alias("first")))
+    rows = docs.withColumn("key", key)
+    repeated = rows.join(copies.filter("first"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(copies, "key", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

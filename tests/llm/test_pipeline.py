@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from llm.made import made_documents, odd_texts
+from llm.made import DOCUMENT, made_documents, odd_texts
 
 
 def prose(seed, n=80):
@@ -33,3 +33,15 @@ def test_stages(spark, tmp_path):
     assert texts_now[22] == f"{prose(51)} [secret]' {prose(52)}" and texts_now[0] == texts[0]
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mix} <= clean | {22} and all(r.copies in (1, 2) for r in mix)
+
+
+def test_repeated_and_missing_ids(spark):
+    text = [prose(k) for k in range(5)]
+    row = lambda doc_id, t: (doc_id, t, "en", "s", len(t))
+    rows = [row(1, text[1])] * 3 + [row(2, text[2]), row(2, text[3]), row(3, text[2] + " end"), row(None, text[1] + " end"),
+                                    row(None, "short")] + [row(None, text[4])] * 2 + [row(None, text[0])]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    good = corpus_pipeline.good_documents(spark, docs, "")
+    assert sorted(map(repr, good.collect())) == sorted(repr(r) for r in docs.collect() if r.text != "short")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, good, "").collect()]
+    assert sorted(found, key=repr) == sorted([(1, text[1]), (2, text[2]), (2, text[3]), (None, text[4]), (None, text[0])], key=repr)
