@@ -4,8 +4,8 @@ Each document gets its own measures and two verdicts: ``base_failed`` breaks a
 hard rule, ``suspect`` breaks a stricter one. Failures are then counted per
 host. A host's failure rate is shrunk towards the corpus with a beta prior
 fitted to all hosts, so a few bad pages do not condemn a small host. On hosts
-whose shrunk rate is too high, suspect documents are rejected as well; clean
-documents stay whatever their host.
+whose shrunk rate is too high, in itself or against the prior, suspect documents
+are rejected as well; clean documents stay whatever their host.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ MAX_REPEAT_PERCENT = 20
 SUSPECT_REPEAT_PERCENT = 10
 SUSPECT_SYMBOLS_PER_WORD = 0.5
 MAX_HOST_RATE = 0.5
+OUTLYING = 2  # standard deviations of the prior above its mean from which a host's rate is too high as well
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,20 +68,23 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Documents, failures and shrunk failure rate per host, from rows of ``host`` and boolean ``failed``.
+    """Documents, failures, shrunk failure ``rate`` and ``outlying`` per host, from rows of ``host`` and boolean ``failed``.
 
     The prior is the beta distribution whose mean and variance match the rates
     of all hosts. Hosts that all have one rate give a prior as strong as the
-    mean host. A null host is a host of its own. No rows give no rates.
+    mean host, and none of them is outlying. A null host is a host of its own.
+    No rows give no rates.
     """
     hosts = stored(judged.groupBy("host").agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures")))
     rate = F.col("failures") / F.col("docs")
     mean, variance, size = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg("docs")).first()
     if mean is None:
-        return hosts.withColumn("rate", F.lit(None).cast("double"))
+        return hosts.withColumn("rate", F.lit(None).cast("double")).withColumn("outlying", F.lit(False))
     strength = mean * (1 - mean) / variance - 1 if variance else size
     strength = max(strength, 0.0)
-    return hosts.withColumn("rate", (F.col("failures") + F.lit(mean * strength)) / (F.col("docs") + F.lit(strength)))
+    limit = mean + OUTLYING * variance ** 0.5 if variance else 1.0
+    return hosts.withColumn("rate", (F.col("failures") + F.lit(mean * strength)) / (F.col("docs") + F.lit(strength))) \
+        .withColumn("outlying", F.col("rate") > limit)
 
 
 def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
@@ -97,9 +101,10 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
         .withColumn("suspect", F.col("base_failed") | (100 * repeats > SUSPECT_REPEAT_PERCENT * n)
                     | (F.col("n_symbols") > SUSPECT_SYMBOLS_PER_WORD * n) | (2 * F.col("n_dup_lines") > n)))
     rates = host_rates(judged.select("host", F.col("base_failed").alias("failed"))).select(
-        F.col("host").alias("rated"), F.col("rate").alias("host_rate"))
-    return judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").drop("rated").withColumn(
-        "kept", ~F.col("base_failed") & ~(F.col("suspect") & (F.coalesce("host_rate", F.lit(0.0)) > max_host_rate)))
+        F.col("host").alias("rated"), F.col("rate").alias("host_rate"), "outlying")
+    return judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").withColumn(
+        "kept", ~F.col("base_failed") & ~(F.col("suspect") & F.coalesce((F.col("host_rate") > max_host_rate) | F.col("outlying"), F.lit(False)))) \
+        .drop("rated", "outlying")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,17 @@ def test_bad_host_rejects_suspects_only(spark):
     assert all(kept[k] for k in range(32, 63))
 
 
+def test_host_far_above_the_others_rejects_suspects(spark):
+    clean = " ".join(f"w{k}" for k in range(60))
+    symbols = " ".join(f"w{k}#" for k in range(60))
+    texts, hosts = [], []
+    for h in range(12):
+        texts += ["short"] * (12 if h == 0 else 2) + [clean] * (27 if h == 0 else 37) + [symbols]
+        hosts += [f"h{h}"] * 40
+    rows = quality.judge(made_documents(spark, texts, hosts)).filter("not base_failed and not kept").collect()
+    assert [r.doc_id for r in rows] == [39]
+
+
 def test_small_host_is_shrunk_towards_all(spark):
     rows = [("big", k < 10) for k in range(100)] + [("other", k < 20) for k in range(100)] + [("tiny", True)]
     rates = {r.host: r.rate for r in quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
