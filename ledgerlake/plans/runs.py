@@ -4,8 +4,8 @@ import uploads, serve exports and purge users.
 Each takes the landed tables of ``root`` and a :class:`Warehouse` of outputs,
 writes every output of the run and publishes them together at the end. A run
 reads what earlier committed runs published (appended prices, the current
-holdings and latest values), never its own earlier attempts, so a retried run
-repeats the same work instead of skipping it.
+holdings and latest values). A run that failed left nothing visible and can be
+repeated under its id; a published run is finished, and repeating it does nothing.
 """
 
 from __future__ import annotations
@@ -54,10 +54,12 @@ class Live(Tables):
 
 
 def _own_runs(job: Callable) -> Callable:
-    """Run ids are the job's own: two jobs under one id never replace each other's output."""
+    """Run ids are the job's own, and each id takes effect once: a job already published under it returns at once."""
     @wraps(job)
     def run(spark: SparkSession, root: str, out: Warehouse, run_id: str, *args, **kwargs) -> None:
-        job(spark, root, out, f"{job.__name__}-{run_id}", *args, **kwargs)
+        own = f"{job.__name__}-{run_id}"
+        if not out.has_run(own):
+            job(spark, root, out, own, *args, **kwargs)
     return run
 
 

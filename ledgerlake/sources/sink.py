@@ -41,6 +41,14 @@ class Warehouse:
     def start(self, run_id: str) -> Run:
         return Run(self, run_id)
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run of this id was published."""
+        try:
+            log = self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return False
+        return not log.filter(F.col("run") == f"r{run_id}").isEmpty()
+
     def _attempts(self, table: str) -> DataFrame | None:
         """Every committed attempt of ``table``, also those that a retried run replaced."""
         try:

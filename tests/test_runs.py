@@ -232,6 +232,33 @@ def test_full_cycle_matches_the_report_and_repeats_nothing(spark):
         assert history.count() == history.select("user_id", "calculated_at").distinct().count() > 0
 
 
+def published(out):
+    """Every row that readers see of the tables that imports, inserts, the feed and exports write."""
+    grown = {t: out.read_all(t, s) for t, s in (("ledger_appended", runs.LEDGER), ("audit_logs", runs.AUDIT), ("csv_uploads", runs.UPLOAD_IDS))}
+    replaced = {t: out.read_latest(t, s) for t, s in (("holdings", HOLDINGS), ("ledger_mirror", runs.LEDGER), ("portfolio_values_latest", runs.LATEST),
+                                                      ("export_requests", SCHEMAS["export_requests"]))}
+    return {t: sorted(map(repr, rows.collect())) for t, rows in (grown | replaced).items() if rows is not None}
+
+
+def test_jobs_repeated_under_their_id_change_nothing(spark):
+    """A cycle stopped after the import goes on under its id; then every job runs a second time."""
+    root = data_dir("sf0.001")
+    out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    runs.import_uploads(spark, root, out, "1")
+    imported = published(out)
+    runs.import_uploads(spark, root, out, "1")
+    assert published(out) == imported and imported["holdings"]
+    runs.full_cycle(spark, root, out, "1")
+    row = out.read_all("ledger_appended", SCHEMAS["transactions"]).orderBy("id").first()
+    batch = spark.createDataFrame([("direct", row.user_id, "direct-2", *row[3:])], SCHEMAS["transactions"])
+    runs.append_transactions(spark, root, out, "1", batch)
+    done = published(out)
+    assert len(done) == 7 and done["holdings"] != imported["holdings"]
+    runs.full_cycle(spark, root, out, "1")
+    runs.append_transactions(spark, root, out, "1", batch)
+    assert published(out) == done
+
+
 def test_purged_users_stay_away(spark):
     root = data_dir("sf0.001")
     out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
