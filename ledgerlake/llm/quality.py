@@ -51,38 +51,53 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
                          len(lines) - len(set(lines)), repeated_words(runs) if n >= 5 else 0))
         columns = np.array(rows, np.int64).reshape(-1, 4).T
-        others = {name: batch.column(name) for name in batch.schema.names if name != "text"}
+        others = {name: batch.column(name) for name in batch.schema.names}
         yield pa.RecordBatch.from_pydict(others | dict(zip(MEASURES, (n_words.astype(np.int64), *columns))))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Every column but ``text``, and the number of words, their characters, symbols, repeated lines and repeated words.
+def _measure_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _measure(batches):
+        yield batch.select([name for name in batch.schema.names if name != "text"])
+
+
+def measure(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """Every column, ``text`` only if asked for, and the number of words, their characters, symbols, repeated lines and repeated words.
 
     Words are runs of characters other than ASCII white space; null or empty
     texts have none, and every measure is 0. Repeated lines hold a word and
     equal an earlier line. Repeated words lie in five-word windows that occur
     twice or more in the text.
     """
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(_measure, f"{kept}, " + ", ".join(f"{m} long" for m in MEASURES))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if with_text or f.name != "text")
+    return docs.mapInArrow(_measure if with_text else _measure_only, f"{kept}, " + ", ".join(f"{m} long" for m in MEASURES))
+
+
+def _with_verdicts(measured: DataFrame) -> DataFrame:
+    """Add what the text alone decides: ``base_failed`` and ``suspect``."""
+    n, repeats = F.col("n_words"), F.col("n_repeat_words")
+    return measured.withColumn("base_failed", (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n)) \
+        .withColumn("suspect", F.col("base_failed") | (100 * repeats > SUSPECT_REPEAT_PERCENT * n)
+                    | (F.col("n_symbols") > SUSPECT_SYMBOLS_PER_WORD * n) | (2 * F.col("n_dup_lines") > n))
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
     """Documents, failures, shrunk failure ``rate`` and ``outlying`` per host, from rows of ``host`` and boolean ``failed``.
 
     The prior is the beta distribution whose mean and variance match the rates
-    of all hosts. Hosts that all have one rate give a prior as strong as the
-    mean host, and none of them is outlying. A null host is a host of its own.
-    No rows give no rates.
+    of all hosts, less the variance that chance alone gives hosts of their
+    sizes. Where chance explains all of it, every host has the mean rate and
+    none is outlying. A null host is a host of its own. No rows give no rates.
     """
     hosts = stored(judged.groupBy("host").agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures")))
     rate = F.col("failures") / F.col("docs")
-    mean, variance, size = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg("docs")).first()
+    mean, variance, per_doc = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("docs"))).first()
     if mean is None:
         return hosts.withColumn("rate", F.lit(None).cast("double")).withColumn("outlying", F.lit(False))
-    strength = mean * (1 - mean) / variance - 1 if variance else size
-    strength = max(strength, 0.0)
-    limit = mean + OUTLYING * variance ** 0.5 if variance else 1.0
+    variance -= mean * (1 - mean) * per_doc
+    if variance <= 0:
+        return hosts.withColumn("rate", F.lit(mean)).withColumn("outlying", F.lit(False))
+    strength = max(mean * (1 - mean) / variance - 1, 0.0)
+    limit = mean + OUTLYING * variance ** 0.5
     return hosts.withColumn("rate", (F.col("failures") + F.lit(mean * strength)) / (F.col("docs") + F.lit(strength))) \
         .withColumn("outlying", F.col("rate") > limit)
 
@@ -94,12 +109,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     columns are ignored. Repeated rows are judged alike. Texts of fewer than
     ten words, null ones included, fail.
     """
-    n, repeats = F.col("n_words"), F.col("n_repeat_words")
-    judged = stored(
-        measure(docs.select("doc_id", "text", F.col(host).alias("host")))
-        .withColumn("base_failed", (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n))
-        .withColumn("suspect", F.col("base_failed") | (100 * repeats > SUSPECT_REPEAT_PERCENT * n)
-                    | (F.col("n_symbols") > SUSPECT_SYMBOLS_PER_WORD * n) | (2 * F.col("n_dup_lines") > n)))
+    judged = stored(_with_verdicts(measure(docs.select("doc_id", "text", F.col(host).alias("host")))))
     rates = host_rates(judged.select("host", F.col("base_failed").alias("failed"))).select(
         F.col("host").alias("rated"), F.col("rate").alias("host_rate"), "outlying")
     return judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").withColumn(
@@ -107,6 +117,19 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
         .drop("rated", "outlying")
 
 
+def good_documents(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their measures.
+
+    Columns with a measure's name are replaced. Only suspect texts can meet the
+    hosts that are judged too bad; all others pass where they are read.
+    """
+    failed = _with_verdicts(measure(docs.select("text", F.col(host).alias("host")))).select("host", F.col("base_failed").alias("failed"))
+    bad = stored(host_rates(failed).filter((F.col("rate") > max_host_rate) | F.col("outlying")).select(F.col("host").alias("bad")))
+    passed = _with_verdicts(measure(docs.drop(*MEASURES, "suspect", "base_failed"), with_text=True)).filter("not base_failed")
+    doubtful = passed.filter("suspect").join(bad, F.col(host).eqNullSafe(F.col("bad")), "left_anti")
+    return passed.filter("not suspect").unionByName(doubtful).drop("base_failed", "suspect")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document; its source stands for the host."""
     return judge(documents(spark, root)).select("doc_id", *MEASURES, "base_failed", "kept", "suspect", "host_rate")

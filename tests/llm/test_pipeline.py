@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from llm.made import DOCUMENT, made_documents, odd_texts
 
@@ -45,3 +47,17 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(repr, good.collect())) == sorted(repr(r) for r in docs.collect() if r.text != "short")
     found = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, good, "").collect()]
     assert sorted(found, key=repr) == sorted([(1, text[1]), (2, text[2]), (2, text[3]), (None, text[4]), (None, text[0])], key=repr)
+
+
+def test_columns_that_operators_use_too(spark, tmp_path):
+    """Extra columns keep their names and values through every stage."""
+    extra = ("key", "secrets", "hits", "size", "suspect", "n_words", "first", "host", "target", "row", "other_1")
+    docs = made_documents(spark, [prose(k) for k in range(8)] + [prose(2) + " end", None])
+    for k, name in enumerate(extra):
+        docs = docs.withColumn(name, F.concat_ws("-", F.lit(name), "doc_id"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, prose(99, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    rows = mix.collect()
+    assert mix.columns == [*docs.columns, "copies"]
+    assert rows and all(r[name] == f"{name}-{r.doc_id}" for r in rows for name in extra)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import re
 from collections import Counter
 
@@ -68,3 +70,12 @@ def test_small_host_is_shrunk_towards_all(spark):
     rows = [("big", k < 10) for k in range(100)] + [("other", k < 20) for k in range(100)] + [("tiny", True)]
     rates = {r.host: r.rate for r in quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
     assert rates["big"] < rates["other"] < rates["tiny"] < 1
+
+
+def test_differences_that_chance_explains_do_not_count(spark):
+    """Hosts of five documents each that fail at one true rate: none is worse than another, whatever its raw rate."""
+    rng = random.Random(1)
+    rows = [(f"h{k // 5}", rng.random() < 0.2) for k in range(1000)]
+    rates = quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()
+    assert max(r.failures for r in rates) >= 3 and not any(r.outlying for r in rates)
+    assert max(r.rate for r in rates) - min(r.rate for r in rates) < 0.15
