@@ -167,16 +167,25 @@ def audit_records(changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("created_at"))
 
 
-def creation_records(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """One CREATE audit row per inserted ledger row, with the row as its new image."""
-    image = F.struct(*[F.col(c) for c in TX_IMAGE.fieldNames()])
+def _row_records(rows: DataFrame, as_of: datetime, action: str, image: str) -> DataFrame:
+    row = F.struct(*[F.col(c) for c in TX_IMAGE.fieldNames()])
     return rows.select(
         F.lit(None).cast("long").alias("seq"), "user_id", F.lit("transaction").alias("entity_type"),
-        F.col("id").alias("entity_id"), F.lit("CREATE").alias("action"),
-        F.to_json(F.struct(image.alias("new")), IMAGE_JSON).alias("metadata"), F.lit(as_of).alias("created_at"),
+        F.col("id").alias("entity_id"), F.lit(action).alias("action"),
+        F.to_json(F.struct(row.alias(image)), IMAGE_JSON).alias("metadata"), F.lit(as_of).alias("created_at"),
         *[c for c in ("source_file_id", "record_no") if c in rows.columns])
 
 
+def creation_records(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """One CREATE audit row per inserted ledger row, with the row as its new image."""
+    return _row_records(rows, as_of, "CREATE", "new")
+
+
+def withdrawal_records(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """One DELETE audit row per ledger row taken back, with the row as its old image."""
+    return _row_records(rows, as_of, "DELETE", "old")
+
+
 def direct_batch(rows: DataFrame) -> DataFrame:
     """Rows for a direct ledger insert: fee defaulted to 0 and the signed amount filled."""
     return rows.select("id", "user_id", "external_tx_id", "token_symbol", "tx_type", "amount",

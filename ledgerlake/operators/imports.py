@@ -82,15 +82,9 @@ def flag_poison(checked_records: DataFrame, tokens: DataFrame) -> DataFrame:
             .withColumn("fatal", fatal).drop("_known"))
 
 
-def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """One ``csv_uploads`` row per upload with counts, status and the ordered error list.
-
-    Rejected files (any fatal record) insert nothing; the rest de-duplicate
-    against the ledger and against earlier accepted files.
-    """
-    by_file = flagged.withColumn("_file_rejected",
-                                 F.max(F.col("fatal").isNotNull()).over(Window.partitionBy("upload_id")))
-    per_file = (by_file.groupBy("upload_id").agg(
+def file_outcomes(uploads: DataFrame, flagged: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """One ``csv_uploads`` row per upload with counts, status and the ordered error list, as each file alone decides them."""
+    per_file = (flagged.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(~F.col("malformed") & (F.size("errors") > 0)).alias("_with_errors"),
         F.count_if(is_clean()).alias("_clean"),
@@ -98,9 +92,6 @@ def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: d
         F.array_sort(F.collect_list(F.when(~F.col("malformed") & (F.size("errors") > 0),
                                            F.struct(F.col("record_no").alias("row"), "errors",
                                                     F.lit(None).cast("string").alias("fatal"))))).alias("_errs")))
-    accepted_rows = normalized(by_file.filter(~F.col("_file_rejected")))
-    inserted = (first_occurrences(accepted_rows, ledger)
-                .groupBy(F.col("source_file_id").alias("upload_id")).agg(F.count(F.lit(1)).alias("_inserted")))
     is_rejected = F.col("_fatal").isNotNull()
     total = F.coalesce("total_rows", F.lit(0))
     with_errors = F.coalesce("_with_errors", F.lit(0))
@@ -113,30 +104,43 @@ def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: d
     fatal_entry = F.struct(F.col("_fatal.record_no").alias("row"), F.array().cast("array<string>").alias("errors"),
                            F.col("_fatal.fatal").alias("fatal"))
     errors = F.coalesce(F.col("_errs"), F.array().cast("array<struct<row:int,errors:array<string>,fatal:string>>"))
-    out = (uploads.select("upload_id", "user_id", "filename", "created_at")
-           .join(per_file, "upload_id", "left")
-           .join(inserted, "upload_id", "left")
-           .select("upload_id", "user_id", "filename", status.alias("status"),
-                   total.cast("int").alias("total_rows"), processed.cast("int").alias("processed_rows"),
-                   invalid.cast("int").alias("invalid_rows"),
-                   F.when(is_rejected, F.lit(0)).otherwise(F.coalesce("_inserted", F.lit(0))).cast("int")
-                   .alias("inserted_rows"),
-                   F.when(is_rejected, F.concat(errors, F.array(fatal_entry))).otherwise(errors).alias("errors"),
-                   "created_at"))
-    return out.withColumn("completed_at", F.lit(as_of).cast("timestamp"))
+    return (uploads.select("upload_id", "user_id", "filename", "created_at")
+            .join(per_file, "upload_id", "left")
+            .select("upload_id", "user_id", "filename", status.alias("status"),
+                    total.cast("int").alias("total_rows"), processed.cast("int").alias("processed_rows"),
+                    invalid.cast("int").alias("invalid_rows"),
+                    F.when(is_rejected, F.concat(errors, F.array(fatal_entry))).otherwise(errors).alias("errors"),
+                    "created_at", F.lit(as_of).cast("timestamp").alias("completed_at")))
+
+
+def accepted(flagged: DataFrame) -> DataFrame:
+    """Normalised rows of the files without a fatal record."""
+    rejected = flagged.filter(F.col("fatal").isNotNull()).select(F.col("upload_id").alias("source_file_id")).distinct()
+    return normalized(flagged).join(rejected, "source_file_id", "left_anti")
+
+
+def outcomes(uploads: DataFrame, flagged: DataFrame, ledger: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """``file_outcomes`` with ``inserted_rows``.
+
+    Rejected files (any fatal record) insert nothing; the rest de-duplicate
+    against the ledger and against earlier accepted files.
+    """
+    inserted = (first_occurrences(accepted(flagged), ledger)
+                .groupBy(F.col("source_file_id").alias("upload_id")).agg(F.count(F.lit(1)).alias("_inserted")))
+    return (file_outcomes(uploads, flagged, as_of).join(inserted, "upload_id", "left")
+            .select("upload_id", "user_id", "filename", "status", "total_rows", "processed_rows", "invalid_rows",
+                    F.coalesce("_inserted", F.lit(0)).cast("int").alias("inserted_rows"), "errors", "created_at", "completed_at"))
 
 
 def inserted_rows(flagged: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
     """The ledger rows that importing the files of ``flagged`` adds, with the ``record_no`` each came from."""
-    rejected = flagged.filter(F.col("fatal").isNotNull()).select(F.col("upload_id").alias("source_file_id")).distinct()
-    accepted = normalized(flagged).join(rejected, "source_file_id", "left_anti")
-    return ledger_rows(first_occurrences(accepted, ledger), run_at)
+    return ledger_rows(first_occurrences(accepted(flagged), ledger), run_at)
 
 
-def ledger_rows(new_rows: DataFrame, run_at: datetime) -> DataFrame:
-    """Inserted upload rows as ledger rows: deterministic ids, fee 0, the upload as source."""
+def ledger_rows(new_rows: DataFrame, run_at: datetime, *others: str) -> DataFrame:
+    """Inserted upload rows as ledger rows: deterministic ids, fee 0, the upload as source. ``others`` names columns to keep."""
     return new_rows.select(
         uuid_from(F.col("source_file_id"), F.col("record_no")).alias("id"), "user_id", "external_tx_id",
         "token_symbol", "tx_type", "amount", F.lit(0).cast("decimal(38,18)").alias("fee"), "occurred_at",
         "source_file_id", F.lit(run_at).alias("created_at"), F.lit(run_at).alias("updated_at"),
-        signed_amount().alias("signed_amount"), "record_no")
+        signed_amount().alias("signed_amount"), "record_no", *others)

@@ -62,3 +62,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 HOLDINGS = _struct(("user_id", S), ("token_symbol", S), ("total_amount", QTY))
+
+# Audit rows of transactions that an import adds or takes back, and the outcome of each imported file.
+IMPORT_AUDIT = _struct(("seq", LONG), ("user_id", S), ("entity_type", S), ("entity_id", S), ("action", S), ("metadata", S),
+                       ("created_at", TS), ("source_file_id", S), ("record_no", INT))
+FILE_OUTCOMES = _struct(("upload_id", S), ("user_id", S), ("filename", S), ("status", S), ("total_rows", INT), ("processed_rows", INT),
+                        ("invalid_rows", INT), ("errors", T.ArrayType(_struct(("row", INT), ("errors", T.ArrayType(S)), ("fatal", S)))),
+                        ("created_at", TS), ("completed_at", TS))

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over landed change, price and upload files.
+"""Structured Streaming jobs over landed change and price files.
 
 Each job takes a streaming DataFrame (a file stream over the landing folder).
 Change, audit and price streams keep per-key state in Spark's state store
@@ -24,18 +24,15 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.ledger import signed_amount
 from ledgerlake.operators import changes as C
-from ledgerlake.operators import imports as I
 from ledgerlake.operators import prices as P
 from ledgerlake.operators import valuation as V
 from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import SCHEMAS, USD
 from ledgerlake.session import state_root
-from ledgerlake.sources import uploads as U
 from ledgerlake.streaming.store import BatchStore
 
 
-
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None, output_mode: str = "append"):
     """Start ``stream`` with ``handler`` per micro-batch; with the default trigger, wait until all input is done."""
@@ -48,60 +45,6 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
-class HoldingsStream:
-    """Holdings kept current from a stream of ledger changes.
-
-    The stream keeps each ``seq`` once (streaming de-duplication) and folds
-    the deltas into one state entry per holding in Spark's state store: the
-    summed delta and the kind of the newest event. Each micro-batch emits only
-    the holdings it changed, which are appended per batch; the current table
-    is the base holdings combined with the newest entry of every changed key.
-    A holding is absent when its newest event is a delete that left exactly
-    zero. Neither the base nor unchanged holdings are rewritten per batch.
-    """
-
-    DELTAS = T.StructType([
-        T.StructField("user_id", T.StringType()), T.StructField("token_symbol", T.StringType()),
-        T.StructField("delta", T.DecimalType(38, 18)), T.StructField("last_kind", T.StringType()),
-        T.StructField("last_pos", T.LongType()), T.StructField("batch", T.LongType())])
-
-    def __init__(self, spark: SparkSession, state_dir: str, base_holdings: DataFrame):
-        self.spark = spark
-        self.store = BatchStore(spark, state_dir)
-        self.base = base_holdings
-
-    def aggregate(self, changes: DataFrame) -> DataFrame:
-        """The streaming aggregate of deltas per holding, to run in update mode."""
-        deltas = C.holding_deltas(changes.dropDuplicates(["seq"]), deduplicate=False)
-        return (deltas.groupBy("user_id", "token_symbol")
-                .agg(F.sum("delta").cast("decimal(38,18)").alias("delta"),
-                     F.max_by("kind", C.event_position()).alias("last_kind"),
-                     F.max(C.event_position()).alias("last_pos")))
-
-    def handle(self, changed: DataFrame, batch_id: int) -> None:
-        self.store.begin()
-        self.store.write("deltas", changed.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        self.store.commit(batch_id)
-
-    def run(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return run_stream(self.aggregate(changes), self.handle, checkpoint, trigger, output_mode="update")
-
-    def current(self) -> DataFrame:
-        """Published holdings: base plus changes, without keys whose newest event deleted them to zero."""
-        newest = (self.store.appended_all("deltas", self.DELTAS)
-                  .groupBy("user_id", "token_symbol")
-                  .agg(F.max_by(F.struct("delta", "last_kind"), "batch").alias("_d")))
-        base = self.base.select("user_id", "token_symbol", F.col("total_amount").alias("_base"))
-        zero = F.lit(0).cast("decimal(37,18)")
-        # Both operands are narrowed to 37 digits so the sum keeps all 18 places.
-        total = (F.coalesce(F.col("_base").cast("decimal(37,18)"), zero)
-                 + F.coalesce(F.col("_d.delta").cast("decimal(37,18)"), zero)).cast("decimal(38,18)")
-        return (base.join(newest, ["user_id", "token_symbol"], "full_outer")
-                .select("user_id", "token_symbol", total.alias("total_amount"), F.col("_d.last_kind").alias("_k"))
-                .filter(~(F.coalesce(F.col("_k") == "del", F.lit(False)) & (F.col("total_amount") == 0)))
-                .drop("_k"))
-
-
 class LedgerMirrorStream:
     """A current copy of the ledger maintained from the change stream.
 
@@ -214,73 +157,6 @@ class PriceHistoryStream:
         return self.store.appended_all("prices", PRICE_ROWS)
 
 
-FILE_STATS = T.StructType([
-    T.StructField("upload_id", T.StringType()), T.StructField("total_rows", T.LongType()),
-    T.StructField("_with_errors", T.LongType()), T.StructField("_clean", T.LongType()),
-    T.StructField("_rejected", T.BooleanType())])
-UPLOAD_ROWS = T.StructType([
-    T.StructField("source_file_id", T.StringType()), T.StructField("record_no", T.IntegerType()),
-    T.StructField("user_id", T.StringType()), T.StructField("external_tx_id", T.StringType()),
-    T.StructField("token_symbol", T.StringType()), T.StructField("tx_type", T.StringType()),
-    T.StructField("amount", T.DecimalType(38, 18)), T.StructField("occurred_at", T.TimestampType()),
-    T.StructField("created_at", T.TimestampType())])
-UPLOADS = T.StructType([
-    T.StructField("upload_id", T.StringType()), T.StructField("user_id", T.StringType()),
-    T.StructField("filename", T.StringType()), T.StructField("created_at", T.TimestampType())])
-
-
-class UploadImportStream:
-    """CSV uploads imported as they land, with the outcomes of the batch import.
-
-    Each file's own checks do not depend on other files and are stored once
-    per upload id, so a file is never imported twice. Which keyed rows are new
-    does depend on earlier files, so it is settled over all accepted rows in
-    creation order whenever outcomes are published.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, tokens: DataFrame, ledger: DataFrame):
-        self.store = BatchStore(spark, state_dir)
-        self.tokens = tokens
-        self.ledger = ledger
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.begin()
-        known = self.store.appended("uploads", batch_id, UPLOADS).select("upload_id")
-        files = batch.dropDuplicates(["upload_id"]).join(known, "upload_id", "left_anti")
-        flagged = I.flag_poison(I.checked(U.records(files)), self.tokens).persist()
-        stats = flagged.groupBy("upload_id").agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(~F.col("malformed") & (F.size("errors") > 0)).alias("_with_errors"),
-            F.count_if(I.is_clean()).alias("_clean"),
-            F.max(F.col("fatal").isNotNull()).alias("_rejected"))
-        rejected = stats.filter("_rejected").select(F.col("upload_id").alias("source_file_id"))
-        accepted = I.normalized(flagged).join(rejected, "source_file_id", "left_anti")
-        self.store.write("uploads", files.select(*[f.name for f in UPLOADS.fields]), batch_id)
-        self.store.write("stats", stats, batch_id)
-        self.store.write("rows", accepted, batch_id)
-        flagged.unpersist()
-        self.store.commit(batch_id)
-
-    def outcomes(self) -> DataFrame:
-        uploads = self.store.appended_all("uploads", UPLOADS)
-        stats = self.store.appended_all("stats", FILE_STATS)
-        rows = self.store.appended_all("rows", UPLOAD_ROWS)
-        inserted = (I.first_occurrences(rows, self.ledger)
-                    .groupBy(F.col("source_file_id").alias("upload_id")).agg(F.count(F.lit(1)).alias("_inserted")))
-        rejected = F.coalesce(F.col("_rejected"), F.lit(False))
-        errs = F.coalesce(F.col("_with_errors"), F.lit(0))
-        clean = F.coalesce(F.col("_clean"), F.lit(0))
-        status = (F.when(rejected, F.lit("FAILED")).when(errs == 0, F.lit("COMPLETED"))
-                  .when(clean > 0, F.lit("PARTIAL")).otherwise(F.lit("FAILED")))
-        return (uploads.join(stats, "upload_id", "left").join(inserted, "upload_id", "left")
-                .select("upload_id", status.alias("status"),
-                        F.coalesce("total_rows", F.lit(0)).cast("int").alias("total_rows"),
-                        F.when(rejected, 0).otherwise(clean).cast("int").alias("processed_rows"),
-                        F.when(rejected, errs + 1).otherwise(errs).cast("int").alias("invalid_rows"),
-                        F.when(rejected, 0).otherwise(F.coalesce("_inserted", F.lit(0))).cast("int")
-                        .alias("inserted_rows")))
-
-
 SNAPSHOT = T.StructType([
     T.StructField("snapshot_at", T.TimestampType()), T.StructField("user_id", T.StringType()),
     T.StructField("rank", T.IntegerType()), T.StructField("total_value_usd", USD),

@@ -65,8 +65,8 @@ class BatchStore:
         row = self._commits().filter(F.col("batch") == batch_id).first()
         return self.spark.read.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={row['attempt']}")
 
-    def appended(self, name: str, before: int, schema) -> DataFrame:
-        """Union of the output ``name`` of every committed batch below ``before``."""
+    def appended(self, name: str, before: int, schema, after: int = -1) -> DataFrame:
+        """Union of the output ``name`` of every committed batch above ``after`` and below ``before``."""
         log = self._commits()
         empty = self.spark.createDataFrame([], schema)
         if log is None:
@@ -75,8 +75,8 @@ class BatchStore:
             parts = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
         except AnalysisException:
             return empty
-        keep = log.filter(F.col("batch") < before)
-        return (parts.join(F.broadcast(keep), ["batch", "attempt"], "left_semi")
+        keep = log.filter((F.col("batch") < before) & (F.col("batch") > after))
+        return (parts.filter((F.col("batch") < before) & (F.col("batch") > after)).join(F.broadcast(keep), ["batch", "attempt"], "left_semi")
                 .select(*[f.name for f in schema.fields]))
 
     def newest(self, name: str, schema, before: int | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir
@@ -15,6 +17,8 @@ from ledgerlake.plans import changes, imports, prices
 from ledgerlake.schemas import SCHEMAS
 from ledgerlake.sources.tables import Tables
 from ledgerlake.streaming import jobs
+from ledgerlake.streaming.holdings import HoldingsStream, with_numbers
+from ledgerlake.streaming.uploads import UploadImportStream
 
 
 def land(spark, df, folder, parts, seed):
@@ -46,7 +50,7 @@ def test_stream_holdings_equals_batch(spark, dataset):
     root = data_dir(dataset)
     t = Tables(spark, root)
     base = compute_holdings(valid_ledger(t.transactions))
-    job = run_twice(spark, "ledger_changes", t.ledger_changes, lambda state: jobs.HoldingsStream(spark, state, base))
+    job = run_twice(spark, "ledger_changes", t.ledger_changes, lambda state: HoldingsStream(spark, state, base, fold_every=4))
     expected = changes.apply_holding_changes(spark, root)
     assert_same_rows(job.current().collect(), expected.collect())
 
@@ -75,13 +79,57 @@ def test_stream_price_history_equals_batch(spark):
     assert_same_rows(job.current().collect(), prices.refresh_prices(spark, root).collect())
 
 
-def test_stream_import_uploads_equals_batch(spark):
-    root = data_dir("sf0.01")
+def test_seen_numbers_fold_into_ranges():
+    ranges = with_numbers([], [5, 3, 4, 9])
+    assert ranges == [(3, 5), (9, 9)]
+    assert with_numbers(ranges, [6, 8, 7, 4]) == [(3, 9)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stream_import_uploads_equals_batch(spark, dataset):
+    """Newest files first, some of them twice, across a restart: all written outputs are those of the batch import."""
+    root = data_dir(dataset)
     t = Tables(spark, root)
-    job = run_twice(spark, "upload_files", t.upload_files,
-                    lambda state: jobs.UploadImportStream(spark, state, t.tokens, t.transactions),
-                    lambda j: j.handle)
-    assert_same_rows(job.outcomes().collect(), imports.import_uploads(spark, root).collect())
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    files = t.upload_files.withColumn("late", F.percent_rank().over(Window.orderBy(F.desc("created_at"), "upload_id")))
+    for low, high in ((0, 0.3), (0.2, 0.6), (0.6, 1.1)):
+        land(spark, files.filter((F.col("late") >= low) & (F.col("late") < high)).drop("late"), landing, 2, 1)
+        job = UploadImportStream(spark, f"{work}/state", t.tokens, t.transactions, fold_every=2)
+        job.run(stream_of(spark, "upload_files", landing), f"{work}/checkpoint")
+    outcomes = imports.upload_outcomes(spark, root).drop("completed_at")
+    assert_same_rows(job.outcomes().select(*outcomes.columns).collect(), outcomes.collect())
+    rows = imports.new_ledger_rows(spark, root).persist()
+    assert_same_rows(job.ledger_rows().select(*rows.columns).collect(), rows.collect())
+    both = valid_ledger(t.transactions).select("user_id", "token_symbol", "signed_amount").unionByName(
+        rows.select("user_id", "token_symbol", "signed_amount"))
+    assert_same_rows(job.holdings().collect(), compute_holdings(both).collect())
+    audit = job.audit_rows()
+    withdrawn = audit.filter("action = 'DELETE'").select("entity_id")
+    standing = audit.join(withdrawn, "entity_id", "left_anti")
+    expected = imports.upload_audit_rows(spark, root)
+    assert_same_rows(standing.select(*expected.columns).collect(), expected.collect())
+
+
+def test_an_older_file_takes_its_transactions_back(spark):
+    """All rows are made up for this test."""
+    tokens = spark.createDataFrame([(s, s, s, s, 18, True, datetime(2025, 1, 1)) for s in ("AAA", "BBB")], SCHEMAS["tokens"])
+    old = ("t0", "u1", "known", "AAA", "BUY", Decimal(5), None, datetime(2025, 1, 1), None, datetime(2025, 1, 1), datetime(2025, 1, 1))
+    ledger = spark.createDataFrame([old], SCHEMAS["transactions"])
+    head = "external_tx_id,token_symbol,tx_type,amount,occurred_at\n"
+    line = lambda key, token, amount: f"{key},{token},BUY,{amount},2025-02-01T00:00:00Z\n"
+    newer = ("f2", "u1", "b.csv", datetime(2025, 3, 2), head + line("x", "BBB", 7) + line("known", "AAA", 9) + line("", "AAA", 1))
+    older = ("f1", "u1", "a.csv", datetime(2025, 3, 1), head + line("x", "AAA", 2) + line("x", "AAA", 3))
+    work = tempfile.mkdtemp(prefix="stream-")
+    expected = [{("AAA", 6), ("BBB", 7)}, {("AAA", 8)}, {("AAA", 8)}]
+    for files, balances in zip(([newer], [older], [newer, older]), expected):
+        land(spark, spark.createDataFrame(files, SCHEMAS["upload_files"]), f"{work}/landing", 1, 1)
+        job = UploadImportStream(spark, f"{work}/state", tokens, ledger)
+        job.run(stream_of(spark, "upload_files", f"{work}/landing"), f"{work}/checkpoint")
+        assert {(r.token_symbol, int(r.total_amount)) for r in job.holdings().collect()} == balances
+    assert {r.upload_id: r.inserted_rows for r in job.outcomes().collect()} == {"f1": 1, "f2": 1}
+    assert sorted((r.action, r.source_file_id, r.record_no) for r in job.audit_rows().collect()) == [
+        ("CREATE", "f1", 1), ("CREATE", "f2", 1), ("CREATE", "f2", 3), ("DELETE", "f2", 1)]
 
 
 def test_stream_valuations_rank_the_newest_prices(spark):
