@@ -38,10 +38,14 @@ class FoldedTable:
         last = self.store.committed()
         return self.merge(self.first.select(*self.schema.names)) if last is None else self.merge(self._rows(last))
 
+    def changes(self, after: int, last: int) -> DataFrame:
+        """Rows changed by the batches after ``after`` up to ``last``."""
+        return self.store.appended(f"{self.name}_changes", last + 1, self.schema, after=after)
+
     def _rows(self, last: int) -> DataFrame:
         """The newest full version up to the batch ``last``, and all changes after it."""
         if last < 0:
             return self.first.select(*self.schema.names)
         full = last - last % self.every
         version = self.store.appended(self.name, full + 1, self.schema, after=full - 1)
-        return version.unionByName(self.store.appended(f"{self.name}_changes", last + 1, self.schema, after=full))
+        return version.unionByName(self.changes(full, last))

@@ -16,7 +16,6 @@ with the number of distinct event keys.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +23,8 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.ledger import signed_amount
 from ledgerlake.operators import changes as C
-from ledgerlake.operators import prices as P
-from ledgerlake.operators import valuation as V
-from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import SCHEMAS, USD
-from ledgerlake.session import state_root
 from ledgerlake.streaming.store import BatchStore
 
 
@@ -155,90 +150,3 @@ class PriceHistoryStream:
 
     def current(self) -> DataFrame:
         return self.store.appended_all("prices", PRICE_ROWS)
-
-
-SNAPSHOT = T.StructType([
-    T.StructField("snapshot_at", T.TimestampType()), T.StructField("user_id", T.StringType()),
-    T.StructField("rank", T.IntegerType()), T.StructField("total_value_usd", USD),
-    T.StructField("pct_gain_24h", USD)])
-HISTORY = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("total_value_usd", USD),
-    T.StructField("total_value_change_24h", USD), T.StructField("calculated_at", T.TimestampType())])
-
-
-class ValuationStream:
-    """Revalue and re-rank every time prices land.
-
-    Per micro-batch that brings new price rows: append them, value every user's holdings
-    at the newest price at or before the valuation time, append the values to
-    the history, upsert the latest-value table and append a leaderboard
-    snapshot. The valuation time is the batch's latest fetch time; a late batch
-    is valued a microsecond after the previous snapshot, so every snapshot has
-    a time of its own. Batches run one after another, in order.
-
-    ``holdings`` is called for every batch, so a long-running stream values the
-    balances of that moment.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, holdings: Callable[[], DataFrame], tokens: DataFrame,
-                 token_prices: DataFrame, portfolio_values: DataFrame):
-        self.spark = spark
-        self.store = BatchStore(spark, state_dir)
-        state_root(spark)
-        self.holdings = holdings
-        self.tokens = tokens
-        self.token_prices = token_prices.select("token_symbol", "price_usd", "source", "fetched_at")
-        self.portfolio_values = portfolio_values.select(*[f.name for f in HISTORY.fields])
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.begin()
-        as_of_row = batch.agg(F.max("fetched_at")).first()
-        if as_of_row is None or as_of_row[0] is None:
-            self.store.commit(batch_id)
-            return
-        as_of: datetime = as_of_row[0]
-        earlier = self.store.appended("snapshots", batch_id, SNAPSHOT).agg(F.max("snapshot_at")).first()[0]
-        if earlier is not None and earlier >= as_of:
-            as_of = earlier + timedelta(microseconds=1)
-        seen = self.store.appended("prices", batch_id, PRICE_ROWS)
-        stored = self.token_prices.unionByName(seen)
-        fresh = (new_price_rows(batch, self.tokens)
-                 .join(stored.select("token_symbol", "fetched_at"), ["token_symbol", "fetched_at"], "left_anti")
-                 .groupBy("token_symbol", "fetched_at").agg(F.max("price_usd").alias("price_usd"))
-                 .withColumn("source", F.lit("coingecko")))
-        fresh = fresh.select(*[f.name for f in PRICE_ROWS.fields]).checkpoint(eager=True)
-        if fresh.isEmpty():
-            self.store.commit(batch_id)
-            return
-        prices = stored.unionByName(fresh)
-        history = self.portfolio_values.unionByName(self.store.appended("history", batch_id, HISTORY))
-        values = V.with_gain(V.value_portfolios(self.holdings(), P.latest_prices(prices, as_of)), history, as_of)
-        self.store.write("prices", fresh, batch_id)
-        self.store.write("values", values, batch_id)
-        values = self.store.current("values", batch_id)
-        self.store.write("history", values.select("user_id", "total_value_usd",
-                                                  F.lit(None).cast(USD).alias("total_value_change_24h"),
-                                                  F.lit(as_of).alias("calculated_at")), batch_id)
-        snapshot = dense_rank_desc(values, "total_value_usd", checkpoint=False).select(
-            F.lit(as_of).alias("snapshot_at"), "user_id", "rank", "total_value_usd", "pct_gain_24h")
-        self.store.write("snapshots", snapshot, batch_id)
-        self.store.write("latest", V.merge_latest(self._latest_before(batch_id), values.select(
-            "user_id", "total_value_usd"), as_of), batch_id)
-        self.store.commit(batch_id)
-
-    LATEST = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("total_value_usd", USD),
-                           T.StructField("pct_gain_24h", USD), T.StructField("calculated_at", T.TimestampType())])
-
-    def _latest_before(self, batch_id: int) -> DataFrame:
-        if not self.store.has("latest", batch_id):
-            stored = V.latest_values(self.portfolio_values)
-            return stored.select("user_id", F.col("total_value_usd").alias("old_value"),
-                                 F.col("total_value_change_24h").alias("pct_gain_24h"),
-                                 F.col("calculated_at").alias("old_at"))
-        return self.store.newest("latest", self.LATEST, batch_id).select(
-            "user_id", F.col("total_value_usd").alias("old_value"), "pct_gain_24h",
-            F.col("calculated_at").alias("old_at"))
-
-    def current_board(self) -> DataFrame:
-        """Rows of the newest snapshot written by the stream."""
-        return self.store.newest("snapshots", SNAPSHOT)

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir
 from ledgerlake.operators.ledger import compute_holdings, valid_ledger
+from ledgerlake.operators.prices import latest_prices
+from ledgerlake.operators.ranking import dense_rank_desc
+from ledgerlake.operators.valuation import value_portfolios, with_gain
 from ledgerlake.plans import changes, imports, prices
 from ledgerlake.schemas import SCHEMAS
 from ledgerlake.sources.tables import Tables
 from ledgerlake.streaming import jobs
 from ledgerlake.streaming.holdings import HoldingsStream, with_numbers
 from ledgerlake.streaming.uploads import UploadImportStream
+from ledgerlake.streaming.valuations import SNAPSHOT, ValuationStream, fixed_balances
 
 
 def land(spark, df, folder, parts, seed):
@@ -132,51 +136,42 @@ def test_an_older_file_takes_its_transactions_back(spark):
         ("CREATE", "f1", 1), ("CREATE", "f2", 1), ("CREATE", "f2", 3), ("DELETE", "f2", 1)]
 
 
-def test_stream_valuations_rank_the_newest_prices(spark):
+def test_stream_valuations_equal_full_ones(spark):
+    """The last of many small steps gives the values, ranks, gains and latest values of one valuation of everything."""
     root = data_dir("sf0.01")
     t = Tables(spark, root)
+    holdings = compute_holdings(valid_ledger(t.transactions)).persist()
+    balances = fixed_balances(spark, tempfile.mkdtemp(prefix="balances-"), holdings)
     job = run_twice(spark, "price_payloads", t.price_payloads,
-                    lambda state: jobs.ValuationStream(spark, state, lambda: compute_holdings(valid_ledger(t.transactions)),
-                                                       t.tokens, t.token_prices, t.portfolio_values),
-                    lambda j: j.handle)
+                    lambda state: ValuationStream(spark, state, balances, t.tokens, t.token_prices, t.portfolio_values), lambda j: j.handle)
     board = job.current_board()
     newest = board.agg(F.max("snapshot_at")).first()[0]
-    assert board.select("snapshot_at").distinct().count() == 1
-    # Gains depend on the history earlier batches appended, so values and ranks are compared.
-    expected = prices.run_valuation_cycle(spark, root, as_of=newest).select("user_id", "rank", "total_value_usd")
-    assert_same_rows(board.select("user_id", "rank", "total_value_usd").collect(), expected.collect())
-
-
-def test_stream_valuations_after_a_batch_without_new_prices(spark):
-    root = data_dir("sf0.01")
-    t = Tables(spark, root)
-    work = tempfile.mkdtemp(prefix="stream-")
-    landing, checkpoint, state = (os.path.join(work, p) for p in ("landing", "checkpoint", "state"))
-    first, second = t.price_payloads.randomSplit([0.5, 0.5], seed=5)
-    for rows in (first, first, second):
-        land(spark, rows, landing, 1, 1)
-        job = jobs.ValuationStream(spark, state, lambda: compute_holdings(valid_ledger(t.transactions)), t.tokens,
-                                   t.token_prices, t.portfolio_values)
-        jobs.run_stream(stream_of(spark, "price_payloads", landing), job.handle, checkpoint)
-    latest = job.store.newest("latest", jobs.ValuationStream.LATEST)
-    board = job.current_board()
-    assert latest.count() >= board.count() > 0
-
-
-def test_a_late_price_batch_gets_a_snapshot_of_its_own_over_current_holdings(spark):
-    """All rows are made up for this test."""
-    tokens = spark.createDataFrame([("t1", "AAA", "Token", "token-a", 18, True, datetime(2025, 1, 1))], SCHEMAS["tokens"])
+    seen = t.token_prices.unionByName(job.store.appended_all("prices", SCHEMAS["token_prices"]))
+    values = value_portfolios(holdings, latest_prices(seen, newest))
+    history = t.portfolio_values.unionByName(job.store.appended_all("history", SCHEMAS["portfolio_values"]))
+    expected = dense_rank_desc(with_gain(values, history, newest), "total_value_usd", checkpoint=False)
+    columns = ["user_id", "rank", "total_value_usd", "pct_gain_24h"]
+    assert_same_rows(board.select(columns).collect(), expected.select(columns).collect())
+    latest = {r.user_id: r for r in job.latest_values().collect()}
+    assert all(latest[r.user_id].total_value_usd == r.total_value_usd for r in board.collect())
+    assert all(latest[r.user_id].pct_gain_24h == r.pct_gain_24h for r in board.filter("pct_gain_24h is not null").collect())
+
+
+def test_valuations_follow_prices_and_balances(spark):
+    """A late batch, a batch that repeats prices, and a purchase in between. All rows are made up for this test."""
+    tokens = spark.createDataFrame([(s, s, "Token", f"token-{s.lower()}", 18, True, datetime(2025, 1, 1)) for s in ("AAA", "BBB")], SCHEMAS["tokens"])
     empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("token_prices", "portfolio_values")}
-    amounts = iter((2, 2, 3))
-    job = jobs.ValuationStream(
-        spark, tempfile.mkdtemp(prefix="stream-"),
-        lambda: spark.sql(f"SELECT 'u1' AS user_id, 'AAA' AS token_symbol, CAST({next(amounts)} AS DECIMAL(38,18)) AS total_amount"),
-        tokens, empty["token_prices"], empty["portfolio_values"])
-    for batch, (hour, price) in enumerate([(12, 5), (11, 7), (10, 9)]):
-        body = f'{{"token-a": {{"usd": {price}}}}}'
-        job.handle(spark.createDataFrame([(datetime(2025, 6, 1, hour), body)], SCHEMAS["price_payloads"]), batch)
-    snapshots = job.store.appended_all("snapshots", jobs.SNAPSHOT).orderBy("snapshot_at").collect()
-    assert [int(r.total_value_usd) for r in snapshots] == [10, 10, 15]  # always at the price of 12:00
-    assert len({r.snapshot_at for r in snapshots}) == 3
-    history = job.store.appended_all("history", jobs.HISTORY)
-    assert history.count() == history.select("user_id", "calculated_at").distinct().count() == 3
+    held = spark.sql("SELECT 'u1' AS user_id, 'AAA' AS token_symbol, CAST(2 AS DECIMAL(38,18)) AS total_amount")
+    stream = HoldingsStream(spark, tempfile.mkdtemp(prefix="balances-"), held)
+    buy = lambda k: spark.sql(f"SELECT {k}L AS seq, 'u1' AS user_id, 'BBB' AS token_symbol, CAST({k} AS DECIMAL(38,18)) AS delta, 'add' AS kind, 0 AS step")
+    stream.handle(buy(1), 0)
+    job = ValuationStream(spark, tempfile.mkdtemp(prefix="stream-"), stream.holdings, tokens, empty["token_prices"], empty["portfolio_values"])
+    body = lambda a, b: f'{{"token-aaa": {{"usd": {a}}}, "token-bbb": {{"usd": {b}}}}}'
+    for batch, (day, hour, text) in enumerate([(1, 12, body(5, 1)), (1, 11, body(7, 7)), (1, 12, body(5, 1)), (2, 13, body(6, 1))]):
+        if batch == 3:
+            stream.handle(buy(4), 1)
+        job.handle(spark.createDataFrame([(datetime(2025, 6, day, hour), text)], SCHEMAS["price_payloads"]), batch)
+    snapshots = job.store.appended_all("snapshots", SNAPSHOT).orderBy("snapshot_at").collect()
+    assert [int(r.total_value_usd) for r in snapshots] == [11, 11, 17]  # 2 x 5 + 1, unmoved by late prices, then 2 x 6 + 5
+    assert [r.pct_gain_24h and round(float(r.pct_gain_24h), 2) for r in snapshots] == [None, None, 54.55]
+    assert [(int(r.total_value_usd), r.pct_gain_24h) for r in job.latest_values().collect()] == [(17, snapshots[2].pct_gain_24h)]
