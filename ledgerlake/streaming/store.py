@@ -32,7 +32,7 @@ class BatchStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(f"{self.root}/_commits")
+            log = self.spark.read.schema("batch long, attempt string").parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
         return log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
@@ -72,7 +72,9 @@ class BatchStore:
         if log is None:
             return empty
         try:
-            parts = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+            places = T.StructType([T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+            parts = self.spark.read.schema(T.StructType([*(f for f in schema.fields if f.name not in places.names), *places.fields])) \
+                .option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
         except AnalysisException:
             return empty
         keep = log.filter((F.col("batch") < before) & (F.col("batch") > after))

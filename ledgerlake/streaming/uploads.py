@@ -2,22 +2,20 @@
 
 Two streams follow each other. The first reads files: each is parsed and judged
 by itself, and its outcome and accepted rows are stored. The second settles who
-owns an external id. It keeps the first row per user and external id in keyed
-state, where a file's place is set by when it was created, never by when it
-arrived. When an older file arrives late, its row takes the id over, and the
-newer file's row is withdrawn from the ledger and the holdings.
+owns an external id. It keeps the first row per user and external id in the
+state store, where a file's place is set by when it was created, never by when
+it arrived. When an older file arrives late, its row takes the id over, and the
+newer file's row is withdrawn from the ledger and the holdings. Only ids that
+come a second time are looked up among the rows published before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.operators import changes as C
 from ledgerlake.operators import imports as I
@@ -30,39 +28,23 @@ from ledgerlake.streaming.folded import FOLD_EVERY, FoldedTable
 from ledgerlake.streaming.jobs import run_stream
 from ledgerlake.streaming.store import BatchStore
 
-# An accepted row in plain types, beginning with its place among all rows.
-RECORD = {"created": "long", "source_file_id": "string", "record_no": "integer", "external_tx_id": "string", "token_symbol": "string",
-          "tx_type": "string", "amount": "string", "occurred": "long"}
-PLACE = 3  # columns that order it
-
-
-def _columns(**types: str) -> T.StructType:
-    schema = T.StructType()
-    for name, kind in types.items():
-        schema.add(name, kind)
-    return schema
-
-
-KEYED = _columns(user_id="string", key="string", **RECORD)
+# An accepted row, beginning with its place among all rows.
+RECORD = T.StructType([T.StructField("created_at", T.TimestampType()), T.StructField("source_file_id", T.StringType()),
+                       T.StructField("record_no", T.IntegerType()),
+                       *(TX_IMAGE[n] for n in ("external_tx_id", "token_symbol", "tx_type", "amount", "occurred_at"))])
+KEYED = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("key", T.StringType()), *RECORD.fields])
 CHANGES = T.StructType([T.StructField("change", T.IntegerType()), *TX_IMAGE.fields, T.StructField("record_no", T.IntegerType())])
 BALANCES = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("token_symbol", T.StringType()),
                          T.StructField("total_amount", T.DecimalType(38, 18)), T.StructField("n_rows", T.LongType())])
 
-def owners(rows: DataFrame) -> DataFrame:
-    """Changes of who owns a key, from a stream of keyed rows: 1 for the row that takes it, -1 for the one that loses it.
+def _key() -> Column:
+    """What a row is the only one of for its user: its external id, or the row itself, which is always new."""
+    return F.coalesce("external_tx_id", F.concat_ws("\u001f", F.lit(""), "source_file_id", "record_no"))
 
-    A row that comes again, or after an older one, changes nothing.
-    """
-    def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = tuple(state.get) if state.exists else None
-        first = min((r for f in frames for r in f.drop(columns=["user_id", "key"]).itertuples(index=False, name=None)), key=lambda r: r[:PLACE])
-        if held is None or first[:PLACE] < held[:PLACE]:
-            state.update(first)
-            changed = [(1, key[0], *first)] + ([(-1, key[0], *held)] if held else [])
-            yield pd.DataFrame(changed, columns=["change", "user_id", *RECORD])
 
-    return rows.groupBy("user_id", "key").applyInPandasWithState(
-        settle, _columns(change="integer", user_id="string", **RECORD), _columns(**RECORD), "append", GroupStateTimeout.NoTimeout)
+def owners(rows: DataFrame) -> DataFrame:
+    """The first row of every key that a micro-batch touches, and how often the key has come; to run in update mode."""
+    return rows.groupBy("user_id", "key").agg(F.min(F.struct(*RECORD.names)).alias("owner"), F.count(F.lit(1)).alias("n"))
 
 
 class UploadImportStream:
@@ -89,7 +71,7 @@ class UploadImportStream:
         """Start both streams; with the default trigger, wait until all input is done."""
         first = run_stream(uploads.dropDuplicates(["upload_id"]), self.check_files, f"{checkpoint}/files", trigger)
         rows = self.spark.readStream.schema(KEYED).option("recursiveFileLookup", "true").parquet(f"{self.root}/files/rows")
-        return [first, run_stream(owners(rows), self.record, f"{checkpoint}/owners", trigger)]
+        return [first, run_stream(owners(rows), self.record, f"{checkpoint}/owners", trigger, output_mode="update")]
 
     def check_files(self, files: DataFrame, batch_id: int) -> None:
         """Store the outcome of each file, and the rows of accepted files whose external id the old ledger lacks."""
@@ -100,19 +82,21 @@ class UploadImportStream:
         ids = ["user_id", "external_tx_id"]
         asked = checked_broadcast(rows.select(*ids).dropna().distinct())
         taken = self.ledger.select(*ids).dropna().join(asked, ids, "left_semi").distinct()
-        alone = F.concat_ws("\u001f", F.lit(""), "source_file_id", "record_no")  # a row without an external id is always new
-        self.files.write("rows", rows.join(taken, ids, "left_anti").select(
-            "user_id", F.coalesce("external_tx_id", alone).alias("key"), F.coalesce(F.unix_micros("created_at"), F.lit(-(1 << 62))).alias("created"),
-            "source_file_id", "record_no", "external_tx_id", "token_symbol", "tx_type", F.col("amount").cast("string").alias("amount"),
-            F.unix_micros("occurred_at").alias("occurred")), batch_id)
+        self.files.write("rows", rows.join(taken, ids, "left_anti").withColumn("key", _key()).select(*KEYED.names), batch_id)
         flagged.unpersist()
         self.files.commit(batch_id)
 
     def record(self, owned: DataFrame, batch_id: int) -> None:
         """Store ledger changes, audit rows and balances of one batch."""
         self.store.begin()
-        rows = owned.withColumn("amount", F.col("amount").cast("decimal(38,18)")).withColumn("occurred_at", F.timestamp_micros("occurred"))
-        self.store.write("changes", I.ledger_rows(rows, self.as_of, "change").select(*CHANGES.names), batch_id)
+        self.store.write("owners", owned.select("user_id", "key", "n", "owner.*"), batch_id)
+        owned = self.store.current("owners", batch_id).withColumn("change", F.lit(1))
+        new = I.ledger_rows(owned, self.as_of, "change", "key", "n")
+        again = checked_broadcast(new.filter("n > 1").select("user_id", "key", F.col("id").alias("owner")))
+        held = self._standing(self.store.appended("changes", batch_id, CHANGES)).withColumn("key", _key()).join(again, ["user_id", "key"])
+        lost = held.filter("id <> owner").withColumn("change", F.lit(-1))
+        self.store.write("changes", new.join(held.filter("id = owner").select("id"), "id", "left_anti").select(*CHANGES.names)
+                         .unionByName(lost.select(*CHANGES.names)), batch_id)
         changes = self.store.current("changes", batch_id)
         self.store.write("audit_logs", C.creation_records(changes.filter("change = 1"), self.as_of)
                          .unionByName(C.withdrawal_records(changes.filter("change = -1"), self.as_of)), batch_id)
@@ -121,10 +105,14 @@ class UploadImportStream:
                                                       F.col("change").cast("long").alias("n_rows"))), batch_id)
         self.store.commit(batch_id)
 
+    @staticmethod
+    def _standing(changes: DataFrame) -> DataFrame:
+        """Added rows that were not withdrawn."""
+        return changes.filter("change = 1").join(changes.filter("change = -1").select("id"), "id", "left_anti")
+
     def ledger_rows(self) -> DataFrame:
         """Rows that the stream added to the ledger and did not withdraw."""
-        changes = self.store.appended_all("changes", CHANGES)
-        return changes.filter("change = 1").join(changes.filter("change = -1").select("id"), "id", "left_anti").drop("change")
+        return self._standing(self.store.appended_all("changes", CHANGES)).drop("change")
 
     def audit_rows(self) -> DataFrame:
         """One CREATE row for each transaction ever added and one DELETE row for each one withdrawn."""
