@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storage import stored
 
 KEY = ("conv_id", "call_id")
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
+         "null": type(None)}
+
+SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def argument_error(schema: dict | None, arguments: object) -> str | None:
     """The first way in which arguments break a tool's schema, or None.
 
-    A schema has ``properties`` (name to ``{"type": ...}``, optionally with
-    ``enum``) and ``required`` names; other arguments are not allowed.
+    A schema has ``properties`` (name to ``{"type": ...}`` with one type or a
+    list of them, optionally with ``enum``) and ``required`` names; other
+    arguments are not allowed. Without a type, any value will do.
     """
     if schema is None:
         return "unknown tool"
@@ -39,16 +44,22 @@ def argument_error(schema: dict | None, arguments: object) -> str | None:
         rule = schema.get("properties", {}).get(name)
         if rule is None:
             return f"unexpected {name}"
-        if not isinstance(value, TYPES[rule["type"]]) or isinstance(value, bool) and rule["type"] != "boolean":
-            return f"{name} is not of type {rule['type']}"
+        kinds = rule.get("type", list(TYPES))
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+            return f"{name} is not of type {' or '.join(kinds)}"
         if "enum" in rule and value not in rule["enum"]:
             return f"{name} is not an allowed value"
     return None
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spaces and plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces and plain Unicode; half of a surrogate pair stays escaped.
+
+    Numbers that JSON cannot write are a ValueError, too deep nesting is a RecursionError.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def call_order(calls: DataFrame) -> DataFrame:
@@ -80,7 +91,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     left out; of repeated ones the earliest call and the smallest result
     count. Reading a conversation by ``step``, ``turn`` and ``call_id`` puts
     every call after the one it needs. ``error`` names what is wrong with the
-    call (arguments, a circle, no result) and is null for a good one.
+    call (arguments, a circle, no result) and is null for a good one. Arguments
+    that cannot be read stay as text in ``record``. Other columns are ignored.
     """
     calls = calls.dropna(subset=list(KEY)).groupBy(*KEY).agg(
         F.min(F.struct("turn", "name", "arguments", "after")).alias("call")).select(*KEY, "call.*")
@@ -94,9 +106,12 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
             for row in batch.to_pylist():
                 try:
                     arguments = json.loads(row["arguments"] or "null")
+                    canonical(arguments)
                     error = argument_error(schemas.get(row["name"]), arguments)
                 except ValueError:
                     arguments, error = row["arguments"], "arguments are not JSON"
+                except RecursionError:
+                    arguments, error = row["arguments"], "arguments are nested too deeply"
                 if error is None and row["step"] is None:
                     error = "waits for itself"
                 if error is None and not row["answered"]:

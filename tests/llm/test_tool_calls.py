@@ -30,3 +30,17 @@ def test_calls(spark):
 def test_empty(spark):
     empty = spark.createDataFrame([], CALLS)
     assert link_calls(empty, spark.createDataFrame([], "conv_id long, call_id string, content string"), SCHEMAS).collect() == []
+
+
+def test_odd_arguments(spark):
+    """Deep nesting, half a surrogate pair, numbers beyond JSON, very long texts, several types and clashing columns."""
+    schemas = {"put": {"properties": {"x": {"type": ["integer", "null"]}, "y": {}}}}
+    texts = {"deep": '{"y":' + "[" * 200_000 + "]" * 200_000 + "}", "half": '{"y":"\\ud800"}', "nan": '{"y":NaN}', "huge": '{"y":1e999}',
+             "long": json.dumps({"y": "a" * 1_000_000}), "null": '{"x":null}', "text": '{"x":"1"}'}
+    calls = spark.createDataFrame([(1, k, 1, "put", t, None) for k, t in texts.items()], CALLS).selectExpr("*", "'x' AS content", "'x' AS step", "'x' AS error")
+    results = spark.createDataFrame([(1, k, "ok", "x") for k in texts], "conv_id long, call_id string, content string, turn string")
+    rows = {r.call_id: r for r in link_calls(calls, results, schemas).collect()}
+    assert {k: r.error for k, r in rows.items()} == {
+        "deep": "arguments are nested too deeply", "half": None, "nan": "arguments are not JSON", "huge": "arguments are not JSON",
+        "long": None, "null": None, "text": "x is not of type integer or null"}
+    assert all(json.loads(r.record, parse_constant=int)["id"] == k for k, r in rows.items()) and "\\ud800" in rows["half"].record
