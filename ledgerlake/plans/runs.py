@@ -251,6 +251,29 @@ def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, a
     run.publish()
 
 
+@_own_runs
+def export_everyone(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF,
+                    formats: tuple[str, ...] = ("csv", "json")) -> None:
+    """Write every user's current holdings, valued at the latest prices up to ``as_of``, as one document per format.
+
+    Each lies in a folder of its own, ``document_of=<user>_<format>``, as a
+    single file. Spark publishes a task's files only once the task has
+    succeeded, so a task that runs again leaves no second document.
+    """
+    t = Live(spark, root, out)
+    prices = t.token_prices.unionByName(_all(out, "token_prices", PRICES, run_id))
+    positions = V.value_positions(_current_holdings(spark, root, out), P.latest_prices(prices, as_of))
+    users = t.users.select("id").distinct()
+    run = out.start(run_id)
+    documents = {"csv": X.csv_documents, "json": X.json_documents}
+    rows = None
+    for name in formats:
+        own = documents[name](users, positions).select(F.concat_ws("_", "user_id", F.lit(name)).alias("document_of"), F.col("document").alias("value"))
+        rows = own if rows is None else rows.unionByName(own)
+    run.write_text("holdings_documents", rows, "document_of")
+    run.publish()
+
+
 @_own_runs
 def purge_users(spark: SparkSession, root: str, out: Warehouse, run_id: str,
                 before: datetime = DEFAULT_PURGE_BEFORE) -> None:

@@ -78,6 +78,23 @@ def test_exports_serve_the_pending_batch(spark):
             assert row == landed[k]
 
 
+def test_every_user_gets_one_document_of_each_format(spark):
+    import glob
+    root = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="wh-")
+    runs.export_everyone(spark, root, Warehouse(spark, folder), "1")
+    expected = {f"{r.user_id}_{name}": r.document for name, query in (("csv", exports.export_csv), ("json", exports.export_json))
+                for r in query(spark, root).collect()}
+    found = {}
+    for path in glob.glob(f"{folder}/holdings_documents/run=*/attempt=*/document_of=*/part-*"):
+        with open(path, encoding="utf-8", newline="") as file:
+            name = path.split("document_of=")[1].split("/")[0]
+            assert name not in found
+            found[name] = file.read()
+    assert len(found) == len(expected) > 0
+    assert {k: v.removesuffix("\n") for k, v in found.items()} == {k: v.removesuffix("\n") for k, v in expected.items()}
+
+
 def test_purge_keeps_null_owners_and_drops_purged(spark):
     root = data_dir("odd")
     out = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
