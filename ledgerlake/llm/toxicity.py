@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import documents, stored
@@ -120,9 +120,10 @@ def learn(labelled: DataFrame, per_class: int = PER_CLASS) -> Classifier | None:
     is missing.
     """
     usable = labelled.filter("text is not null and toxic in (0, 1)")
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = stored(labelled.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct().withColumn("turn", turn)
-                    .filter(F.col("turn") <= per_class).select("doc_id").distinct())
+    ids = labelled.select("doc_id", "toxic").distinct()
+    # Every task keeps its own first ones, so no task sees a whole class.
+    first = [ids.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
+    chosen = stored(first[0].unionByName(first[1]).select("doc_id").distinct())
     rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.col("toxic").cast("int"), "text") \
         .mapInArrow(_word_rows, "toxic int, words binary").collect()
     if len({r.toxic for r in rows}) < 2:
