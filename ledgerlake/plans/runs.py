@@ -31,6 +31,7 @@ from ledgerlake.plans import DEFAULT_AS_OF, DEFAULT_PURGE_BEFORE
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import HOLDINGS, SCHEMAS, USD
 from ledgerlake.sources import uploads as U
+from ledgerlake.sources.file_records import file_records, listed_files
 from ledgerlake.sources.sink import Run, Warehouse
 from ledgerlake.sources.tables import Tables
 
@@ -191,19 +192,15 @@ def full_cycle(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_o
         job(spark, root, out, run_id, as_of)
 
 
-@_own_runs
-def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
-    """Import every landed upload: outcomes, appended ledger rows, updated holdings and CREATE audit rows.
-
-    Files and keys already imported by an earlier committed run count as
-    known, so a rerun over the same files inserts nothing new.
-    """
+def _import(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime, files: DataFrame,
+            read: Callable[[DataFrame], DataFrame]) -> None:
+    """Import the files that no earlier run has; ``read`` turns them into records."""
     t = Live(spark, root, out)
     earlier = _all(out, "ledger_appended", LEDGER, run_id)
     known_files = _all(out, "csv_uploads", UPLOAD_IDS, run_id).distinct()
-    files = t.upload_files.join(known_files, "upload_id", "left_anti")
+    files = files.join(known_files, "upload_id", "left_anti")
     ledger = t.transactions.select("user_id", "external_tx_id").unionByName(earlier.select("user_id", "external_tx_id"))
-    flagged = I.flag_poison(I.checked(U.records(files)), t.tokens)
+    flagged = I.flag_poison(I.checked(read(files)), t.tokens)
     run = out.start(run_id)
     run.write("csv_uploads", I.outcomes(files, flagged, ledger, as_of))
     run.write("ledger_appended", I.inserted_rows(flagged, ledger, as_of).drop("record_no"))
@@ -220,6 +217,27 @@ def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str,
     run.publish()
 
 
+@_own_runs
+def import_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Import every landed upload: outcomes, appended ledger rows, updated holdings and CREATE audit rows.
+
+    Files and keys already imported by an earlier committed run count as
+    known, so a rerun over the same files inserts nothing new.
+    """
+    _import(spark, root, out, run_id, as_of, Live(spark, root, out).upload_files, U.records)
+
+
+@_own_runs
+def import_files(spark: SparkSession, root: str, out: Warehouse, run_id: str, manifest: DataFrame,
+                 as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Import CSV files named in a manifest of ``(user_id, path)`` as ``import_uploads`` does landed bodies.
+
+    Files are read in parts, so one very large file is spread over many tasks.
+    """
+    files = out.without_purged("upload_files", listed_files(spark, manifest))
+    _import(spark, root, out, run_id, as_of, files, lambda new: file_records(spark, new))
+
+
 @_own_runs
 def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF,
                   batch_size: int = 10) -> None:

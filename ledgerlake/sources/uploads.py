@@ -34,6 +34,26 @@ def clean_value(raw: Column) -> Column:
     return F.regexp_replace(unquoted, r"^[ \t]+|[ \t]+$", "")
 
 
+def split_fields(record: Column) -> Column:
+    """The clean values of one record."""
+    return F.transform(_fields(record), clean_value)
+
+
+def bound_records(rows: DataFrame, broken: Column | None = None) -> DataFrame:
+    """Records bound by header name, from rows with the header's names ``_header`` and the record's values ``_f``.
+
+    ``broken`` marks records that are malformed whatever their field count.
+    """
+    def bind(name: str) -> Column:
+        at = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        return F.when(at > 0, F.try_element_at(F.col("_f"), at)).alias(name)
+
+    miscounted = F.size("_f") != F.size("_header")
+    return rows.select("upload_id", "user_id", "created_at", F.col("record_no").cast("int").alias("record_no"),
+                       *[bind(name) for name in UPLOAD_COLUMNS],
+                       (miscounted if broken is None else broken | miscounted).alias("malformed"))
+
+
 def spread(uploads: DataFrame) -> DataFrame:
     """Spread upload bodies over the cluster's cores when the scan yields fewer partitions.
 
@@ -63,18 +83,11 @@ def records(uploads: DataFrame) -> DataFrame:
                      lambda r: F.regexp_replace(r, r"[ \t]", "") != "")
     split = (spread(uploads.select("upload_id", "user_id", "created_at", "body"))
              .select("upload_id", "user_id", "created_at",
-                            F.transform(lines, lambda r: F.transform(_fields(r), clean_value)).alias("_recs"))
+                            F.transform(lines, split_fields).alias("_recs"))
              .filter(F.size("_recs") > 1))
     rows = split.select("upload_id", "user_id", "created_at", F.col("_recs")[0].alias("_header"),
                         F.posexplode(F.slice("_recs", 2, F.size("_recs") - 1)).alias("_pos", "_f"))
-
-    def bind(name: str) -> Column:
-        at = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        return F.when(at > 0, F.try_element_at(F.col("_f"), at)).alias(name)
-
-    return rows.select("upload_id", "user_id", "created_at", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       *[bind(name) for name in UPLOAD_COLUMNS],
-                       (F.size("_f") != F.size("_header")).alias("malformed"))
+    return bound_records(rows.withColumn("record_no", F.col("_pos") + 1))
 
 
 def from_files(spark, manifest: DataFrame) -> DataFrame:
