@@ -1,11 +1,16 @@
 """Mix sources to target sizes with whole documents, by Pareto order sampling.
 
 Every source gets a target number of words. A document that should appear 1.3
-times on average appears once for certain and once more with odds of 0.3. The
+times on average appears once for certain and may appear once more. The
 extra copies are drawn by order sampling: each document's random odds are
 divided by the odds of its inclusion, and the lowest ranks are taken until the
 source's remaining words are used up. The sample therefore has a fixed size,
 unlike independent draws, and is the same on every run.
+
+Documents of one source have unequal odds, which grow with the square root of
+their length: long texts, which teach a model to use distant context, are
+repeated more often, and the last ones to be fitted in are mostly short. Only the ratio
+of the odds matters for the order. Their level follows from the words to be taken.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from ledgerlake.llm.storage import documents, stored
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_REPEATS = 2
-SLICES = 4096  # rank intervals counted per source; only the interval at the limit is ordered row by row
+SLICES = 1024  # intervals that each unit of rank is counted in; only a source's interval at its limit is ordered row by row
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -49,19 +54,19 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         .otherwise(F.col("open") * F.col("weight")).alias("target"))
 
 
-def pareto_rank(key: F.Column, inclusion: F.Column, seed: int) -> F.Column:
-    """Random odds over inclusion odds, mapped to 0..1 in the same order; the same key always draws the same number."""
-    draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    odds = draw / (1 - draw) / (inclusion / (1 - inclusion))
-    return odds / (1 + odds)
+def pareto_rank(key: F.Column, inclusion_odds: F.Column, seed: int) -> F.Column:
+    """Logarithm of random odds over inclusion odds; the same key always draws the same number."""
+    draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return F.ln(draw) - F.ln(1 - draw) - F.ln(inclusion_odds)
 
 
 def _ranked(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Rows with their source's numbers, certain copies, rank (``open``) and the slice of ranks it lies in."""
     repeats = F.col("target") / F.greatest("source_size", F.lit(1))
+    part = repeats - F.floor(repeats)
     return rows.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").drop("of") \
-        .withColumn("certain", F.floor(repeats)).withColumn("part", repeats - F.floor(repeats)) \
-        .withColumn("open", F.when((F.col("size") > 0) & (F.col("part") > 0), pareto_rank(F.col("doc_id"), F.col("part"), seed))) \
+        .withColumn("certain", F.floor(repeats)) \
+        .withColumn("open", F.when((F.col("size") > 0) & (part > 0), pareto_rank(F.col("doc_id"), F.sqrt("size"), seed))) \
         .withColumn("slice", F.floor(F.col("open") * SLICES))
 
 

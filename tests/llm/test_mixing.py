@@ -55,3 +55,15 @@ def test_words_and_empty_table(spark):
     assert [rows[k] for k in range(10)] == [len((t or "").split()) if k != 6 else 4 for k, t in enumerate(odd_texts())]
     assert mixing.mix(made_documents(spark, [])).collect() == []
     assert [r.copies for r in mixing.mix(made_documents(spark, [None, ""])).collect()] == [0, 0]
+
+
+def test_long_documents_are_repeated_more_often(spark):
+    """The shares of repeated documents follow odds that grow with the square root of the length."""
+    lengths = (1, 4, 16, 64)
+    rows = mixing.mix(made_documents(spark, ["w " * lengths[k % 4] for k in range(8000)], ["a"] * 8000)).collect()
+    shares = [sum(r.copies - 1 for r in rows if r.size == n) / 2000 for n in lengths]
+    words = sum(r.size * (r.copies - 1) for r in rows) / 2000
+    expected = lambda level: [level * n ** 0.5 / (1 + level * n ** 0.5) for n in lengths]
+    level = min((k / 1000 for k in range(1, 5000)), key=lambda c: abs(sum(n * p for n, p in zip(lengths, expected(c))) - words))
+    assert shares == pytest.approx(expected(level), abs=0.04)
+    assert shares == sorted(shares) and shares[3] > shares[0] + 0.3
