@@ -1,63 +1,51 @@
 """Global dense ranking without funnelling every row through one task.
 
 A window with no partition clause sends all rows to a single partition. Here
-the distinct values are cut into buckets at approximate quantiles; equal values
-always share a bucket, so ranking inside each bucket and adding the number of
-distinct values in higher buckets gives the exact dense rank. Only the bucket
-bounds (one per bucket) reach the driver, and only the per-bucket counts (one
-row per bucket) are broadcast.
+the distinct values are range-partitioned and sorted, so their order is that of
+the partitions and of the rows inside each. A value's place is its row number in
+its partition plus the sizes of the partitions before. Only those sizes (one row
+per partition) are broadcast, and no value reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import state_root
 
-# Each bucket adds a branch to the plan, so more of them make planning slow.
-MAX_BUCKETS = 200
-
-
-def _bucket_of(x: Column, bounds: list[float]) -> Column:
-    """Index of the first bound ``>= x`` (len(bounds) when none), as a balanced CASE tree."""
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x <= F.lit(bounds[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-    return node(0, len(bounds))
+# ``monotonically_increasing_id`` holds the partition above this many bits and the row number below.
+ROW_BITS = 33
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", buckets: int | None = None,
                     checkpoint: bool = True, within: tuple[str, ...] = ()) -> DataFrame:
     """Add ``rank_col``: 1 + the number of distinct ``value``s strictly greater (nulls unranked).
 
-    Ranks are global, or counted among the rows that agree in the ``within`` columns.
+    Ranks are global, or counted among the rows that agree in the ``within``
+    columns. ``buckets`` is the number of ranges, by default that of shuffle partitions.
 
-    The input is read several times (bounds, per-bucket ranks and counts, the
-    final join), so it is checkpointed first: an expensive lineage such as a
-    valuation over the whole ledger runs once. Callers whose input is already
-    a stored table pass ``checkpoint=False``.
+    The input is read twice (distinct values and the final join), so it is
+    checkpointed first: an expensive lineage such as a valuation over the whole
+    ledger runs once. Callers whose input is already a stored table pass
+    ``checkpoint=False``. The numbered values are always stored, since another
+    evaluation could cut the ranges elsewhere.
     """
-    spark = df.sparkSession
+    state_root(df.sparkSession)
     if checkpoint:
-        state_root(spark)
         df = df.checkpoint(eager=True)
-    if buckets is None:
-        buckets = max(1, min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    distinct = df.select(*within, F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = distinct.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10_000).alias("b")).first()
-        bounds = sorted(set(row["b"])) if row and row["b"] else []
+    order = [*map(F.col, within), F.col(value).desc()]
+    distinct = df.select(*within, value).filter(F.col(value).isNotNull()).distinct()
+    ranges = distinct.repartitionByRange(*([buckets] if buckets else []), *order).sortWithinPartitions(*order)
+    numbered = ranges.withColumn("_id", F.monotonically_increasing_id()).select(
+        *within, value, F.shiftright("_id", ROW_BITS).alias("_range"),
+        F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_row")).checkpoint(eager=True)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    ranked = numbered.join(F.broadcast(offsets), "_range").withColumn("_place", F.col("_before") + F.col("_row"))
+    if within:
+        ranked = ranked.join(ranked.groupBy(*within).agg(F.min("_place").alias("_first")), [*within])
     else:
-        bounds = []
-    keyed = distinct.withColumn("_b", _bucket_of(F.col("_v").cast("double"), bounds) if bounds else F.lit(0))
-    local = keyed.withColumn("_r", F.dense_rank().over(Window.partitionBy(*within, "_b").orderBy(F.col("_v").desc())))
-    sizes = keyed.groupBy(*within, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy(*within).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*within, "_b", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off"))
-    ranked = (local.join(offsets if within else F.broadcast(offsets), [*within, "_b"])
-              .select(*within, F.col("_v").alias(value), (F.col("_off") + F.col("_r")).cast("int").alias(rank_col)))
-    return df.join(ranked, [*within, value], "left").select(*df.columns, rank_col)
+        ranked = ranked.withColumn("_first", F.lit(0))
+    ranks = ranked.select(*within, value, (F.col("_place") - F.col("_first") + 1).cast("int").alias(rank_col))
+    return df.join(ranks, [*within, value], "left").select(*df.columns, rank_col)

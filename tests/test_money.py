@@ -99,3 +99,11 @@ def test_line_break_after_amount_is_invalid(spark):
     from pyspark.sql import functions as F
     from ledgerlake.functions.validation import parsed_amount
     assert spark.range(1).select(parsed_amount(F.lit("1.5\n"))).first()[0] is None
+
+
+def test_dense_rank_within_groups_that_span_ranges(spark):
+    rows = [(g, k, None if k % 50 == 7 else Decimal(k * k % 83)) for g in ("a", "b", "c") for k in range(200)]
+    df = spark.createDataFrame(rows, "g string, k int, v decimal(38,10)")
+    got = {(r.g, r.k): r.rank for r in dense_rank_desc(df, "v", buckets=7, within=("g",)).collect()}
+    distinct = sorted({v for _, _, v in rows if v is not None}, reverse=True)
+    assert got == {(g, k): None if v is None else distinct.index(v) + 1 for g, k, v in rows}
