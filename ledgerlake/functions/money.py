@@ -37,6 +37,13 @@ def split_quantity(quantity: Column | str) -> tuple[Column, Column]:
     return (q - frac).cast("decimal(18,0)"), frac
 
 
+def times(quantity: Column | str, count: Column | str) -> Column:
+    """``quantity × count`` for a whole number ``count``, exact where the plain product would lose places."""
+    whole, frac = split_quantity(quantity)
+    n = _col(count).cast("decimal(19,0)")
+    return ((whole * n).cast("decimal(37,18)") + (frac * n).cast("decimal(37,18)")).cast("decimal(38,18)")
+
+
 def narrow_price(price: Column | str) -> Column:
     """A price as ``decimal(19,10)``, the width the exact products assume."""
     return _col(price).cast("decimal(19,10)")

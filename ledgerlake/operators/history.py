@@ -83,6 +83,25 @@ def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datet
             .select("user_id", "as_of", round_parts(F.col("_hi"), F.col("_lo")).alias("total_value_usd")))
 
 
+def restated_values(before: DataFrame, after: DataFrame, changed: DataFrame, token_prices: DataFrame, first: datetime,
+                    last: datetime) -> DataFrame:
+    """Midnight values that differ between two states of the ledger, with the old and the new value.
+
+    ``before`` and ``after`` are valid ledger rows; ``changed`` has the ``id`` of
+    every transaction that may differ between them. Only users who own such a
+    transaction on either side are valued.
+    """
+    owners = (before.select("id", "user_id").unionByName(after.select("id", "user_id"))
+              .join(changed, "id", "left_semi").select("user_id").distinct())
+    old, new = (values_at_midnights(rows.join(owners, "user_id", "left_semi"), token_prices, first, last)
+                .withColumnRenamed("total_value_usd", name) for rows, name in ((before, "old_value_usd"), (after, "new_value_usd")))
+    known = (lambda name: F.coalesce(name, F.lit(0)).cast("decimal(37,10)"))
+    return (old.join(new, ["user_id", "as_of"], "full_outer")
+            .filter(~F.col("old_value_usd").eqNullSafe(F.col("new_value_usd")))
+            .select("user_id", "as_of", "old_value_usd", "new_value_usd",
+                    (known("new_value_usd") - known("old_value_usd")).cast("decimal(38,10)").alias("change_usd")))
+
+
 def replayed_gains(runs: DataFrame, history: DataFrame) -> DataFrame:
     """Gains of runs replayed in time order, each measured against history extended by earlier runs.
 

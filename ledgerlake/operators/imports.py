@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ledgerlake.functions.ids import uuid_from
 from ledgerlake.functions.ledger import signed_amount
@@ -52,16 +53,42 @@ def first_occurrences(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     rows; a row without an external id is its own window, so those rows never
     gather per user.
     """
-    unique = F.concat_ws("\u001f", F.lit(""), F.col("source_file_id"), F.col("record_no").cast("string"))
-    key = F.coalesce(F.col("external_tx_id"), unique)
-    w = Window.partitionBy("user_id", "_key").orderBy("created_at", "source_file_id", "record_no")
-    firsts = (rows.withColumn("_key", key)
-              .withColumn("_n", F.row_number().over(w))
+    firsts = (rows.withColumn("_key", _occurrence_key())
+              .withColumn("_n", F.row_number().over(_occurrences()))
               .filter(F.col("_n") == 1)
               .drop("_key", "_n"))
+    return _without_known(firsts, ledger)
+
+
+def _occurrence_key() -> Column:
+    unique = F.concat_ws("\u001f", F.lit(""), F.col("source_file_id"), F.col("record_no").cast("string"))
+    return F.coalesce(F.col("external_tx_id"), unique)
+
+
+def _occurrences() -> WindowSpec:
+    return Window.partitionBy("user_id", "_key").orderBy("created_at", "source_file_id", "record_no")
+
+
+def _without_known(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     known = (ledger.filter(F.col("user_id").isNotNull() & F.col("external_tx_id").isNotNull())
              .select("user_id", "external_tx_id").distinct())
-    return firsts.join(known, ["user_id", "external_tx_id"], "left_anti")
+    return rows.join(known, ["user_id", "external_tx_id"], "left_anti")
+
+
+def undone_rows(rows: DataFrame, ledger: DataFrame, faulty: Column) -> DataFrame:
+    """Rows that leave or enter the ledger when the files marked ``faulty`` are taken back, with their ``action``.
+
+    ``rows`` are the accepted rows of all files. Those a faulty file brought are
+    REMOVED. Where such a row had been first to bring an external id, the next
+    row with that id from another file is ADDED. One window finds both.
+    """
+    sound_so_far = F.count_if(~faulty).over(_occurrences().rowsBetween(Window.unboundedPreceding, 0))
+    before, after = F.col("_n") == 1, ~faulty & (F.col("_sound") == 1)
+    moved = (rows.withColumn("_key", _occurrence_key())
+             .withColumn("_n", F.row_number().over(_occurrences())).withColumn("_sound", sound_so_far)
+             .withColumn("action", F.when(before & ~after, "REMOVED").when(after & ~before, "ADDED"))
+             .filter("action is not null").drop("_key", "_n", "_sound"))
+    return _without_known(moved, ledger)
 
 
 def _poison(tokens: DataFrame) -> tuple[DataFrame, Column]:

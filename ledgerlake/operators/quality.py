@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import times
+
 
 def orphans(child: DataFrame, child_table: str, child_column: str, parent_keys: DataFrame) -> DataFrame:
     """Values of ``child_column`` with no parent key, and how many child rows hold each.
@@ -67,3 +69,17 @@ def not_null(*columns: str) -> list[tuple[str, Column]]:
 
 def one_of(column: str, values: tuple[str, ...]) -> tuple[str, Column]:
     return (f"{column} invalid", F.col(column).isNull() | ~F.col(column).isin(*values))
+
+
+def likely_repeats(rows: DataFrame) -> DataFrame:
+    """Groups of alike ledger rows of which some are probably repeats, and what the holding would lose without those.
+
+    Rows are alike when owner, token, type, amount and time agree. Different
+    external ids prove different transactions; a row without one proves nothing.
+    """
+    alike = ("user_id", "token_symbol", "tx_type", "amount", "occurred_at")
+    return (rows.groupBy(*alike, "signed_amount", "external_tx_id").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*alike, "signed_amount").agg(F.sum("_n").alias("entries"), F.count("external_tx_id").alias("external_ids"))
+            .withColumn("repeats", F.col("entries") - F.greatest("external_ids", F.lit(1)))
+            .filter("repeats > 0")
+            .select(*alike, "entries", "external_ids", "repeats", times("signed_amount", "repeats").alias("excess_amount")))

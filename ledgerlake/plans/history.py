@@ -7,16 +7,22 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import changes as C
 from ledgerlake.operators import history as H
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import statements as S
 from ledgerlake.operators.lots import realized_gains as gains_of_sales
+from ledgerlake.operators.performance import monthly_growth
 from ledgerlake.plans import DEFAULT_AS_OF
 from ledgerlake.sources.tables import Tables
 
 # First and last midnight of the landed activity span.
 SPAN_FIRST = datetime(2025, 3, 2, tzinfo=timezone.utc)
 SPAN_LAST = datetime(2025, 9, 1, tzinfo=timezone.utc)
+# Last midnight before the change feed begins; runs after it value a ledger that the feed has already changed.
+RESTATED_LAST = datetime(2025, 8, 11, tzinfo=timezone.utc)
+# First day for which investment returns are reported.
+RETURNS_FIRST = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
 def value_history_at_midnights(spark: SparkSession, root: str, first: datetime = SPAN_FIRST,
@@ -35,6 +41,23 @@ def backfill_value_history(spark: SparkSession, root: str, first: datetime = SPA
     return H.replayed_gains(runs, history)
 
 
+def restate_value_history(spark: SparkSession, root: str, first: datetime = SPAN_FIRST,
+                          last: datetime = RESTATED_LAST) -> DataFrame:
+    """Past midnight values that corrected, added or deleted transactions change."""
+    t = Tables(spark, root)
+    corrected = C.apply_to_ledger(t.transactions, t.ledger_changes, (*C.LEDGER_COLUMNS, "created_at"))
+    before, after = (L.valid_ledger(rows.filter("created_at is not null"), ("created_at",)) for rows in (t.transactions, corrected))
+    changed = C.applicable_changes(t.ledger_changes).select(F.col("_id").alias("id")).distinct()
+    return H.restated_values(before, after, changed, t.token_prices, first, last)
+
+
+def portfolio_performance(spark: SparkSession, root: str, first: datetime = RETURNS_FIRST,
+                          until: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly investment return of each user, free of deposits and withdrawals."""
+    t = Tables(spark, root)
+    return monthly_growth(L.valid_ledger(t.transactions, ("occurred_at",)), t.token_prices, first, until)
+
+
 def valued_trade_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily USD volume of buys and sells per token at the price in force when each occurred."""
     t = Tables(spark, root)

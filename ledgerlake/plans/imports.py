@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.ledger import signed_amount
 from ledgerlake.functions.validation import MALFORMED
 from ledgerlake.operators import changes as C
 from ledgerlake.operators import imports as I
+from ledgerlake.operators import ledger as L
+from ledgerlake.operators.quality import likely_repeats
 from ledgerlake.plans import DEFAULT_AS_OF
 from ledgerlake.sources import uploads as U
 from ledgerlake.sources.tables import Tables
 
 RECORD_COLUMNS = ("upload_id", "record_no", "external_tx_id", "token_symbol", "tx_type", "amount", "occurred_at",
                   "malformed")
+# Uploads created in this span (its end excluded) form the default list of faulty ones.
+FAULTY_SPAN = (datetime(2025, 6, 1, tzinfo=timezone.utc), datetime(2025, 7, 1, tzinfo=timezone.utc))
 
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +80,19 @@ def import_uploads(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per upload: status and row counts of importing every landed file."""
     return upload_outcomes(spark, root).select(
         "upload_id", "status", "total_rows", "processed_rows", "invalid_rows", "inserted_rows")
+
+
+def undo_uploads(spark: SparkSession, root: str, span: tuple[datetime, datetime] = FAULTY_SPAN) -> DataFrame:
+    """Ledger rows that go and come when the uploads created in ``span`` are taken back after the import."""
+    t = Tables(spark, root)
+    faulty = (F.col("created_at") >= F.lit(span[0])) & (F.col("created_at") < F.lit(span[1]))
+    rows = I.accepted(I.flag_poison(checked_records(spark, root), t.tokens))
+    return I.undone_rows(rows, t.transactions, faulty).select(
+        "source_file_id", "record_no", "action", "user_id", "token_symbol", signed_amount().alias("signed_amount"))
+
+
+def double_counted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of alike transactions that holdings probably count more than once after the import."""
+    columns = ("user_id", "token_symbol", "tx_type", "amount", "occurred_at", "external_tx_id", "signed_amount")
+    stored = L.valid_ledger(Tables(spark, root).transactions, ("occurred_at", "external_tx_id"))
+    return likely_repeats(stored.select(*columns).unionByName(new_ledger_rows(spark, root).select(*columns)))

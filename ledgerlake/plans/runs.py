@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.ids import uuid_from
+from ledgerlake.functions.ledger import signed_amount
 from ledgerlake.operators import changes as C
 from ledgerlake.operators import exports as X
 from ledgerlake.operators import imports as I
@@ -28,6 +29,7 @@ from ledgerlake.operators import tenancy as Tn
 from ledgerlake.operators import valuation as V
 from ledgerlake.operators.leaderboard import snapshot
 from ledgerlake.plans import DEFAULT_AS_OF, DEFAULT_PURGE_BEFORE
+from ledgerlake.plans.history import restate_value_history
 from ledgerlake.plans.prices import new_price_rows
 from ledgerlake.schemas import HOLDINGS, SCHEMAS, USD
 from ledgerlake.sources import uploads as U
@@ -39,6 +41,8 @@ PRICES = SCHEMAS["token_prices"]
 VALUES = SCHEMAS["portfolio_values"]
 LATEST = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("total_value_usd", USD),
                        T.StructField("pct_gain_24h", USD), T.StructField("calculated_at", T.TimestampType())])
+MIDNIGHT_VALUES = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("as_of", T.TimestampType()), T.StructField("total_value_usd", USD)])
+RESTATEMENTS = T.StructType([*MIDNIGHT_VALUES.fields[:2], T.StructField("new_value_usd", USD)])
 UPLOAD_IDS = T.StructType([T.StructField("upload_id", T.StringType())])
 LEDGER = T.StructType([*SCHEMAS["transactions"].fields, T.StructField("signed_amount", T.DecimalType(38, 18))])
 
@@ -75,6 +79,23 @@ def _all(out: Warehouse, table: str, schema: T.StructType, exclude_run: str) ->
     return rows.filter(F.col("run") != F.lit("r" + exclude_run)).drop("run")
 
 
+def _appended(out: Warehouse, run_id: str) -> DataFrame:
+    """Ledger rows added by earlier runs, without those of uploads taken back since."""
+    undone = _all(out, "undone_uploads", UPLOAD_IDS, run_id).distinct()
+    return _all(out, "ledger_appended", LEDGER, run_id).join(undone, F.col("source_file_id") == F.col("upload_id"), "left_anti")
+
+
+def _current_ledger(t: Live, out: Warehouse) -> DataFrame:
+    """The newest ledger version, or else the landed ledger, with the rows added since."""
+    columns = SCHEMAS["transactions"].names
+    previous = out.read_latest("ledger_mirror", LEDGER)
+    ledger = (t.transactions if previous is None else previous).select(*columns)
+    # Imports and direct inserts since then; rows the ledger version already has are equal in id. Earlier ones are
+    # in that version, unless an event deleted them.
+    appended = out.read_since("ledger_appended", LEDGER, "ledger_mirror")
+    return ledger.unionByName(appended.join(ledger.select("id"), "id", "left_anti").select(*columns))
+
+
 @_own_runs
 def land_clean_ledger(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> None:
     """Write the clean ledger and, once each, the invalid rows with every rule they break."""
@@ -196,7 +217,7 @@ def _import(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of:
             read: Callable[[DataFrame], DataFrame]) -> None:
     """Import the files that no earlier run has; ``read`` turns them into records."""
     t = Live(spark, root, out)
-    earlier = _all(out, "ledger_appended", LEDGER, run_id)
+    earlier = _appended(out, run_id)
     known_files = _all(out, "csv_uploads", UPLOAD_IDS, run_id).distinct()
     files = files.join(known_files, "upload_id", "left_anti")
     ledger = t.transactions.select("user_id", "external_tx_id").unionByName(earlier.select("user_id", "external_tx_id"))
@@ -238,6 +259,43 @@ def import_files(spark: SparkSession, root: str, out: Warehouse, run_id: str, ma
     _import(spark, root, out, run_id, as_of, files, lambda new: file_records(spark, new))
 
 
+@_own_runs
+def undo_uploads(spark: SparkSession, root: str, out: Warehouse, run_id: str, uploads: DataFrame,
+                 as_of: datetime = DEFAULT_AS_OF) -> None:
+    """Take back imported uploads, named by ``upload_id``, as if they had never been sent.
+
+    Publishes a ledger version without their rows, holdings that agree with it
+    and one audit row per transaction removed or added. Added are rows of other
+    landed uploads that were skipped only because an upload taken back had
+    brought their external id first. Uploads not imported or already taken back
+    are left alone; one taken back is not imported again.
+    """
+    t = Live(spark, root, out)
+    imported = _all(out, "csv_uploads", UPLOAD_IDS, run_id).distinct()
+    undone = _all(out, "undone_uploads", UPLOAD_IDS, run_id)
+    run = out.start(run_id)
+    run.write("undone_uploads", uploads.select("upload_id").distinct().join(imported, "upload_id", "left_semi").join(undone, "upload_id", "left_anti"))
+    faulty = spark.read.schema(UPLOAD_IDS).parquet(run.path("undone_uploads"))
+    brought = _appended(out, run_id)
+    from_faulty = F.col("source_file_id") == F.col("upload_id")
+    gone = brought.join(faulty, from_faulty, "left_semi").select("id", "user_id", "external_tx_id")
+
+    files = t.upload_files.join(imported, "upload_id", "left_semi").join(undone.unionByName(faulty), "upload_id", "left_anti")
+    skipped = (I.accepted(I.flag_poison(I.checked(U.records(files)), t.tokens))
+               .join(gone.select("user_id", "external_tx_id").distinct(), ["user_id", "external_tx_id"], "left_semi"))
+    keys = t.transactions.select("user_id", "external_tx_id").unionByName(
+        brought.join(faulty, from_faulty, "left_anti").select("user_id", "external_tx_id"))
+    run.write("ledger_appended", I.ledger_rows(I.first_occurrences(skipped, keys), as_of).drop("record_no"))
+    added = spark.read.schema(LEDGER).parquet(run.path("ledger_appended"))
+
+    ledger = _current_ledger(t, out).distinct().withColumn("signed_amount", signed_amount())
+    run.write("ledger_mirror", ledger.join(gone, "id", "left_anti").unionByName(added))
+    holdings = L.compute_holdings(L.valid_ledger(spark.read.schema(LEDGER).parquet(run.path("ledger_mirror"))))
+    run.write("holdings", holdings.withColumn("updated_at", F.lit(as_of)))
+    run.write("audit_logs", C.withdrawal_records(ledger.join(gone, "id", "left_semi"), as_of).unionByName(C.creation_records(added, as_of)))
+    run.publish()
+
+
 @_own_runs
 def serve_exports(spark: SparkSession, root: str, out: Warehouse, run_id: str, as_of: datetime = DEFAULT_AS_OF,
                   batch_size: int = 10) -> None:
@@ -338,14 +396,7 @@ def apply_change_feed(spark: SparkSession, root: str, out: Warehouse, run_id: st
     changes = C.distinct_changes(t.ledger_changes).join(seen, "seq", "left_anti")
     run = out.start(run_id)
     run.write("change_rejects", changes.filter(~write_allowed()))
-    previous_ledger = out.read_latest("ledger_mirror", LEDGER)
-    columns = tuple(SCHEMAS["transactions"].fieldNames())
-    ledger = t.transactions if previous_ledger is None else previous_ledger
-    # Imports and direct inserts since then; rows the ledger version already has are equal in id. Earlier ones are
-    # in that version, unless an event deleted them.
-    appended = out.read_since("ledger_appended", LEDGER, "ledger_mirror")
-    ledger = ledger.select(*columns).unionByName(appended.join(ledger.select("id"), "id", "left_anti").select(*columns))
-    run.write("ledger_mirror", C.apply_to_ledger(ledger.select(*columns), changes, columns))
+    run.write("ledger_mirror", C.apply_to_ledger(_current_ledger(t, out), changes, tuple(SCHEMAS["transactions"].names)))
     previous = out.read_latest("holdings", HOLDINGS_TABLE)
     if previous is None:
         previous = _current_holdings(spark, root, out).withColumn("updated_at", F.lit(None)
@@ -397,6 +448,30 @@ def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: date
     return list(missing)
 
 
+@_own_runs
+def restate_history(spark: SparkSession, root: str, out: Warehouse, run_id: str) -> None:
+    """Write the midnight values that the change feed corrects; ``midnight_values`` reads them in place of the old ones."""
+    run = out.start(run_id)
+    run.write("value_restatements", restate_value_history(spark, root))
+    run.publish()
+
+
+def midnight_values(out: Warehouse) -> DataFrame:
+    """The published value at every midnight per user, as last restated.
+
+    A value that no longer exists after corrections is left out, and one that
+    they brought about is there. Restatements always start from the landed
+    ledger, so the newest one holds all differences.
+    """
+    stored = out.read_all("value_backfill", MIDNIGHT_VALUES)
+    restated = out.read_latest("value_restatements", RESTATEMENTS)
+    if restated is None:
+        return stored
+    return (stored.join(restated.withColumn("_restated", F.lit(True)), ["user_id", "as_of"], "full_outer")
+            .select("user_id", "as_of", F.when(F.col("_restated"), F.col("new_value_usd")).otherwise(F.col("total_value_usd")).alias("total_value_usd"))
+            .filter("total_value_usd is not null"))
+
+
 def _midnights(first: datetime, last: datetime) -> list[datetime]:
     from datetime import timedelta
     days, d = [], first
@@ -422,7 +497,7 @@ def append_transactions(spark: SparkSession, root: str, out: Warehouse, run_id:
     holdings and writes one CREATE audit row each, published together.
     """
     t = Live(spark, root, out)
-    earlier = _all(out, "ledger_appended", LEDGER, run_id)
+    earlier = _appended(out, run_id)
     ledger = t.transactions.select("user_id", "external_tx_id").unionByName(earlier.select("user_id", "external_tx_id"))
     rows = C.direct_batch(batch)
     if not C.key_conflicts(rows, ledger).isEmpty():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import prices as P
 from ledgerlake.operators import valuation as V
+from ledgerlake.operators.performance import daily_loss_risk
 from ledgerlake.operators.ranking import dense_rank_desc
 from ledgerlake.plans import DEFAULT_AS_OF
 from ledgerlake.plans.ledger import holdings_from
 from ledgerlake.sources.tables import Tables
 
+# First midnight whose price move the risk report replays.
+RISK_FIRST = datetime(2025, 3, 2, tzinfo=timezone.utc)
+
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
     """Newest recorded price per token."""
@@ -127,3 +131,8 @@ def user_portfolio_summary(spark: SparkSession, root: str, as_of: datetime = DEF
     return (ranked.join(positions, "user_id", "left").join(last, "user_id", "left")
             .select("user_id", F.coalesce("positions", F.lit(0)).cast("long").alias("positions"),
                     "total_value_usd", "pct_gain_24h", "rank", "last_activity_at"))
+
+
+def portfolio_risk(spark: SparkSession, root: str, first: datetime = RISK_FIRST, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The tenth greatest daily loss, and the mean of the ten greatest, that past price moves would bring on today's holdings."""
+    return daily_loss_risk(holdings_from(spark, root), Tables(spark, root).token_prices, first, as_of)

@@ -6,6 +6,8 @@ import json
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from functools import cache
+from math import prod
 
 import pytest
 
@@ -113,6 +115,42 @@ def test_monthly_statements_match_values_at_each_month_start(spark, dataset):
     assert_same_rows(history.monthly_statements(spark, root).collect(), expected)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_monthly_growth_is_the_product_of_daily_factors(spark, dataset):
+    root = data_dir(dataset)
+    prices, by_user = prices_of(root), defaultdict(list)
+    for _, user, token, kind, amount, t in ledger_of(root):
+        by_user[user].append((t, token, amount if kind in INFLOWS else -amount))
+
+    @cache
+    def price(token, t):
+        found = price_at(prices, token, t)
+        return found if found is not None else prices[token][0][1] if prices[token] else Decimal(0)
+    expected = []
+    for user, rows in by_user.items():
+        rows.sort()
+        held, months, day, n = defaultdict(Decimal), defaultdict(list), datetime(2025, 3, 1), 0
+        while n < len(rows) and rows[n][0] < day:
+            held[rows[n][1]] += rows[n][2]
+            n += 1
+        while day < datetime(2025, 9, 1):
+            after, moves = day + timedelta(days=1), []
+            start = usd(sum((q * price(token, day) for token, q in held.items()), Decimal(0)))
+            while n < len(rows) and rows[n][0] < after:
+                t, token, signed = rows[n]
+                held[token] += signed
+                moves.append(signed * price(token, t))
+                n += 1
+            end = usd(sum((q * price(token, after) for token, q in held.items()), Decimal(0)))
+            begun = start + usd(sum((m for m in moves if m > 0), Decimal(0)))
+            ended = end + usd(-sum((m for m in moves if m < 0), Decimal(0)))
+            if begun > 0 and ended > 0:
+                months[day.date().replace(day=1)].append(float(ended / begun))
+            day = after
+        expected += [(user, month, len(factors), prod(factors)) for month, factors in months.items()]
+    assert_same_rows(history.portfolio_performance(spark, root).collect(), expected)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_daily_holders_carry_balances_forward(spark, dataset):
     root = data_dir(dataset)
