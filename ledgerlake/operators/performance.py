@@ -42,13 +42,13 @@ def monthly_growth(ledger: DataFrame, token_prices: DataFrame, first: datetime,
     moved = (moves.filter("price_usd is not null").groupBy("user_id", F.to_date("occurred_at").alias("day"), inward.alias("_in")).agg(hi, lo)
              .withColumn("_usd", F.abs(round_parts(F.col("_hi"), F.col("_lo")))))
 
-    # A day's value at its end is the next day's at its start.
+    # A value at midnight ends one day and begins the next.
     usd = (lambda name, when=F.lit(True): F.when(when, F.col(name)).cast("decimal(37,10)"))
-    before = (moved.select("user_id", "day", usd("_usd", F.col("_in")).alias("_before"), usd("_usd", ~F.col("_in")).alias("_after"))
-              .unionByName(values.select("user_id", F.to_date("as_of").alias("day"), usd("total_value_usd").alias("_before")), allowMissingColumns=True)
-              .unionByName(values.select("user_id", F.date_sub(F.to_date("as_of"), 1).alias("day"), usd("total_value_usd").alias("_after")),
-                           allowMissingColumns=True))
-    days = (before.filter((F.col("day") >= F.to_date(F.lit(first))) & (F.col("day") < F.to_date(F.lit(until))))
+    day, value, none = F.to_date("as_of"), usd("total_value_usd"), F.lit(None).cast("decimal(37,10)")
+    part = (lambda on, before, after: F.struct(on.alias("day"), before.alias("_before"), after.alias("_after")))
+    held = values.select("user_id", F.inline(F.array(part(day, value, none), part(F.date_sub(day, 1), none, value))))
+    days = (held.unionByName(moved.select("user_id", "day", usd("_usd", F.col("_in")).alias("_before"), usd("_usd", ~F.col("_in")).alias("_after")))
+            .filter((F.col("day") >= F.to_date(F.lit(first))) & (F.col("day") < F.to_date(F.lit(until))))
             .groupBy("user_id", "day").agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
             .filter("_before > 0 and _after > 0"))
     factor = F.col("_after").cast("double") / F.col("_before").cast("double")
