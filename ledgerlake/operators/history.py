@@ -17,6 +17,10 @@ from ledgerlake.functions.money import (exact_value_sum_aggs, narrow_price, pct_
                                         split_quantity, sum_parts)
 from ledgerlake.operators.joins import checked_broadcast
 
+# Ledger rows whose users share a partition where values of all days are built.
+ROWS_PER_PART = 200_000
+
+
 def one_day() -> Column:
     return F.expr("INTERVAL 1 DAY")
 
@@ -51,36 +55,56 @@ def daily_prices(token_prices: DataFrame, first: datetime, last: datetime) -> Da
             .withColumn("price_usd", F.last("price_usd", ignorenulls=True).over(w)))
 
 
-def daily_holdings(ledger: DataFrame, first: datetime, last: datetime, time_col: str = "created_at") -> DataFrame:
-    """Balance of every holding at every midnight from its first counted row to ``last``.
+def of_one_user(df: DataFrame, rows: int = 0) -> DataFrame:
+    """``df`` with all rows of a user in one partition, so that later steps per user need no further shuffle.
 
-    A row counts at midnight ``D`` when ``time_col < D``. Deltas are summed per
-    holding and midnight, running sums give the balance, and each balance is
-    repeated until the holding's next change.
+    ``rows`` is the size of the ledger. A partition's users have a row for
+    every day later on, so large ledgers get more partitions than usual.
+    """
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, rows // ROWS_PER_PART), "user_id")
+
+
+def changes_by_midnight(ledger: DataFrame, first: datetime, last: datetime, *sums: Column, time_col: str = "created_at") -> DataFrame:
+    """Sums over the ledger rows of each holding that count from the same midnight on, one row per holding and midnight.
+
+    A row counts at midnight ``D`` when ``time_col < D``.
+    """
+    return (ledger.withColumn("as_of", F.greatest(next_midnight_after(F.col(time_col)), F.lit(first).cast("timestamp")))
+            .filter(F.col("as_of") <= F.lit(last).cast("timestamp"))
+            .groupBy("user_id", "token_symbol", "as_of").agg(*sums))
+
+
+def _values(balances: DataFrame, token_prices: DataFrame, first: datetime, last: datetime, *amounts: str) -> DataFrame:
+    """Sums of ``amounts`` times price per user and midnight as ``_hi`` and ``_lo`` after each name, and the greatest of each ``_rows``.
+
+    ``balances`` has one row per holding and change, in force from ``as_of`` to
+    ``_until``. Each is repeated for its days only after all rows of a user are
+    in one partition.
     """
-    first_lit, last_lit = F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp")
-    deltas = (ledger.withColumn("as_of", F.greatest(next_midnight_after(F.col(time_col)), first_lit))
-              .filter(F.col("as_of") <= last_lit)
-              .groupBy("user_id", "token_symbol", "as_of")
-              .agg(F.sum("signed_amount").cast("decimal(38,18)").alias("delta")))
-    w = Window.partitionBy("user_id", "token_symbol").orderBy("as_of")
-    running = (deltas
-               .withColumn("total_amount",
-                           F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,18)"))
-               .withColumn("_until", F.coalesce(F.lead("as_of").over(w) - one_day(), last_lit)))
-    whole, frac = split_quantity("total_amount")
-    return running.select("user_id", "token_symbol", "total_amount", whole.alias("_whole"), frac.alias("_frac"),
-                          F.explode(F.sequence("as_of", "_until", one_day())).alias("as_of"))
-
-
-def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """Exact portfolio value per user at every midnight at which the user has a holding."""
-    holdings = daily_holdings(ledger, first, last)
     prices = daily_prices(token_prices, first, last).withColumn("price_usd", narrow_price("price_usd"))
-    hi, lo = sum_parts(*split_products("_whole", "_frac", "price_usd"))
-    return (holdings.join(checked_broadcast(prices, max_rows=5_000_000), ["token_symbol", "as_of"], "left")
-            .groupBy("user_id", "as_of").agg(hi, lo)
-            .select("user_id", "as_of", round_parts(F.col("_hi"), F.col("_lo")).alias("total_value_usd")))
+    split = [part.alias(f"{name}_{n}") for name in amounts for n, part in enumerate(split_quantity(name))]
+    days = balances.select("user_id", "token_symbol", *split, *(f"{name}_rows" for name in amounts),
+                           F.explode(F.sequence("as_of", "_until", one_day())).alias("as_of"))
+    sums = []
+    for name in amounts:
+        hi, lo = sum_parts(*split_products(f"{name}_0", f"{name}_1", "price_usd"))
+        sums += [hi.alias(f"{name}_hi"), lo.alias(f"{name}_lo"), F.max(f"{name}_rows").alias(f"{name}_rows")]
+    return days.join(checked_broadcast(prices, max_rows=5_000_000), ["token_symbol", "as_of"], "left").groupBy("user_id", "as_of").agg(*sums)
+
+
+def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datetime, last: datetime, rows: int = 0) -> DataFrame:
+    """Exact portfolio value per user at every midnight at which the user has a holding.
+
+    All values of a user are in one partition; ``rows`` is the size of the ledger, if known.
+    """
+    changes = of_one_user(changes_by_midnight(ledger, first, last, F.sum("signed_amount").cast("decimal(38,18)").alias("_change")), rows)
+    w = Window.partitionBy("user_id", "token_symbol").orderBy("as_of")
+    balances = changes.select("user_id", "token_symbol", "as_of", F.lit(True).alias("_held_rows"),
+                              F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,18)").alias("_held"),
+                              F.coalesce(F.lead("as_of").over(w) - one_day(), F.lit(last).cast("timestamp")).alias("_until"))
+    return (_values(balances, token_prices, first, last, "_held")
+            .select("user_id", "as_of", round_parts(F.col("_held_hi"), F.col("_held_lo")).alias("total_value_usd")))
 
 
 def restated_values(before: DataFrame, after: DataFrame, changed: DataFrame, token_prices: DataFrame, first: datetime,

@@ -30,7 +30,7 @@ def value_history_at_midnights(spark: SparkSession, root: str, first: datetime =
     """Each user's exact portfolio value at every midnight, from rows the ledger had received by then."""
     t = Tables(spark, root)
     ledger = L.valid_ledger(t.transactions, ("created_at",))
-    return H.values_at_midnights(ledger, t.token_prices, first, last)
+    return H.values_at_midnights(ledger, t.token_prices, first, last, t.transactions.count())
 
 
 def backfill_value_history(spark: SparkSession, root: str, first: datetime = SPAN_FIRST,

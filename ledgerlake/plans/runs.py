@@ -432,7 +432,8 @@ def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: date
     """
     from ledgerlake.operators.history import replayed_gains, values_at_midnights
     t = Live(spark, root, out)
-    runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last)
+    rows = t.transactions.count()
+    runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last, rows)
     history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
     replayed = replayed_gains(runs_df, history).withColumn("date", F.to_date("as_of"))
     stored = out.read_all("value_backfill", T.StructType([T.StructField("as_of", T.TimestampType())]))

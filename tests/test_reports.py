@@ -209,3 +209,11 @@ def test_repeated_members_of_a_response_keep_the_last_one(spark):
     bodies = ['{"a": {"usd": 1}, "a": {"usd": 2, "usd": 3}}', '{"a": {"usd": 4}, "a": {}}']
     rows = spark.createDataFrame([(datetime(2025, 1, 1, tzinfo=timezone.utc), b) for b in bodies], "fetched_at timestamp, body string")
     assert [r.price_usd for r in quotes(rows).collect()] == [3]
+
+
+@pytest.mark.parametrize("job", ["value_history_at_midnights"])
+def test_daily_rows_are_not_shuffled(spark, job, capsys):
+    """Balances are repeated for every day only once all rows of a user are in one partition."""
+    getattr(history, job)(spark, data_dir("sf0.001")).explain()
+    later_steps, found, _ = capsys.readouterr().out.partition("Generate explode(sequence(")
+    assert found and "Exchange" not in later_steps
