@@ -126,29 +126,23 @@ def restated_values(before: DataFrame, after: DataFrame, changed: DataFrame, tok
                     (known("new_value_usd") - known("old_value_usd")).cast("decimal(38,10)").alias("change_usd")))
 
 
-def replayed_gains(runs: DataFrame, history: DataFrame) -> DataFrame:
+def replayed_gains(runs: DataFrame, history: DataFrame, rows: int = 0) -> DataFrame:
     """Gains of runs replayed in time order, each measured against history extended by earlier runs.
 
     ``runs`` has ``user_id, as_of, total_value_usd``; ``history`` has
     ``user_id, calculated_at, total_value_usd``. The baseline of a run at ``D``
     is the newest row at or before ``D − 24h`` among the stored history and
-    the runs themselves; a forward fill over each user's rows in time order
-    finds it in one pass.
+    the runs themselves, a run before a stored row of the same time. One window
+    over each user's rows in time order finds it.
     """
-    stored = history.select("user_id", F.col("calculated_at").alias("t"), F.col("total_value_usd").alias("_v"),
-                            F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("as_of"),
-                            F.lit(None).cast("decimal(38,10)").alias("total_value_usd"))
-    appended = runs.select("user_id", F.col("as_of").alias("t"), F.col("total_value_usd").alias("_v"),
-                           F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("as_of"),
-                           F.lit(None).cast("decimal(38,10)").alias("total_value_usd"))
-    asks = runs.select("user_id", (F.col("as_of") - F.expr("INTERVAL 24 HOURS")).alias("t"),
-                       F.lit(None).cast("decimal(38,10)").alias("_v"), F.lit(2).alias("_kind"), "as_of",
-                       "total_value_usd")
-    w = (Window.partitionBy("user_id").orderBy("t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (stored.unionByName(appended).unionByName(asks)
-            .withColumn("_base", F.last("_v", ignorenulls=True).over(w))
-            .filter(F.col("_kind") == 2)
+    stored = history.select("user_id", F.lit(None).cast("timestamp").alias("as_of"), "total_value_usd",
+                            (F.unix_micros("calculated_at") * 2).alias("_at"))
+    appended = runs.select("user_id", "as_of", "total_value_usd", (F.unix_micros("as_of") * 2 + 1).alias("_at"))
+    day = 2 * 24 * 3600 * 1_000_000
+    earlier = Window.partitionBy("user_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -day)
+    return (appended.unionByName(of_one_user(stored, rows))
+            .withColumn("_base", F.last("total_value_usd", ignorenulls=True).over(earlier))
+            .filter("as_of is not null")
             .select("user_id", "as_of", "total_value_usd",
                     pct_gain("total_value_usd", "_base").alias("pct_gain_24h")))
 

@@ -37,8 +37,9 @@ def backfill_value_history(spark: SparkSession, root: str, first: datetime = SPA
                            last: datetime = SPAN_LAST) -> DataFrame:
     """The midnight valuation runs replayed in order, with gains against history extended by earlier runs."""
     runs = value_history_at_midnights(spark, root, first, last)
-    history = Tables(spark, root).portfolio_values.select("user_id", "calculated_at", "total_value_usd")
-    return H.replayed_gains(runs, history)
+    t = Tables(spark, root)
+    history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
+    return H.replayed_gains(runs, history, t.transactions.count())
 
 
 def restate_value_history(spark: SparkSession, root: str, first: datetime = SPAN_FIRST,

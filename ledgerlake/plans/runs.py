@@ -435,7 +435,7 @@ def backfill_history(spark: SparkSession, root: str, out: Warehouse, first: date
     rows = t.transactions.count()
     runs_df = values_at_midnights(L.valid_ledger(t.transactions, ("created_at",)), t.token_prices, first, last, rows)
     history = t.portfolio_values.select("user_id", "calculated_at", "total_value_usd")
-    replayed = replayed_gains(runs_df, history).withColumn("date", F.to_date("as_of"))
+    replayed = replayed_gains(runs_df, history, rows).withColumn("date", F.to_date("as_of"))
     stored = out.read_all("value_backfill", T.StructType([T.StructField("as_of", T.TimestampType())]))
     done = {r.date for r in stored.select(F.to_date("as_of").alias("date")).distinct().collect()}
     missing: dict[str, list] = {}
