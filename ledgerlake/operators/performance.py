@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import exact_value_sum_aggs, round_parts
-from ledgerlake.operators.history import daily_prices, one_day, prices_at_trades, values_at_midnights
+from ledgerlake.operators.history import daily_prices, of_one_user, one_day, prices_at_trades, values_at_midnights
 from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.operators.statements import first_prices
 
@@ -24,7 +24,7 @@ def priced_from_the_start(token_prices: DataFrame) -> DataFrame:
     return token_prices.select("token_symbol", "price_usd", "fetched_at").unionByName(early)
 
 
-def monthly_growth(ledger: DataFrame, token_prices: DataFrame, first: datetime, until: datetime) -> DataFrame:
+def monthly_growth(ledger: DataFrame, token_prices: DataFrame, first: datetime, until: datetime, rows: int = 0) -> DataFrame:
     """Growth factor per user and month: the product of the month's daily factors, from ``first`` up to before ``until``.
 
     ``ledger`` has valid rows with ``occurred_at`` and ``signed_amount``. A day's
@@ -33,13 +33,14 @@ def monthly_growth(ledger: DataFrame, token_prices: DataFrame, first: datetime,
     out; ``counted_days`` says how many were not.
     """
     prices = priced_from_the_start(token_prices)
-    values = values_at_midnights(ledger.withColumn("created_at", F.col("occurred_at")), prices, first, until)
+    values = values_at_midnights(ledger.withColumn("created_at", F.col("occurred_at")), prices, first, until, rows)
 
     inward = (F.col("signed_amount") > 0) == (F.col("price_usd") > 0)
     moves = prices_at_trades(ledger.filter((F.col("occurred_at") >= F.lit(first)) & (F.col("occurred_at") < F.lit(until)))
                              .select("user_id", "token_symbol", "occurred_at", "signed_amount"), prices)
     hi, lo = exact_value_sum_aggs("signed_amount", "price_usd")
-    moved = (moves.filter("price_usd is not null").groupBy("user_id", F.to_date("occurred_at").alias("day"), inward.alias("_in")).agg(hi, lo)
+    moved = (of_one_user(moves.filter("price_usd is not null")
+                         .groupBy("user_id", F.to_date("occurred_at").alias("day"), inward.alias("_in")).agg(hi, lo), rows)
              .withColumn("_usd", F.abs(round_parts(F.col("_hi"), F.col("_lo")))))
 
     # A value at midnight ends one day and begins the next.

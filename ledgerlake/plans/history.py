@@ -56,7 +56,7 @@ def portfolio_performance(spark: SparkSession, root: str, first: datetime = RETU
                           until: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Monthly investment return of each user, free of deposits and withdrawals."""
     t = Tables(spark, root)
-    return monthly_growth(L.valid_ledger(t.transactions, ("occurred_at",)), t.token_prices, first, until)
+    return monthly_growth(L.valid_ledger(t.transactions, ("occurred_at",)), t.token_prices, first, until, t.transactions.count())
 
 
 def valued_trade_volume(spark: SparkSession, root: str) -> DataFrame:
