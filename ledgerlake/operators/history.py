@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import (exact_value_sum_aggs, narrow_price, pct_gain, round_parts, split_products,
-                                        split_quantity, sum_parts)
+from ledgerlake.functions.money import (exact_value_sum_aggs, group_sums, grouped_parts, pct_gain, price_groups,
+                                        quantity_groups, round_parts)
 from ledgerlake.operators.joins import checked_broadcast
 
 # Ledger rows whose users share a partition where values of all days are built.
@@ -76,21 +76,27 @@ def changes_by_midnight(ledger: DataFrame, first: datetime, last: datetime, *sum
 
 
 def _values(balances: DataFrame, token_prices: DataFrame, first: datetime, last: datetime, *amounts: str) -> DataFrame:
-    """Sums of ``amounts`` times price per user and midnight as ``_hi`` and ``_lo`` after each name, and the greatest of each ``_rows``.
+    """Exact values of ``amounts`` per user and midnight under the same names, null where no ``<name>_rows`` is true.
 
     ``balances`` has one row per holding and change, in force from ``as_of`` to
-    ``_until``. Each is repeated for its days only after all rows of a user are
-    in one partition.
+    ``_until``, with all rows of a user in one partition. Each is repeated for
+    its days, so amounts and prices are split for the sums beforehand.
     """
-    prices = daily_prices(token_prices, first, last).withColumn("price_usd", narrow_price("price_usd"))
-    split = [part.alias(f"{name}_{n}") for name in amounts for n, part in enumerate(split_quantity(name))]
+    prices = daily_prices(token_prices, first, last).select(
+        "token_symbol", "as_of", *(group.alias(f"_price{n}") for n, group in enumerate(price_groups("price_usd"))))
+    price = [F.col(f"_price{n}") for n in range(3)]
+    split = [group.alias(f"{name}{n}") for name in amounts for n, group in enumerate(quantity_groups(name))]
     days = balances.select("user_id", "token_symbol", *split, *(f"{name}_rows" for name in amounts),
                            F.explode(F.sequence("as_of", "_until", one_day())).alias("as_of"))
-    sums = []
-    for name in amounts:
-        hi, lo = sum_parts(*split_products(f"{name}_0", f"{name}_1", "price_usd"))
-        sums += [hi.alias(f"{name}_hi"), lo.alias(f"{name}_lo"), F.max(f"{name}_rows").alias(f"{name}_rows")]
-    return days.join(checked_broadcast(prices, max_rows=5_000_000), ["token_symbol", "as_of"], "left").groupBy("user_id", "as_of").agg(*sums)
+    sums = [total.alias(f"{name}_sum{k}") for name in amounts
+            for k, total in enumerate(group_sums([F.col(f"{name}{n}") for n in range(6)], price))]
+    return (days.join(checked_broadcast(prices, max_rows=5_000_000), ["token_symbol", "as_of"], "left")
+            .groupBy("user_id", "as_of").agg(*sums, *(F.max(f"{name}_rows").alias(f"{name}_rows") for name in amounts))
+            .select("user_id", "as_of", *(f"{name}_rows" for name in amounts),
+                    *(part.alias(f"{name}{end}") for name in amounts
+                      for end, part in zip(("_hi", "_lo"), grouped_parts([F.col(f"{name}_sum{k}") for k in range(8)]))))
+            .select("user_id", "as_of", *(F.when(F.col(f"{name}_rows"), round_parts(F.col(f"{name}_hi"), F.col(f"{name}_lo"))).alias(name)
+                                          for name in amounts)))
 
 
 def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datetime, last: datetime, rows: int = 0) -> DataFrame:
@@ -104,23 +110,37 @@ def values_at_midnights(ledger: DataFrame, token_prices: DataFrame, first: datet
                               F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,18)").alias("_held"),
                               F.coalesce(F.lead("as_of").over(w) - one_day(), F.lit(last).cast("timestamp")).alias("_until"))
     return (_values(balances, token_prices, first, last, "_held")
-            .select("user_id", "as_of", round_parts(F.col("_held_hi"), F.col("_held_lo")).alias("total_value_usd")))
+            .withColumnRenamed("_held", "total_value_usd"))
 
 
 def restated_values(before: DataFrame, after: DataFrame, changed: DataFrame, token_prices: DataFrame, first: datetime,
-                    last: datetime) -> DataFrame:
+                    last: datetime, rows: int = 0) -> DataFrame:
     """Midnight values that differ between two states of the ledger, with the old and the new value.
 
     ``before`` and ``after`` are valid ledger rows; ``changed`` has the ``id`` of
     every transaction that may differ between them. Only users who own such a
-    transaction on either side are valued.
+    transaction on either side are valued, both states side by side and from
+    the first midnight at which their holdings differ.
     """
-    owners = (before.select("id", "user_id").unionByName(after.select("id", "user_id"))
-              .join(changed, "id", "left_semi").select("user_id").distinct())
-    old, new = (values_at_midnights(rows.join(owners, "user_id", "left_semi"), token_prices, first, last)
-                .withColumnRenamed("total_value_usd", name) for rows, name in ((before, "old_value_usd"), (after, "new_value_usd")))
+    none = F.lit(None).cast("decimal(38,18)")
+    both = (before.select("id", "user_id", "token_symbol", "created_at", F.col("signed_amount").alias("_old"), none.alias("_new"))
+            .unionByName(after.select("id", "user_id", "token_symbol", "created_at", none.alias("_old"), F.col("signed_amount").alias("_new"))))
+    owners = both.join(changed, "id", "left_semi").select("user_id").distinct()
+    names = ("_old", "_new")
+    sums = [agg for name in names for agg in (F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,18)").alias(name), F.count(name).alias(f"{name}_rows"))]
+    changes = of_one_user(changes_by_midnight(both.join(owners, "user_id", "left_semi"), first, last, *sums), rows)
+    w = Window.partitionBy("user_id", "token_symbol").orderBy("as_of")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    differs = (F.col("_old") != F.col("_new")) | (F.col("_old_rows") != F.col("_new_rows"))
+    balances = (changes.withColumn("_from", F.min(F.when(differs, F.col("as_of"))).over(Window.partitionBy("user_id")))
+                .select("user_id", "token_symbol", F.greatest("as_of", "_from").alias("as_of"), "_from",
+                        *(F.sum(name).over(so_far).cast("decimal(38,18)").alias(name) for name in names),
+                        *((F.sum(f"{name}_rows").over(so_far) > 0).alias(f"{name}_rows") for name in names),
+                        F.coalesce(F.lead("as_of").over(w) - one_day(), F.lit(last).cast("timestamp")).alias("_until"))
+                .filter("_from <= _until"))
     known = (lambda name: F.coalesce(name, F.lit(0)).cast("decimal(37,10)"))
-    return (old.join(new, ["user_id", "as_of"], "full_outer")
+    return (_values(balances, token_prices, first, last, *names)
+            .withColumnsRenamed({"_old": "old_value_usd", "_new": "new_value_usd"})
             .filter(~F.col("old_value_usd").eqNullSafe(F.col("new_value_usd")))
             .select("user_id", "as_of", "old_value_usd", "new_value_usd",
                     (known("new_value_usd") - known("old_value_usd")).cast("decimal(38,10)").alias("change_usd")))

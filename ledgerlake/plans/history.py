@@ -49,7 +49,7 @@ def restate_value_history(spark: SparkSession, root: str, first: datetime = SPAN
     corrected = C.apply_to_ledger(t.transactions, t.ledger_changes, (*C.LEDGER_COLUMNS, "created_at"))
     before, after = (L.valid_ledger(rows.filter("created_at is not null"), ("created_at",)) for rows in (t.transactions, corrected))
     changed = C.applicable_changes(t.ledger_changes).select(F.col("_id").alias("id")).distinct()
-    return H.restated_values(before, after, changed, t.token_prices, first, last)
+    return H.restated_values(before, after, changed, t.token_prices, first, last, t.transactions.count())
 
 
 def portfolio_performance(spark: SparkSession, root: str, first: datetime = RETURNS_FIRST,

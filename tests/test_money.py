@@ -107,3 +107,15 @@ def test_dense_rank_within_groups_that_span_ranges(spark):
     got = {(r.g, r.k): r.rank for r in dense_rank_desc(df, "v", buckets=7, within=("g",)).collect()}
     distinct = sorted({v for _, _, v in rows if v is not None}, reverse=True)
     assert got == {(g, k): None if v is None else distinct.index(v) + 1 for g, k, v in rows}
+
+
+def test_sums_in_groups_of_digits_are_exact(spark):
+    from ledgerlake.functions.money import group_sums, grouped_parts, price_groups, quantity_groups
+    rows = [("a", "999999999999999.999999999999999999", "99999999.9999999999"), ("a", "-999999999999999.999999999999999998", "99999999.9999999999"),
+            ("b", "0.5", "0.0000000001"), ("c", "-0.5", "0.0000000001"), ("d", "-1234567.000000000000000001", "987654321.0123456789"),
+            ("d", "7", None), ("e", "7", None), ("f", "1", "0.0000000001"), ("f", "-0.5", "0.0000000001")]
+    df = spark.createDataFrame([(k, Decimal(q), p and Decimal(p)) for k, q, p in rows], "k string, q decimal(38,18), p decimal(38,10)")
+    sums = df.groupBy("k").agg(*(s.alias(f"s{n}") for n, s in enumerate(group_sums(quantity_groups("q"), price_groups("p")))))
+    got = {r.k: r.v for r in sums.select("k", round_parts(*grouped_parts([F.col(f"s{n}") for n in range(8)])).alias("v")).collect()}
+    exact = {k: sum((Decimal(q) * Decimal(p or 0) for key, q, p in rows if key == k), Decimal(0)) for k in got}
+    assert got == {k: v.quantize(TEN, ROUND_HALF_UP) for k, v in exact.items()}

@@ -211,7 +211,7 @@ def test_repeated_members_of_a_response_keep_the_last_one(spark):
     assert [r.price_usd for r in quotes(rows).collect()] == [3]
 
 
-@pytest.mark.parametrize("job", ["value_history_at_midnights", "backfill_value_history", "portfolio_performance"])
+@pytest.mark.parametrize("job", ["value_history_at_midnights", "backfill_value_history", "restate_value_history", "portfolio_performance"])
 def test_daily_rows_are_not_shuffled(spark, job, capsys):
     """Balances are repeated for every day only once all rows of a user are in one partition."""
     getattr(history, job)(spark, data_dir("sf0.001")).explain()
