@@ -42,3 +42,33 @@ def test_template_of_a_host(spark):
     more = df.withColumn("text", F.lit("x")).withColumn("host", F.lit("x")).withColumn("template", F.lit("x"))
     assert {r.page_id: r.text for r in pages.extract(more).collect()} == texts
     assert pages.extract(df.limit(0)).collect() == []
+
+
+def test_out_of_order():
+    assert pages.out_of_order([0, 1, 4, 2, 3]) == [2] and pages.out_of_order([3, 0, 1]) == [0]
+    assert pages.out_of_order([]) == pages.out_of_order([(0, 0), (0, 1), (1, 0), (1, 1)]) == []
+
+
+def test_text_comes_from_the_slots_of_nested_classes(spark):
+    """The same text can be part of a template in one slot and content in another, or content wherever it stands."""
+    def answers(k):
+        parts = [f"<h2>{name}</h2><p>{name[0]} {k}</p>" for name in ("Question", "Answer", "Sources")]
+        parts.insert(k % 3 + 1, "<p>Yes.</p>")
+        return f"<body>{''.join(parts)}</body>"
+
+    made = {
+        "answers": answers,
+        "summary": lambda k: f"<body><p>Summary</p><hr><p>text {k}</p>{'<p>Summary</p>' if k == 3 else ''}</body>",
+        "about": lambda k: f"<body><article>About us</article><div>text {k}</div></body>",
+        "list": lambda k: "<body><ul>" + "".join(f"<li><h3>item {k} {n}</h3><div>Details</div></li>" for n in range(k % 4 + 1)) + "</ul></body>",
+    }
+    rows = [(f"{host} {k}", f"http://{host}/{k}", page(k)) for host, page in made.items() for k in range(12)]
+    df = spark.createDataFrame(rows, "page_id string, url string, html string")
+    texts = {r.page_id: r.text.split("\n\n") for r in pages.extract(df).collect()}
+    for k in range(12):
+        expected = [f"Q {k}", f"A {k}", f"S {k}"]
+        expected.insert(k % 3 + 1, "Yes.")
+        assert texts[f"answers {k}"] == expected
+        assert texts[f"summary {k}"] == [f"text {k}"] + ["Summary"] * (k == 3)
+        assert texts[f"about {k}"] == [f"text {k}"]
+        assert texts[f"list {k}"] == [f"item {k} {n}" for n in range(k % 4 + 1)]
